@@ -19,12 +19,17 @@ def built_once[T](build: Callable[..., T]) -> Callable[..., T]:
     """Remember the expressions that ``build`` returns for given arguments, per Spark context.
 
     Each operator in an expression is a call into the JVM. The rules take hundreds of them, which
-    would otherwise be repeated for every micro-batch of a stream.
+    would otherwise be repeated for every micro-batch of a stream. Arguments that cannot be hashed,
+    such as columns, are simply not remembered.
     """
     remembered = lru_cache(maxsize=256)(lambda _context, *arguments: build(*arguments))
 
     @wraps(build)
     def build_once(*arguments) -> T:
+        try:
+            hash(arguments)
+        except TypeError:
+            return build(*arguments)
         return remembered(SparkContext.getOrCreate(), *arguments)
 
     return build_once

@@ -31,7 +31,7 @@ def segment_customers(orders: DataFrame, as_of: date, segments: int = 5, seed: i
             F.datediff(F.lit(as_of), F.max("order_date")).alias("days_since_last"),
         )
     )
-    if customers.isEmpty():
+    if customers.select(*_TRAITS).distinct().limit(2).count() < 2:
         return customers.withColumn("segment", F.lit(1))
 
     logs = customers.withColumn("logs", array_to_vector(F.array(*map(F.log1p, _TRAITS))))

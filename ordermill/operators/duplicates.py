@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.columns import column
+from ordermill.functions.columns import built_once, column
 from ordermill.functions.text import digest
 from ordermill.model import RowLayout
 from ordermill.operators.joins import not_in
@@ -26,14 +26,7 @@ def row_digest(raw: DataFrame, layout: RowLayout) -> Column:
     Nulls are equal to each other and to NaN, and -0.0 is equal to 0.0.
     """
     types = dict(raw.dtypes)
-
-    def as_text(name: str) -> Column:
-        value = column(name)
-        if types[name] in FLOAT_TYPES:
-            value = F.when(value == 0, 0.0).when(~F.isnan(value), value)
-        return value.cast("string")
-
-    return digest(as_text(name) for name in sorted(layout.fields(raw)))
+    return _digest_of(tuple((name, types[name]) for name in sorted(layout.fields(raw))))
 
 
 def first_positions(
@@ -65,5 +58,16 @@ def keep_first(rows: DataFrame, keys: list[str], *order: Column | str) -> DataFr
     Spark applies the rank limit before the shuffle as well (``WindowGroupLimit``), so each map
     task sends at most one row per key, however large the group is.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    # Ids tend to share their first bytes, which is all that a sort compares quickly. Hashes do not.
+    place = F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order))
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+
+
+@built_once
+def _digest_of(field_types: tuple[tuple[str, str], ...]) -> Column:
+    def as_text(value: Column, kind: str) -> Column:
+        if kind in FLOAT_TYPES:
+            value = F.when(value == 0, 0.0).when(~F.isnan(value), value)
+        return value.cast("string")
+
+    return digest(as_text(column(name), kind) for name, kind in field_types)

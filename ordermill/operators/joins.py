@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.storage.scratch import materialize_with_size
+from ordermill.storage.scratch import materialize, scratch_folder
 
 BROADCAST_LIMIT_SETTING = "spark.ordermill.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
@@ -28,8 +28,9 @@ def lookup(
         how: ``left`` or ``inner``.
     """
     spark, keys = rows.sparkSession, list(keys)
-    table, size = materialize_with_size(table)
-    if size <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))):
+    folder = scratch_folder(spark, "lookup")
+    table = materialize(table, folder)
+    if folder.size() <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))):
         return rows.join(F.broadcast(table), keys, how)
     salted = rows.withColumn("_salt", salt(spark, *spread_by))
     copies = salted.select(*keys, "_salt").distinct().join(table, keys)

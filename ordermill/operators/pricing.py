@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.columns import built_once
 from ordermill.functions.dates import month_of
 from ordermill.functions.money import AMOUNT_TYPE, line_total, to_amount, to_cents
 from ordermill.functions.text import is_among
@@ -30,31 +31,41 @@ def price_orders(orders: DataFrame, revenue_statuses: StatusSet = REVENUE_STATUS
     ``gross_revenue`` counts for every status and ``sales_revenue`` only for ``revenue_statuses``.
     Both also come in whole cents, as ``gross_revenue_cents`` and ``revenue_cents``.
     """
-    gross = F.col("gross_revenue_cents")
-    return (
-        orders.withColumn("unit_price", F.col("unit_price").cast(AMOUNT_TYPE))
-        .withColumn("gross_revenue_cents", gross_cents())
-        .withColumn("revenue_cents", recognized(gross, revenue_statuses))
-        .withColumns(
-            {
-                "gross_revenue": to_amount(gross),
-                "sales_revenue": to_amount("revenue_cents"),
-                "order_month": month_of("order_date"),
-            }
-        )
-    )
+    return show_prices(price_where(orders, F.lit(True), revenue_statuses))
 
 
 def price_where(
     rows: DataFrame, priceable: Column, revenue_statuses: StatusSet = REVENUE_STATUSES
 ) -> DataFrame:
-    """Add the two cent columns to judged rows. They are null unless a row is ``priceable``."""
-    revenue = recognized(F.col("gross_revenue_cents"), revenue_statuses)
-    return rows.withColumn("gross_revenue_cents", F.when(priceable, gross_cents())).withColumn(
-        "revenue_cents", F.when(priceable, revenue)
-    )
+    """Add only the two cent columns. They are null unless a row is ``priceable``."""
+    for name, cents in _cent_columns(revenue_statuses).items():
+        rows = rows.withColumn(name, F.when(priceable, cents))
+    return rows
+
+
+def show_prices(orders: DataFrame) -> DataFrame:
+    """Complete ``price_orders`` for accepted orders that have their cent columns already."""
+    return orders.withColumns(_shown_columns())
 
 
 def without_cents(table: DataFrame) -> DataFrame:
     """``table`` as readers get it, without the internal cent columns."""
     return table.drop(*CENT_COLUMNS)
+
+
+@built_once
+def _cent_columns(revenue_statuses: StatusSet) -> dict[str, Column]:
+    return {
+        "gross_revenue_cents": gross_cents(),
+        "revenue_cents": recognized(F.col("gross_revenue_cents"), revenue_statuses),
+    }
+
+
+@built_once
+def _shown_columns() -> dict[str, Column]:
+    return {
+        "unit_price": F.col("unit_price").cast(AMOUNT_TYPE),
+        "gross_revenue": to_amount("gross_revenue_cents"),
+        "sales_revenue": to_amount("revenue_cents"),
+        "order_month": month_of("order_date"),
+    }

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.errors import ReconciliationError
+from ordermill.functions.columns import built_once
 from ordermill.functions.numbers import total
-from ordermill.operators.summaries import MEASURES, add_up, summarize
+from ordermill.operators.summaries import MEASURES, summarize
 
 # One run has at most sixteen mismatches. A batch of runs can have more than a message should hold.
 _MISMATCHES_IN_MESSAGE = 160
@@ -33,23 +34,17 @@ def compare_totals(
         expected: The ``control_totals`` of the orders.
         summaries: The summaries by name, as they are going to be published.
     """
-    keys = [*run_keys, "table_name"]
     sides = [
-        add_up(summary, run_keys).withColumns({"table_name": F.lit(name), "side": F.lit("actual")})
+        summary.select(*run_keys, *MEASURES, F.lit(name), F.lit(True))
         for name, summary in summaries.items()
     ]
-    for_each_table = expected.withColumn("table_name", F.explode(F.lit(list(summaries))))
-    sides.append(for_each_table.withColumn("side", F.lit("expected")))
-    stacked = reduce(DataFrame.unionByName, sides)
+    every_table = F.explode(F.lit(list(summaries)))
+    sides.append(expected.select(*run_keys, *MEASURES, every_table, F.lit(False)))
+    stacked = reduce(DataFrame.union, sides).toDF(*run_keys, *MEASURES, "table_name", "is_actual")
     return (
-        stacked.unpivot([*keys, "side"], list(MEASURES), "metric", "amount")
-        .groupBy(*keys, "metric")
-        .agg(
-            *(
-                total(F.when(F.col("side") == side, F.col("amount"))).alias(side)
-                for side in ("expected", "actual")
-            )
-        )
+        stacked.groupBy(*run_keys, "table_name")
+        .agg(_both_totals().alias("totals"))
+        .select(*run_keys, "table_name", F.inline("totals").alias("metric", "expected", "actual"))
         .withColumn("matches", F.col("expected") == F.col("actual"))
     )
 
@@ -74,3 +69,14 @@ def require_reconciled(
         messages.append(f"{found.count()} mismatches in all")
     if messages:
         raise ReconciliationError("; ".join(messages))
+
+
+@built_once
+def _both_totals() -> Column:
+    sides = (~F.col("is_actual"), F.col("is_actual"))
+    return F.array(
+        *(
+            F.struct(F.lit(metric), *(total(F.when(side, F.col(metric))) for side in sides))
+            for metric in MEASURES
+        )
+    )

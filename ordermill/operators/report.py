@@ -1,17 +1,14 @@
-"""The figures of the run report: data quality, revenue and leaders.
-
-Each section is an aggregate with one row per run. Without run keys that is a single row, also
-when there are no orders.
-"""
+"""The figures of the run report: data quality, revenue and leaders."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.columns import built_once
 from ordermill.functions.money import average_amount, to_amount
 from ordermill.functions.numbers import rounded_rate, total
 from ordermill.operators.rules import (
@@ -121,60 +118,65 @@ def monthly_revenue() -> Column:
 
 
 def run_figures(
-    judged: DataFrame,
-    orders: DataFrame,
-    summaries: Mapping[str, DataFrame],
-    run_keys: Sequence[str] = (),
+    judged: DataFrame, summaries: Mapping[str, DataFrame], run_keys: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per run with its ``HEADLINE_FIGURES`` and ``BREAKDOWNS``."""
+    """One row per run with its ``HEADLINE_FIGURES`` and ``BREAKDOWNS``.
+
+    Args:
+        judged: The judged rows, of which the accepted ones have their cent columns.
+    """
+    # The rejected rows form one group without a status, so a run has only a few of these tallies.
+    accepted_status = F.when(is_accepted(), F.col("status")).alias("status")
+    tallies = judged.groupBy(*run_keys, accepted_status).agg(*_tally())
     sections = [
-        judged.groupBy(*run_keys).agg(*row_counts(), _issue_map()),
-        _revenue_section(orders, run_keys),
-        summaries["customer"]
-        .groupBy(*run_keys)
-        .agg(F.count("*").alias("unique_customers"), *_leaders_of("customer")),
-        summaries["product"].groupBy(*run_keys).agg(*_leaders_of("product")),
-        summaries["month"].groupBy(*run_keys).agg(monthly_revenue()),
-    ]
-    # A run whose rows were all rejected appears in the first section only.
-    nothing = {name: F.lit(0) for name in (*REVENUE_SUMS, "unique_customers")}
-    nothing |= {name: F.create_map() for name in BREAKDOWNS}
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sections)
-    figures = [
-        F.coalesce(F.any_value(name, True), nothing.get(name, F.lit(None))).alias(name)
-        for name in stacked.columns
-        if name not in run_keys
+        rows.groupBy(*run_keys).agg(*_sections()[name])
+        for name, rows in {"tallies": tallies, **summaries}.items()
+        if name in _sections()
     ]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sections)
+    figures = [name for name in stacked.columns if name not in run_keys]
     return (
         stacked.groupBy(*run_keys)
-        .agg(*figures)
-        .withColumns(quality_rates() | revenue_figures())
+        .agg(*(F.expr(f"any_value({name}, true) AS {name}") for name in figures))
+        .withColumns(_derived_figures())
         .select(*run_keys, *HEADLINE_FIGURES, *BREAKDOWNS)
     )
 
 
-def _issue_map() -> Column:
-    hits = F.map_from_arrays(
-        F.lit(list(RULES)), F.array(*(F.count_if(breaks(rule)) for rule in RULES))
-    )
-    return F.map_filter(hits, lambda _rule, rows: rows > 0).alias("issue_counts")
-
-
-def _revenue_section(orders: DataFrame, run_keys: Sequence[str]) -> DataFrame:
-    by_status = orders.groupBy(*run_keys, "status").agg(
-        F.count("*").alias("orders"), *revenue_sums()
-    )
-    # The list has one entry per supported status.
-    ranked = F.sort_array(F.collect_list(F.struct(-F.col("orders"), "status", "orders")))
-    return by_status.groupBy(*run_keys).agg(
-        *(total(name).alias(name) for name in REVENUE_SUMS),
-        F.map_from_arrays(ranked["status"], ranked["orders"]).alias("order_status_distribution"),
-    )
+@built_once
+def _tally() -> list[Column]:
+    hits = [F.count_if(breaks(rule)).alias(rule) for rule in RULES]
+    return [*row_counts(), *revenue_sums(), *hits]
+
+
+@built_once
+def _sections() -> dict[str, list[Column]]:
+    """The aggregates that the tallies and each summary contribute to the report."""
+    orders = F.col("valid_orders")
+    ranked = F.sort_array(F.collect_list(F.when(orders > 0, F.struct(-orders, "status", orders))))
+    statuses = F.map_from_arrays(ranked["status"], ranked["valid_orders"])
+    hits = F.map_from_arrays(F.lit(list(RULES)), F.array(*map(F.sum, RULES)))
+    sums = ("total_orders", "valid_orders", "rejected_records", *REVENUE_SUMS)
+    sections = {
+        "tallies": [
+            *(total(name).alias(name) for name in sums),
+            statuses.alias("order_status_distribution"),
+            F.map_filter(hits, lambda _rule, rows: rows > 0).alias("issue_counts"),
+        ],
+        "customer": [F.count("*").alias("unique_customers")],
+        "product": [],
+        "month": [monthly_revenue()],
+    }
+    for leader, (summary, measure, label) in LEADERS.items():
+        sections[summary].append(leading_label(measure, label).alias(leader))
+    return sections
 
 
-def _leaders_of(summary: str) -> list[Column]:
-    return [
-        leading_label(measure, label).alias(leader)
-        for leader, (source, measure, label) in LEADERS.items()
-        if source == summary
-    ]
+@built_once
+def _derived_figures() -> dict[str, Column]:
+    # A run whose rows were all rejected is in none of the summaries.
+    without_orders = {
+        "unique_customers": F.zeroifnull("unique_customers"),
+        "monthly_revenue": F.coalesce("monthly_revenue", F.create_map()),
+    }
+    return quality_rates() | revenue_figures() | without_orders

@@ -56,6 +56,12 @@ def field_checks(supported_statuses: StatusSet) -> dict[str, Column]:
     }
 
 
+@built_once
+def field_faults(supported_statuses: StatusSet) -> Column:
+    """The fault mask of the field rules for a normalised row."""
+    return mask_of(field_checks(supported_statuses))
+
+
 def mask_of(checks: Mapping[str, Column]) -> Column:
     """The fault mask of the rules whose condition is true. A null condition is no fault."""
     return reduce(add, (F.when(hit, _bits(rule)).otherwise(0) for rule, hit in checks.items()))

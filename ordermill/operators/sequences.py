@@ -12,12 +12,12 @@ gets what it needs from the rest of its group as a single carried value::
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ordermill.storage.scratch import materialize
+from ordermill.storage.scratch import materialize, scratch_folder
 
 _SLICE, _PLACE = "_slice", "_place"
 
@@ -72,6 +72,7 @@ class Sequences:
 
     sliced: DataFrame
     keys: tuple[str, ...]
+    slice_count: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], *order: Column | str) -> Sequences:
@@ -80,7 +81,9 @@ class Sequences:
         The slices are written out, because Spark draws new range bounds for every execution.
         """
         places = {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
-        return cls(materialize(rows.orderBy(*keys, *order).withColumns(places)), tuple(keys))
+        folder = scratch_folder(rows.sparkSession, "slices")
+        sliced = materialize(rows.orderBy(*keys, *order).withColumns(places), folder)
+        return cls(sliced, tuple(keys), folder.part_count())
 
     @property
     def rows(self) -> DataFrame:
@@ -91,9 +94,13 @@ class Sequences:
         """Add one column per named step."""
         part_keys = [*self.keys, _SLICE]
         part = Window.partitionBy(*part_keys)
-        results = {name: step.of_row(F.col("_carried")[name], part) for name, step in steps.items()}
-        scanned = self.sliced.join(F.broadcast(self._carries(steps)), part_keys, "left")
-        return Sequences(scanned.withColumns(results).drop("_carried"), self.keys)
+        if self.slice_count > 1:
+            rows = self.sliced.join(F.broadcast(self._carries(steps)), part_keys, "left")
+            carried = {name: F.col("_carried")[name] for name in steps}
+        else:
+            rows, carried = self.sliced, dict.fromkeys(steps, F.lit(None))
+        results = {name: step.of_row(carried[name], part) for name, step in steps.items()}
+        return replace(self, sliced=rows.withColumns(results).drop("_carried"))
 
     def _carries(self, steps: dict[str, RunningSum | Previous]) -> DataFrame:
         """What the groups bring into each slice: fewer than two rows per slice.

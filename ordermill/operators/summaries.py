@@ -62,11 +62,6 @@ def build_summaries(orders: DataFrame, run_keys: Sequence[str] = ()) -> dict[str
     return {name: summarize(orders, [*run_keys, *each.keys]) for name, each in SUMMARIES.items()}
 
 
-def add_up(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sum the measures of summary rows per value of ``keys``."""
-    return summary.groupBy(*keys).agg(*(total(name).alias(name) for name in MEASURES))
-
-
 def refresh_summary(
     stored: DataFrame | None,
     keys: Sequence[str],
@@ -80,7 +75,8 @@ def refresh_summary(
         parts = parts.unionByName(summarize(removed, keys).withColumns(negated))
     if stored is not None:
         parts = parts.unionByName(stored)
-    return add_up(parts, keys).where(F.col("order_count") != 0)
+    refreshed = parts.groupBy(*keys).agg(*(total(name).alias(name) for name in MEASURES))
+    return refreshed.where(F.col("order_count") != 0)
 
 
 def summary_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -25,7 +25,7 @@ from ordermill.operators.normalize import normalize_orders
 from ordermill.operators.rules import (
     FAULT_MASK,
     breaks,
-    field_checks,
+    field_faults,
     is_accepted,
     mask_of,
     rejection_reasons,
@@ -36,8 +36,7 @@ from ordermill.operators.schema import require_order_columns
 def check_fields(raw: DataFrame, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Normalise the rows and add the ``fault_mask`` of the twelve field rules. No shuffle."""
     normalized = normalize_orders(raw, settings.date_formats)
-    mask = mask_of(field_checks(settings.supported_statuses))
-    return with_costly_column(normalized, FAULT_MASK, mask)
+    return with_costly_column(normalized, FAULT_MASK, field_faults(settings.supported_statuses))
 
 
 def validate_orders(

@@ -24,12 +24,8 @@ from ordermill.operators.joins import lookup, not_in
 from ordermill.operators.pricing import price_orders
 from ordermill.operators.reconcile import control_totals, require_reconciled
 from ordermill.operators.summaries import SUMMARIES, refresh_summary
-from ordermill.operators.validate import (
-    accepted_rows,
-    claimed_keys,
-    rejected_rows,
-    validate_orders,
-)
+from ordermill.operators.validate import accepted_rows, claimed_keys
+from ordermill.plans.judging import judge
 from ordermill.storage.scratch import materialize
 from ordermill.storage.tables import Append, Change, Replace, Snapshot, TableStore
 
@@ -57,12 +53,10 @@ class Ledger:
         """
 
         def plan(stored: Snapshot) -> dict[str, Change]:
-            verdicts = validate_orders(raw, self.settings, self.layout, stored.get("seen"))
-            judged = materialize(verdicts.drop("rejection_reasons"))
-            orders = price_orders(accepted_rows(judged), self.settings.revenue_statuses)
-            return self._adding(stored, orders) | {
-                "quarantine": Append(rejected_rows(judged)),
-                "seen": Append(claimed_keys(judged, self.settings)),
+            verdicts = judge(raw, self.settings, self.layout, stored.get("seen"), keep_digests=True)
+            return self._adding(stored, verdicts.orders) | {
+                "quarantine": Append(verdicts.quarantine),
+                "seen": Append(claimed_keys(verdicts.rows, self.settings)),
             }
 
         return self.store.load(load_id, plan, batch, self._check_control_totals)

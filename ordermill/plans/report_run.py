@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 
 from ordermill.errors import InputError, QualityGateError
 from ordermill.model import DEFAULT_LAYOUT, DEFAULT_SETTINGS, RowLayout, RunSettings
-from ordermill.operators.duplicates import ROW_DIGEST
 from ordermill.operators.gates import passes_gates
-from ordermill.operators.pricing import price_orders, without_cents
+from ordermill.operators.pricing import without_cents
 from ordermill.operators.reconcile import control_totals, require_reconciled
 from ordermill.operators.report import run_figures
 from ordermill.operators.summaries import SUMMARIES, build_summaries, for_publication
-from ordermill.operators.validate import accepted_rows, rejected_rows, validate_orders
+from ordermill.plans.judging import Verdicts, judge
 from ordermill.sinks.report_set import RUN_SUMMARY, ReportSet, publish
 from ordermill.sources.exports import read_orders
 from ordermill.sources.uploads import (
@@ -71,21 +70,20 @@ class PreparedRun:
     """The computed tables of a run, or of a batch of runs, before anything is published."""
 
     layout: RowLayout
-    judged: DataFrame
-    orders: DataFrame
+    verdicts: Verdicts
     summaries: Mapping[str, DataFrame]
 
     def reconcile(self) -> None:
         """Raise a ``ReconciliationError`` unless every summary adds up to the orders."""
         run_keys = self.layout.run_keys
-        require_reconciled(control_totals(self.orders, run_keys), self.summaries, run_keys)
+        require_reconciled(control_totals(self.verdicts.orders, run_keys), self.summaries, run_keys)
 
     def artifacts(self, stamp: RunStamp) -> dict[str, DataFrame]:
         """The seven artifacts by name, sorted and without internal columns."""
-        layout, run_keys = self.layout, self.layout.run_keys
+        layout, run_keys, verdicts = self.layout, self.layout.run_keys, self.verdicts
         details = {
-            "cleaned_orders": without_cents(self.orders),
-            "rejected_orders": rejected_rows(self.judged),
+            "cleaned_orders": without_cents(verdicts.orders),
+            "rejected_orders": verdicts.quarantine,
         }
         tables = {
             name: rows.drop(*layout.metadata).orderBy(*layout.row_key)
@@ -93,14 +91,14 @@ class PreparedRun:
         }
         for name, summary in self.summaries.items():
             tables[SUMMARIES[name].artifact] = for_publication(name, summary, run_keys)
-        figures = run_figures(self.judged, self.orders, self.summaries, run_keys)
+        figures = run_figures(verdicts.rows, self.summaries, run_keys)
         return tables | {RUN_SUMMARY: figures.select(*stamp.columns(), "*")}
 
     def publish(self, output: str, stamp: RunStamp, **further: DataFrame) -> ReportSet:
         """Reconcile, and only then publish the artifacts and any ``further`` tables as one set."""
         self.reconcile()
         stamp.log("summaries agree with the orders")
-        spark = self.judged.sparkSession
+        spark = self.verdicts.rows.sparkSession
         published = publish(spark, output, stamp.run_id, self.artifacts(stamp) | further)
         stamp.log("published %s to %s", ", ".join(published.schemas), published.folder)
         return published
@@ -122,11 +120,9 @@ def prepare_run(
     The judged rows and the summaries are materialized, so the input is validated only once and the
     summaries that get reconciled are the very ones that get published.
     """
-    verdicts = validate_orders(raw, settings, layout).drop(ROW_DIGEST, "rejection_reasons")
-    judged = materialize(verdicts)
-    orders = price_orders(accepted_rows(judged), settings.revenue_statuses)
-    summaries = materialize_all(raw.sparkSession, build_summaries(orders, layout.run_keys))
-    return PreparedRun(layout, judged, orders, summaries)
+    verdicts = judge(raw, settings, layout)
+    summaries = materialize_all(raw.sparkSession, build_summaries(verdicts.orders, layout.run_keys))
+    return PreparedRun(layout, verdicts, summaries)
 
 
 def run_report(

@@ -110,7 +110,7 @@ def sort_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """All figures of the report without publishing anything, its breakdowns as JSON objects."""
     run = prepare_run(Warehouse(spark, data_dir).feed_fields())
-    figures = report.run_figures(run.judged, run.orders, run.summaries)
+    figures = report.run_figures(run.verdicts.rows, run.summaries)
     return figures.select(*report.HEADLINE_FIGURES, *map(as_json, report.BREAKDOWNS))
 
 

@@ -94,7 +94,7 @@ def delivery_report_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_feed(spark: SparkSession, data_dir: str) -> str:
     """Write the feed's fields as CSV files in order of arrival, and return their folder."""
     feed = Warehouse(spark, data_dir).table("order_feed")
-    return export_csv(feed.orderBy("row_pos").select(*FEED_FIELDS))
+    return str(export_csv(feed.orderBy("row_pos").select(*FEED_FIELDS)))
 
 
 def new_output(spark: SparkSession) -> str:

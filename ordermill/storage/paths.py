@@ -41,6 +41,10 @@ class SharedPath:
         """The bytes stored at and below this path."""
         return self._file_system.getContentSummary(self._path).getLength()
 
+    def part_count(self) -> int:
+        """The number of data files that a Spark job has written into this folder."""
+        return len(self._file_system.globStatus((self / "part-*")._path))
+
     def names(self) -> list[str]:
         """The sorted entries of this folder that Spark does not hide; none if it is absent."""
         if not self.exists():

@@ -42,15 +42,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         own_folder._file_system.delete(own_folder._path, True)
 
 
-def materialize(table: DataFrame) -> DataFrame:
-    """Compute ``table`` now and return it as read from scratch storage, without its lineage."""
-    return _write_and_read(table, scratch_folder(table.sparkSession, "table"))
+def materialize(table: DataFrame, folder: SharedPath | None = None) -> DataFrame:
+    """Compute ``table`` now and return it as read from scratch storage, without its lineage.
 
-
-def materialize_with_size(table: DataFrame) -> tuple[DataFrame, int]:
-    """Like ``materialize``, and also give the table's size in bytes."""
-    folder = scratch_folder(table.sparkSession, "table")
-    return _write_and_read(table, folder), folder.size()
+    Args:
+        folder: A new ``scratch_folder``, for a caller that wants to measure the files.
+    """
+    folder = folder or scratch_folder(table.sparkSession, "table")
+    table.write.parquet(str(folder))
+    return table.sparkSession.read.schema(table.schema).parquet(str(folder))
 
 
 def materialize_all(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -58,11 +58,6 @@ def materialize_all(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dic
     return run_together(spark, {name: partial(materialize, each) for name, each in tables.items()})
 
 
-def _write_and_read(table: DataFrame, folder: SharedPath) -> DataFrame:
-    table.write.parquet(str(folder))
-    return table.sparkSession.read.schema(table.schema).parquet(str(folder))
-
-
 def _checkpoint_root(spark: SparkSession) -> SharedPath:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -52,8 +52,8 @@ def correction_match_writer(
 ) -> DataStreamWriter:
     """Keep ``matches``: each faulty order row with the first correction sent ``within`` its time.
 
-    Either side may arrive first, so both are stored (the usable corrections as ``fixes``), and the
-    orders that a micro-batch mentions are matched again.
+    Either side may arrive first, so both are kept in the table ``events``, and the orders that a
+    micro-batch mentions are matched again.
 
     Args:
         raw: A stream of order rows with a unique ``row_pos`` and ``sent_at``. Rows without a time
@@ -65,29 +65,23 @@ def correction_match_writer(
 
     def plan(stored: Snapshot, batch: DataFrame) -> dict[str, Change]:
         is_correction = F.isnotnull("change_id")
-        usable, changes = receive_corrections(
-            stored, batch.where(is_correction).drop("row_pos"), settings
+        # What matters are the order rows that are faulty and the corrections that are not.
+        events = arrivals = materialize(
+            check_fields(batch, settings)
+            .where(is_accepted() == is_correction)
+            .select("order_id", "sent_at", "row_pos", "change_id")
+            .dropna(subset=["order_id", "sent_at"])
         )
-        fixes = usable.select("order_id", "sent_at", "change_id")
-        changes["fixes"] = Append(fixes)
-        faulty = materialize(
-            check_fields(batch.where(~is_correction), settings)
-            .where(~is_accepted())
-            .select("order_id", "sent_at", "row_pos")
-            .dropna()
-        )
-        events = faulty.unionByName(fixes, allowMissingColumns=True)
-        if (matches := stored.get("matches")) is not None:
-            earlier = matches.select(*faulty.columns).unionByName(
-                stored.read("fixes"), allowMissingColumns=True
-            )
-            touched = events.select("order_id").distinct()
-            events = events.unionByName(
-                lookup(earlier, touched, ["order_id"], ["row_pos", "change_id"], how="inner")
-            )
-        matched = match_corrections(
-            events.where(~is_correction), events.where(is_correction), within
-        )
-        return changes | {"matches": Upsert(matched, month_of("sent_at"), ["row_pos"])}
+        if (earlier := stored.get("events")) is not None:
+            touched = arrivals.select("order_id").distinct()
+            related = lookup(earlier, touched, ["order_id"], ["row_pos", "change_id"], how="inner")
+            events = arrivals.unionByName(related)
+        faulty, usable = events.where(~is_correction), events.where(is_correction).distinct()
+        return {
+            "events": Append(arrivals),
+            "matches": Upsert(
+                match_corrections(faulty, usable, within), month_of("sent_at"), ["row_pos"]
+            ),
+        }
 
     return store_writer(both, store, plan)

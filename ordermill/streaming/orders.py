@@ -10,24 +10,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ordermill.functions.money import to_amount
 from ordermill.functions.numbers import total
-from ordermill.model import (
-    DEFAULT_LAYOUT,
-    DEFAULT_SETTINGS,
-    RowLayout,
-    RunSettings,
-)
-from ordermill.operators.duplicates import ROW_DIGEST
+from ordermill.model import DEFAULT_LAYOUT, DEFAULT_SETTINGS, RowLayout, RunSettings
 from ordermill.operators.joins import not_in
 from ordermill.operators.pricing import price_orders
-from ordermill.operators.rules import FAULT_MASK, is_accepted
+from ordermill.operators.report import revenue_sums, row_counts
+from ordermill.operators.rules import FAULT_MASK
 from ordermill.operators.summaries import refresh_summary
-from ordermill.operators.validate import (
-    accepted_rows,
-    id_owners,
-    rejected_rows,
-    validate_orders,
-)
+from ordermill.operators.validate import accepted_rows, id_owners
 from ordermill.plans.batch_runs import FILE_LAYOUT
+from ordermill.plans.judging import judge
 from ordermill.plans.ledger import Ledger
 from ordermill.sources.uploads import inspect_uploads, refusal_cause, upload_records
 from ordermill.storage.scratch import materialize
@@ -108,33 +99,25 @@ def upload_writer(
     def plan(stored: Snapshot, batch: DataFrame) -> dict[str, Change]:
         inspected = materialize(inspect_uploads(batch))
         records = materialize(upload_records(inspected, "file_id", extra_fields))
-        verdicts = validate_orders(records, settings, FILE_LAYOUT)
-        judged = materialize(verdicts.drop(ROW_DIGEST, "rejection_reasons"))
-        orders = price_orders(accepted_rows(judged), settings.revenue_statuses)
+        verdicts = judge(records, settings, FILE_LAYOUT)
         files = inspected.select(
             "file_id", "received_at", "outcome", refusal_cause().alias("cause")
         )
-        intake = _daily_intake(stored.get("daily_intake"), files, judged, orders)
+        intake = _daily_intake(stored.get("daily_intake"), files, verdicts.rows)
         return {
             "files": Append(files),
-            "orders": Append(orders),
-            "quarantine": Append(rejected_rows(judged)),
+            "orders": Append(verdicts.orders),
+            "quarantine": Append(verdicts.quarantine),
             "daily_intake": Replace(intake),
         }
 
     return store_writer(uploads, store, plan)
 
 
-def _daily_intake(
-    stored: DataFrame | None, files: DataFrame, judged: DataFrame, orders: DataFrame
-) -> DataFrame:
-    counts = judged.groupBy("file_id").agg(
-        F.count("*").alias("total_orders"), F.count_if(~is_accepted()).alias("rejected_records")
-    )
-    revenue = orders.groupBy("file_id").agg(F.sum("revenue_cents").alias("revenue_cents"))
+def _daily_intake(stored: DataFrame | None, files: DataFrame, judged: DataFrame) -> DataFrame:
+    runs = judged.groupBy("file_id").agg(*row_counts(), *revenue_sums())
     parts = (
-        files.join(counts, "file_id", "left")
-        .join(revenue, "file_id", "left")
+        files.join(runs, "file_id", "left")
         .withColumn("file_count", F.lit(1))
         .withColumn("refused_files", (F.col("outcome") != "ok").cast("int"))
         .select(F.to_date("received_at").alias("received_date"), *_INTAKE_SUMS)
