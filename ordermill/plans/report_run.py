@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.errors import InputError, QualityGateError
+from ordermill.errors import QualityGateError
 from ordermill.model import DEFAULT_LAYOUT, DEFAULT_SETTINGS, RowLayout, RunSettings
 from ordermill.operators.gates import passes_gates
 from ordermill.operators.pricing import without_cents
@@ -180,11 +180,8 @@ def run_folder_report(
     stamp = RunStamp.start(folder, run_id)
     with scratch_scope(spark):
         files = materialize(inspect_uploads(read_upload_folder(spark, folder)))
-        usable = F.col("outcome") == "ok"
-        if files.where(usable).isEmpty():
-            raise InputError(f"input has no usable file: {folder}")
         records = materialize(upload_records(files, "file_name", extra_fields))
-        refused = files.where(~usable).select("file_name", refusal_cause().alias("cause"))
+        refused = files.select("file_name", refusal_cause().alias("cause")).dropna()
         run = prepare_run(records, settings, RowLayout(position=("file_name", "record_no")))
         published = run.publish(output, stamp, refused_files=refused.orderBy("file_name"))
     return _conclude(published, stamp, settings)

@@ -32,10 +32,13 @@ def strict_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def max_rejection_rate_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a run with the default statuses would stay within each profile's rejection limit."""
-    counts = validation_counts(spark, data_dir).select(F.struct("*")).scalar()
-    limits = Warehouse(spark, data_dir).table("run_profiles").withColumn("counts", counts)
-    passed = passes_gates(strict=False, max_rate=F.col("max_rejection_rate"))
-    return limits.select("profile_id", "max_rejection_rate", "counts.*").withColumn("passed", passed)
+    counts = validation_counts(spark, data_dir).select(F.struct("total_orders", "rejected_records"))
+    profiles = Warehouse(spark, data_dir).table("run_profiles")
+    return (
+        profiles.withColumn("counts", counts.scalar())
+        .select("profile_id", "max_rejection_rate", "counts.*")
+        .withColumn("passed", passes_gates(strict=False, max_rate=F.col("max_rejection_rate")))
+    )
 
 
 def revenue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,4 +140,5 @@ def _leader(spark: SparkSession, data_dir: str, leader: str) -> DataFrame:
 def _ranked_history(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     summary = summarize(Warehouse(spark, data_dir).history(), SUMMARIES[name].keys)
     in_order = Sequences.of(summary, [], *SUMMARIES[name].sort_order())
-    return with_amounts(in_order.scan(sort_pos=RunningSum(F.lit(1))).rows)
+    ranked = with_amounts(in_order.scan(sort_pos=RunningSum(F.lit(1))).rows)
+    return ranked.select(*with_amounts(summary).columns, "sort_pos")
