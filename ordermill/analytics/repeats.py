@@ -86,14 +86,16 @@ def resent_deliveries(raw: DataFrame, layout: RowLayout) -> DataFrame:
     )
     sizes = contents.groupBy("delivery_id").agg(F.sum("rows").alias("total_rows"))
     repeated = F.col("repeated_rows")
-    return (
-        copies.join(sizes, "delivery_id")
-        .where(repeated * 2 > F.col("total_rows"))
-        .join(sizes.toDF("source_delivery_id", "source_rows"), "source_delivery_id")
-        .select("delivery_id", "source_delivery_id", "total_rows", repeated, "source_rows")
-        .withColumn(
-            "full_copy", (repeated == F.col("total_rows")) & (repeated == F.col("source_rows"))
-        )
+    resent = copies.join(sizes, "delivery_id").where(repeated * 2 > F.col("total_rows"))
+    sources = sizes.toDF("source_delivery_id", "source_rows")
+    full_copy = (repeated == F.col("total_rows")) & (repeated == F.col("source_rows"))
+    return lookup(resent, sources, ["source_delivery_id"], spread_by=["delivery_id"]).select(
+        "delivery_id",
+        "source_delivery_id",
+        "total_rows",
+        repeated,
+        "source_rows",
+        full_copy.alias("full_copy"),
     )
 
 

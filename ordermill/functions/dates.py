@@ -17,7 +17,7 @@ DATE_FORMATS = {
 }
 
 # The whole years that fit a 64-bit nanosecond timestamp, so that any consumer can hold the dates.
-FIRST_YEAR, LAST_YEAR = "1678", "2261"
+FIRST_YEAR, LAST_YEAR = 1678, 2261
 
 
 def parse_date(text: Column, date_format: str) -> Column:
@@ -26,9 +26,10 @@ def parse_date(text: Column, date_format: str) -> Column:
     The shape is checked first, because Spark's cast also takes ``2025`` or ``2025-01-05 approx``.
     """
     shape, (year_at, month_at, day_at) = DATE_FORMATS[date_format]
-    year = F.substring(text, year_at, 4)
-    iso = F.concat_ws("-", year, F.substring(text, month_at, 2), F.substring(text, day_at, 2))
-    return F.when(text.rlike(shape) & year.between(FIRST_YEAR, LAST_YEAR), iso.try_cast("date"))
+    parts = (text.substr(year_at, 4), text.substr(month_at, 2), text.substr(day_at, 2))
+    iso = text if date_format == "iso" else F.concat_ws("-", *parts)
+    in_range = iso.between(str(FIRST_YEAR), str(LAST_YEAR + 1))
+    return F.when(text.rlike(shape) & in_range, iso.try_cast("date"))
 
 
 def parse_any_date(text: Column, date_formats: Sequence[str]) -> Column:

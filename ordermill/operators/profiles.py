@@ -33,8 +33,8 @@ def totals_by_profile(
 ) -> DataFrame:
     """What one run over ``raw`` would accept and earn under each profile's status sets.
 
-    Only the status rule depends on the profile. So the rows are judged once with every status
-    allowed, and summed per status; the profiles then pick from those few sums.
+    Only the status rule depends on the profile. So the rows are judged once, with the statuses of
+    all profiles allowed, and summed per status; each profile then picks from those few sums.
     """
     profiles = with_default_statuses(profiles)
     supported = profiles.select(
@@ -42,10 +42,10 @@ def totals_by_profile(
         "revenue_statuses",
         F.explode_outer(F.array_distinct("supported_statuses")).alias("status"),
     )
-    any_status = RunSettings(supported_statuses=F.array("status"))
+    in_any_profile = supported.agg(F.collect_set("status")).scalar()
+    widest = RunSettings(supported_statuses=F.col("in_any_profile"))
     by_status = (
-        accept_orders(raw, any_status, layout)
-        .join(supported, "status", "left_semi")
+        accept_orders(raw.withColumn("in_any_profile", in_any_profile), widest, layout)
         .select("status", gross_cents().alias("gross"))
         .groupBy("status")
         .agg(

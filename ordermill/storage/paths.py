@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -72,3 +75,13 @@ class SharedPath:
         """Give this file a name that must not be taken."""
         if target.exists() or not self._file_system.rename(self._path, target._path):
             raise FileExistsError(f"cannot create {target}")
+
+    @contextmanager
+    def temporary_folder(self) -> Iterator[SharedPath]:
+        """Make a folder with a new, random name in this one, and remove it again after use."""
+        own_folder = self / f"job-{uuid4().hex}"
+        self._file_system.mkdirs(own_folder._path)
+        try:
+            yield own_folder
+        finally:
+            self._file_system.delete(own_folder._path, True)

@@ -27,19 +27,18 @@ def scratch_folder(spark: SparkSession, label: str) -> SharedPath:
     Inside a ``scratch_scope`` it is removed with the scope. Outside one it stays, as Spark's own
     checkpoints do, because a lazy result may still read from it.
     """
-    return (_SCOPE.get() or _checkpoint_root(spark)) / f"{label}-{uuid4().hex}"
+    return _scratch_root(spark) / f"{label}-{uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Gather the scratch tables of a job in one new folder, and remove that folder afterwards."""
-    own_folder = scratch_folder(spark, "job")
-    token = _SCOPE.set(own_folder)
-    try:
-        yield
-    finally:
-        _SCOPE.reset(token)
-        own_folder._file_system.delete(own_folder._path, True)
+    with _scratch_root(spark).temporary_folder() as own_folder:
+        token = _SCOPE.set(own_folder)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(token)
 
 
 def materialize(table: DataFrame, folder: SharedPath | None = None) -> DataFrame:
@@ -58,7 +57,9 @@ def materialize_all(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dic
     return run_together(spark, {name: partial(materialize, each) for name, each in tables.items()})
 
 
-def _checkpoint_root(spark: SparkSession) -> SharedPath:
+def _scratch_root(spark: SparkSession) -> SharedPath:
+    if (scope := _SCOPE.get()) is not None:
+        return scope
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:

@@ -32,7 +32,8 @@ def latest_order_writer(
         content = F.struct(*(name for name in contenders.columns if name != "order_id"))
         contenders = contenders.withColumn("versions", F.lit(1))
         if (current := stored.get("current_orders")) is not None:
-            contenders = contenders.unionByName(current.join(usable, "order_id", "left_semi"))
+            touched = usable.select("order_id").distinct()
+            contenders = contenders.unionByName(current.join(touched, "order_id", "left_semi"))
         winners = (
             contenders.groupBy("order_id")
             .agg(F.max_by(content, version()).alias("latest"), F.sum("versions").alias("versions"))
