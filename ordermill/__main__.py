@@ -23,7 +23,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = parser.parse_args(arguments)
     given = {each.name: getattr(options, each.name) for each in fields(RunSettings)}
     try:
-        settings = RunSettings(**{name: value for name, value in given.items() if value is not None})
+        settings = RunSettings(**{name: each for name, each in given.items() if each is not None})
     except ValueError as error:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

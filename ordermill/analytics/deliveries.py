@@ -72,7 +72,8 @@ def drift_alerts(
     base_rows = F.col("rows") - rows - F.zeroifnull("expired_rows")
     base_faults = F.col("faults") - faulty - F.zeroifnull("expired_faults")
     wide_rows, wide_faulty = rows.cast("decimal(20,0)"), faulty.cast("decimal(20,0)")
-    excess = wide_faulty * base_rows - wide_rows * base_faults
+    # The rates are compared as exact fractions, over their common denominator.
+    excess, common_rows = wide_faulty * base_rows - wide_rows * base_faults, wide_rows * base_rows
     return running.join(expired, ["sender", "number"], "left").select(
         "delivery_id",
         "sender",
@@ -80,7 +81,7 @@ def drift_alerts(
         faulty,
         (faulty / rows).alias("fault_rate"),
         F.try_divide(base_faults, base_rows).alias("baseline_rate"),
-        (excess * tolerance.denominator > wide_rows * base_rows * tolerance.numerator).alias("alert"),
+        (excess * tolerance.denominator > common_rows * tolerance.numerator).alias("alert"),
     )
 
 

@@ -36,7 +36,7 @@ def probable_double_orders(orders: DataFrame, max_days_apart: int = 1) -> DataFr
 
 
 def median_prices(orders: DataFrame, min_orders: int = 1) -> DataFrame:
-    """The exact lower ``median_price`` and ``product_orders`` of each product with enough orders."""
+    """The exact lower ``median_price`` of each product with enough ``product_orders``."""
     sizes = (
         orders.groupBy("product_id")
         .agg(F.count("*").alias("product_orders"))

@@ -20,7 +20,7 @@ from ordermill.storage.scratch import materialize
 def rescued_rows(
     raw: DataFrame, layout: RowLayout, settings: RunSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Judge under ``FIRST_VALID``, marking as ``rescued`` what ``FIRST_SEEN`` would have rejected."""
+    """Judge under ``FIRST_VALID``, and mark as ``rescued`` what ``FIRST_SEEN`` would reject."""
     lenient = replace(settings, duplicate_policy=DuplicatePolicy.FIRST_VALID)
     first_seen = first_positions(_with_clean_id(raw), "order_id", layout)
     return (

@@ -13,6 +13,7 @@ from ordermill.operators.report import leading_label
 _MIN_SPREAD = {"price": 0.15, "quantity": 0.7}
 # Deviations are judged by Student's t with these degrees of freedom, as real orders have fat tails.
 _TAIL_DEGREES = 3
+_QUARTILES = [0.25, 0.5, 0.75]
 
 
 def score_orders(orders: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def _habits(rows: DataFrame, key: str, amounts: list[str], label: str) -> DataFr
     """Per ``key``, a struct with the quartiles of each amount and the most common ``label``."""
     quartiles = rows.groupBy(key).agg(
         F.count("*").alias("orders"),
-        *(F.percentile_approx(f"log_{name}", [0.25, 0.5, 0.75], 100).alias(name) for name in amounts),
+        *(F.percentile_approx(f"log_{name}", _QUARTILES, 100).alias(name) for name in amounts),
     )
     usual = (
         rows.groupBy(key, F.lower(label).alias("label"))

@@ -34,6 +34,7 @@ _CONTEXT = {
     "unit_price": "product_id",
     "country": "customer_id",
 }
+_WIDE_DIGITS = "".join(chr(ord("\N{FULLWIDTH DIGIT ZERO}") + digit) for digit in range(10))
 _FAULT = ["row_pos", "field"]
 # How many trials of its own it takes for a sender to count as much as all senders together.
 _SENDER_PRIOR = 5
@@ -64,7 +65,7 @@ def _as_text(name: str) -> Column:
 
 
 def _faults(checked: DataFrame, corrections: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The faulty fields, each with its ``corrected`` value if the sender has corrected the order."""
+    """The faulty fields, each with its ``corrected`` value if the order has been corrected."""
     usable = accepted_rows(judge_corrections(corrections))
     fixes = keep_first(usable, ["order_id"], "sent_at", "change_id").select(
         "order_id", F.struct(*(_as_text(name).alias(name) for name in _REPAIRABLE)).alias("fix")
@@ -99,8 +100,9 @@ def _faults(checked: DataFrame, corrections: DataFrame, deliveries: DataFrame) -
 def _rereadings(faults: DataFrame) -> DataFrame:
     """Offers that follow from the faulty text or the row itself."""
     text = F.col("text")
-    digits = F.regexp_extract(F.translate(text, "０１２３４５６７８９", "0123456789"), "[0-9][0-9.,]*", 0)
-    number = parse_number(F.translate(digits, ",", "."))
+    digits = F.regexp_extract(F.translate(text, _WIDE_DIGITS + ",", "0123456789."), "[0-9.]+", 0)
+    read = faults.withColumn("digits", digits).withColumn("number", parse_number(F.col("digits")))
+    number = F.col("number")
     units = F.ceil(number).try_cast("long")
     spellings = (
         F.when(F.levenshtein(text, F.lit(status), 2) >= 0, status) for status in SUPPORTED_STATUSES
@@ -120,9 +122,8 @@ def _rereadings(faults: DataFrame) -> DataFrame:
         F.struct(F.lit(method), F.when(F.col("field") == field, value.cast("string")))
         for (field, method), value in methods.items()
     )
-    return faults.select("*", F.inline(F.array(*offers)).alias("method", "suggested_value")).where(
-        F.isnotnull("suggested_value")
-    )
+    offer = F.inline(F.array(*offers)).alias("method", "suggested_value")
+    return read.select(*faults.columns, offer).where(F.isnotnull("suggested_value"))
 
 
 def _usual_values(faults: DataFrame, checked: DataFrame) -> DataFrame:

@@ -16,7 +16,9 @@ from ordermill.storage.scratch import materialize
 _TRAITS = ("order_count", "revenue", "days_since_last")
 
 
-def segment_customers(orders: DataFrame, as_of: date, segments: int = 5, seed: int = 0) -> DataFrame:
+def segment_customers(
+    orders: DataFrame, as_of: date, segments: int = 5, seed: int = 0
+) -> DataFrame:
     """Cluster the customers with orders up to ``as_of`` by k-means.
 
     A customer's point is the standardised logarithm of ``order_count``, ``revenue`` and

@@ -1,8 +1,8 @@
 """Exact counts of the item pairs that share at least a given number of baskets.
 
 Spelling out all pairs of a huge basket is quadratic work for pairs that mostly occur once. This
-uses the prefix filter of set similarity joins instead. If a pair must share ``n`` baskets, each item
-can sit out its ``n - 1`` largest ones: the smallest basket that a qualifying pair shares is then one
+uses the prefix filter of set similarity joins instead. If a pair must share ``n`` baskets, an item
+can sit out its ``n - 1`` largest ones: the smallest basket that such a pair shares is then one
 that neither sits out, so the pair is still found. The baskets that were sat out are looked up
 afterwards, for the found pairs only.
 """

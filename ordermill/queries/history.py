@@ -20,7 +20,7 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's monthly revenue against the month before, the year before and year to date."""
+    """Each category's monthly revenue against the month and year before, and year to date."""
     return revenue.revenue_growth(Warehouse(spark, data_dir).history(), by="category")
 
 

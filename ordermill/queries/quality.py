@@ -12,7 +12,7 @@ from ordermill.sources.warehouse import FEED_FIELDS, FEED_LAYOUT, Warehouse
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, missing-value tokens, blanks, padding, distinct values and length of each raw field."""
+    """Nulls, missing-value tokens, blanks, padding, distinct values and length per raw field."""
     return faults.profile_columns(Warehouse(spark, data_dir).table("order_feed"), FEED_FIELDS)
 
 

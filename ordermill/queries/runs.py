@@ -67,7 +67,8 @@ def folder_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     number = F.col("file_id").cast("decimal(20,0)") - F.lit(-(2**63))
     name = F.concat(F.lpad(number.cast("string"), 20, "0"), F.lit(".csv"))
     folder = str(scratch_folder(spark, "uploads"))
-    write_files(Warehouse(spark, data_dir).table("order_files").withColumn("file_name", name), folder)
+    uploads = Warehouse(spark, data_dir).table("order_files")
+    write_files(uploads.withColumn("file_name", name), folder)
     result = run_folder_report(spark, folder, new_output(spark), extra_fields=EXTRA_FIELDS)
     return result.published.read("monthly_summary")
 
@@ -80,7 +81,7 @@ def file_report_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_report_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the job once per delivery under its profile, and return every run's outcome and figures."""
+    """Run the job once per delivery under its profile, and return each outcome and its figures."""
     warehouse = Warehouse(spark, data_dir)
     runs = run_each_delivery(
         warehouse.feed().drop("sent_at"),

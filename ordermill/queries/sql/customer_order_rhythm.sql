@@ -1,5 +1,6 @@
 WITH gaps AS (
-    SELECT *, (order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date))::INT
+    SELECT *,
+           (order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date))::INT
                   AS gap
     FROM (SELECT DISTINCT customer_id, order_date FROM order_history
           WHERE order_date <= DATE '2024-12-31' AND status <> 'cancelled')

@@ -29,7 +29,8 @@ WITH numbers AS (
              WHEN quantity <= 0 THEN 'non_positive_quantity' END,
         CASE WHEN unit_price IS NULL THEN 'invalid_unit_price_type'
              WHEN unit_price < 0 THEN 'negative_unit_price' END,
-        CASE WHEN lower(coalesce(status, '')) NOT IN ('pending', 'completed', 'shipped', 'cancelled')
+        CASE WHEN lower(coalesce(status, ''))
+                  NOT IN ('pending', 'completed', 'shipped', 'cancelled')
              THEN 'unsupported_status' END) AS rejection_reasons
     FROM clean
 )

@@ -8,5 +8,6 @@ SELECT days.country, days.order_date,
        count(DISTINCT customer_id) AS customers_28d
 FROM (SELECT DISTINCT country, order_date FROM order_history) AS days
 JOIN priced_history AS past
-  ON past.country = days.country AND past.order_date BETWEEN days.order_date - 27 AND days.order_date
+  ON past.country = days.country
+ AND past.order_date BETWEEN days.order_date - 27 AND days.order_date
 GROUP BY days.country, days.order_date

@@ -9,7 +9,7 @@ WITH trimmed AS (
 ), ranked AS (
     SELECT * REPLACE (lower(status) AS status), try_cast(quantity AS DECIMAL(38, 18)) AS units,
            try_cast(unit_price AS DECIMAL(38, 18)) AS price,
-           row_number() OVER (PARTITION BY order_id, file_id ORDER BY record_no) = 1 AS first_in_file,
+           record_no = min(record_no) OVER (PARTITION BY order_id, file_id) AS first_in_file,
            row_number() OVER (PARTITION BY order_id ORDER BY file_id, record_no) = 1 AS first_of_all
     FROM trimmed
 )

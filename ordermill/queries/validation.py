@@ -21,7 +21,7 @@ REJECTION_LIMIT = Decimal("0.2")
 
 
 def normalize_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every feed row with trimmed text, a lower-case status, and a typed date, quantity and price."""
+    """Every feed row with trimmed text, a lower-case status, and a typed date and numbers."""
     feed = Warehouse(spark, data_dir).feed()
     return normalize.normalize_orders(feed).select("row_pos", *FEED_FIELDS)
 
@@ -33,7 +33,7 @@ def order_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_valid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdicts if a faulty row does not block a later one with its id, and whom that rescues."""
+    """The verdicts if a faulty row does not block a later one with its id, and what that saves."""
     return rescued_rows(Warehouse(spark, data_dir).feed(), FEED_LAYOUT).select(
         "row_pos", "order_id", "rejection_reasons", is_accepted().alias("accepted"), "rescued"
     )

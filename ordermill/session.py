@@ -25,7 +25,7 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start or reuse a session. Cluster size and ``spark.checkpoint.dir`` are left to the cluster."""
+    """Start or reuse a session. Its size and ``spark.checkpoint.dir`` are left to the cluster."""
     builder = SparkSession.builder.appName(app_name)
     if master is not None:
         builder = builder.master(master)

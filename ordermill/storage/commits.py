@@ -23,10 +23,10 @@ class CommitLog:
 
     def latest(self) -> tuple[int, dict[str, Any] | None]:
         """The number and content of the newest commit, or ``(0, None)``."""
-        names = self.folder.names()
-        if not names:
+        name = self.folder.last_name("*.json")
+        if name is None:
             return 0, None
-        number = int(names[-1].removesuffix(".json"))
+        number = int(name.removesuffix(".json"))
         return number, json.loads(self._file(number).read_text())
 
     def add(self, number: int, entry: dict[str, Any]) -> None:

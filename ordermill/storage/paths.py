@@ -48,10 +48,13 @@ class SharedPath:
         """The number of data files that a Spark job has written into this folder."""
         return len(self._file_system.globStatus((self / "part-*")._path))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The alphabetically last entry of this folder that matches a glob pattern."""
+        matches = self._file_system.globStatus((self / pattern)._path)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def names(self) -> list[str]:
-        """The sorted entries of this folder that Spark does not hide; none if it is absent."""
-        if not self.exists():
-            return []
+        """The sorted entries of this folder that Spark does not hide."""
         names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 

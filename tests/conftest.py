@@ -21,7 +21,9 @@ def spark():
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
             # The tests run many small plans, for which the optimising compiler does not pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
         },
     )
     session.sparkContext.setLogLevel("OFF")

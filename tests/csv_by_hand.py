@@ -1,4 +1,4 @@
-"""A slow, plain reading of the CSV dialect, one character at a time, to compare the readers with."""
+"""A slow, plain reading of the CSV dialect, one character at a time, to test the readers with."""
 
 import random
 
@@ -29,5 +29,5 @@ def read_by_hand(text: str) -> tuple[list[list[str]], bool]:
 def scrambled_texts(count: int, longest: int, seed: int) -> list[str]:
     """Made-up texts that are dense in the characters which mean something in CSV."""
     chance = random.Random(seed)
-    pieces = ['"', '"', ",", ",", "\n", "\n", "\r", "\r\n", " ", "\t", "a", "b", "\\", "\xe9", "\x85"]
+    pieces = [*'"",,\n\n\r \tab\\\xe9\x85', "\r\n"]
     return ["".join(chance.choices(pieces, k=chance.randrange(longest))) for _ in range(count)]

@@ -45,7 +45,8 @@ def test_order_value_quantiles(spark, small_data):
     assert {row[0]: row[1] for row in estimated} == {key: len(each) for key, each in values.items()}
     for category, count, *quantiles in estimated:
         for rank, value in zip((0.5, 0.9, 0.99), quantiles, strict=True):
-            first, last = bisect_left(values[category], value) + 1, bisect_right(values[category], value)
+            first = bisect_left(values[category], value) + 1
+            last = bisect_right(values[category], value)
             slack = 0.002 * count + 1
             assert first <= last and first - slack <= rank * count <= last + slack
 
@@ -62,7 +63,8 @@ def test_frequent_keys(spark, small_data):
     total = found[0].total_rows
     for name, value, rows in counts:
         if (name, value) in reported:
-            assert rows >= 0.002 * total and abs(reported.pop((name, value)) - rows) <= 0.001 * total
+            assert rows >= 0.002 * total
+            assert abs(reported.pop((name, value)) - rows) <= 0.001 * total
         else:
             assert rows < 0.003 * total
     assert not reported
@@ -108,7 +110,9 @@ def test_the_quarantine_sample_covers_every_rule(spark, small_data):
     reasons = {pos: listed for pos, listed, _ in exact(small_data, "order_reasons")}
     sample = rows_of(quarantine_review_sample(spark, small_data))
     assert [row[:3] for row in sample] == [
-        (rule, number + 1, rows) for rule, rows in sorted(hits.items()) for number in range(min(rows, 25))
+        (rule, number + 1, rows)
+        for rule, rows in sorted(hits.items())
+        for number in range(min(rows, 25))
     ]
     assert len({(rule, pos) for rule, _, _, pos, _, _ in sample}) == len(sample)
     for rule, _, _, pos, _, listed in sample:

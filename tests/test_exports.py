@@ -103,3 +103,14 @@ def test_numbers_are_written_plainly(spark, tmp_path):
         "2025-01-05,12345678.90,-1200",
         "2025-01-05,12345678.90,",
     ]
+
+
+def test_files_may_order_their_columns_differently(spark, export):
+    records = read_orders(spark, export(b"b,a,c\n1,2,3\n", b'c,"b",a\r\n3,1,2\r\n3\r\n'))
+    assert records.columns == ["row_pos", "b", "a", "c"]
+    assert rows_of(records) == [(1, "1", "2", "3"), (2, "1", "2", "3"), (3, None, None, "3")]
+
+
+def test_no_record_is_lost_where_line_ends_change(spark, export):
+    records = read_orders(spark, export(b'a,b\r\n1,"x\ny"\r\n2,p\n3,q\r4,r\r\n'))
+    assert rows_of(records) == [(1, "1", "x\ny"), (2, "2", "p"), (3, "3", "q"), (4, "4", "r")]

@@ -63,13 +63,15 @@ def test_numbers_are_read_exactly(spark):
     }
     unreadable = ["1,5", "1_0", "2d", "0x10", "inf", "NAN", ".", "-", "e5", "1e", "1e40", "1 2"]
     unreadable += ["\N{FULLWIDTH DIGIT FIVE}", "9223372036854775808", "1e99999999999"]
-    expected = {text: Decimal(value) for text, value in readable.items()} | dict.fromkeys(unreadable)
+    expected = {text: Decimal(value) for text, value in readable.items()}
+    expected |= dict.fromkeys(unreadable)
     assert read_as(spark, "quantity", list(expected)) == expected
 
 
 def test_a_price_must_fit_64_bits_in_cents(spark):
     largest, beyond = "92233720368547758.07", "92233720368547758.075"
-    assert read_as(spark, "unit_price", [largest, beyond]) == {largest: Decimal(largest), beyond: None}
+    prices = read_as(spark, "unit_price", [largest, beyond])
+    assert prices == {largest: Decimal(largest), beyond: None}
 
 
 def test_dates_must_be_real_and_well_formed(spark):
@@ -97,7 +99,8 @@ def test_a_double_stands_for_its_shortest_decimal(spark):
     values = [1.005, 2.675, 0.1 + 0.2, -0.0, 2e-3]
     values += [chance.uniform(1, 9) * 10.0 ** chance.randrange(17) for _ in range(3000)]
     assert apply(spark, shortest_decimal, "double", values) == [Decimal(repr(x)) for x in values]
-    assert apply(spark, shortest_decimal, "double", [float("nan"), float("inf"), 1e300]) == [None] * 3
+    beyond = [float("nan"), float("inf"), 1e300]
+    assert apply(spark, shortest_decimal, "double", beyond) == [None] * 3
 
 
 def test_ratios_round_half_to_even(spark):
@@ -113,7 +116,8 @@ def test_ratios_round_half_to_even(spark):
 def test_prices_round_half_up_before_they_are_multiplied(spark):
     prices = ("1.005", "2.675", "0.004", "0.1", "0.004999999999999999")
     raw = raw_orders(spark, *({"quantity": "3", "unit_price": price} for price in prices))
-    assert by_position(price_orders(accept_orders(raw)), "gross_revenue_cents") == [303, 804, 0, 30, 0]
+    orders = price_orders(accept_orders(raw))
+    assert by_position(orders, "gross_revenue_cents") == [303, 804, 0, 30, 0]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -125,6 +129,7 @@ def test_revenue_beyond_64_bits_fails(spark, configure, ansi):
 
 
 def test_digests_tell_nulls_and_field_boundaries_apart(spark):
-    pairs = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("ab", "c"), ("a", "bc"), ("\xfe", "a")]
+    texts = (None, "", "a", "aa", "\xfe", "\xff")
+    pairs = [(one, other) for one in texts for other in texts]
     digests = table(spark, "a string, b string", pairs).select(digest([F.col("a"), F.col("b")]))
     assert digests.distinct().count() == len(pairs)

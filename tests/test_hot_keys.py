@@ -31,8 +31,9 @@ def test_a_salted_lookup_is_exact_and_spreads_the_hot_key(spark, as_if_large, ho
 @pytest.mark.parametrize("keys", [["key"], []], ids=["groups", "whole table"])
 def test_scans_carry_over_slice_boundaries(spark, as_if_large, keys):
     chance = random.Random(7)
+    marks = {place: place for place in chance.sample(range(600), 10)}
     rows = [
-        (chance.choice("aaaaaabcdefg"), place, chance.randrange(9), chance.choice([place] + [None] * 60))
+        (chance.choice("aaaaaabcdefg"), place, chance.randrange(9), marks.get(place))
         for place in range(600)
     ]
     sequences = Sequences.of(
@@ -40,7 +41,9 @@ def test_scans_carry_over_slice_boundaries(spark, as_if_large, keys):
     )
     assert sequences.slice_count == 8
     mark = F.col("mark")
-    scanned = sequences.scan(total=RunningSum(F.col("amount")), before=Previous(mark), after=Next(mark))
+    scanned = sequences.scan(
+        total=RunningSum(F.col("amount")), before=Previous(mark), after=Next(mark)
+    )
 
     expected = []
     for row in rows:
@@ -56,9 +59,10 @@ def test_components_of_long_chains_hubs_and_cycles(spark, as_if_large):
     nodes = [f"n{number:03d}" for number in range(400)] + ["\xe9", "\N{GRINNING FACE}"]
     random.Random(8).shuffle(nodes)
     chain, hub, cycle = nodes[:200], nodes[200:390], nodes[390:]
-    links = [*zip(chain, chain[1:]), *((hub[0], each) for each in hub), *zip(cycle, cycle[1:] + cycle)]
+    links = [*zip(chain, chain[1:]), *zip(cycle, cycle[1:] + cycle)]
+    links += [(hub[0], each) for each in hub]
     found = connected_components(table(spark, "a string, b string", links + links[:9]))
-    expected = [(node, min(part)) for part in (chain, hub, cycle) for node in part if node != min(part)]
+    expected = [(node, min(part)) for part in (chain, hub, cycle) for node in sorted(part)[1:]]
     assert rows_of(found) == sorted(expected)
 
 
@@ -74,6 +78,6 @@ def test_pair_counts_are_exact_for_any_block_size(spark, min_baskets, block_size
 
 
 def test_the_twenty_billion_pairs_of_a_huge_basket_are_never_formed(spark):
-    huge = spark.range(200_000).select(F.explode(F.lit([1, 2])).alias("basket"), F.col("id").alias("item"))
+    huge = spark.range(200_000).select(F.explode(F.lit([1, 2])), "id").toDF("basket", "item")
     members = huge.union(table(spark, "basket int, item long", [(3, 17), (3, 150_000), (3, -1)]))
     assert rows_of(frequent_pairs(members, 3)) == [(17, 150_000, 3)]

@@ -1,7 +1,5 @@
 """Feeds and corrections loaded step by step give what one load of everything would."""
 
-from datetime import date
-
 import pytest
 
 from ordermill import DuplicatePolicy, ReconciliationError, RunSettings
@@ -37,7 +35,10 @@ def test_a_correction_releases_a_held_order_once(spark, store):
     held = [{"order_id": each, "quantity": "0"} for each in ("A", "A", "B", None)]
     ledger.load("feed", raw_orders(spark, *held, {"order_id": "C"}))
     fixes = corrections(
-        spark, (1, 0, {"quantity": "4"}), (2, 0, {"order_id": "B", "country": " "}), (3, 0, {"order_id": "C"})
+        spark,
+        (1, 0, {"quantity": "4"}),
+        (2, 0, {"order_id": "B", "country": " "}),
+        (3, 0, {"order_id": "C"}),
     )
     for load_id in ("replay", "replay again"):
         ledger.replay_quarantine(load_id, fixes)
@@ -63,7 +64,9 @@ def test_a_feed_never_changes_a_stored_order(spark, store):
     assert orders == [("A", 2, "history"), ("a", 2, "feed")]
 
 
-@pytest.mark.parametrize("loads", [[[0, 1, 2, 3, 4, 0]], [[1, 3], [0, 2, 4]], [[0, 4], [3, 2, 1, 0]]])
+@pytest.mark.parametrize(
+    "loads", [[[0, 1, 2, 3, 4, 0]], [[1, 3], [0, 2, 4]], [[0, 4], [3, 2, 1, 0]]]
+)
 def test_corrections_give_the_same_book_in_any_order(spark, store, loads):
     versions = [
         (1, 1, {"quantity": "5", "customer_id": "bob"}),
@@ -76,7 +79,8 @@ def test_corrections_give_the_same_book_in_any_order(spark, store, loads):
     book.open(history(spark, {"order_id": "A"}))
     for number, load in enumerate(loads):
         book.apply_corrections(str(number), corrections(spark, *(versions[each] for each in load)))
-    assert rows_of(book.merge_results(), "order_id", "customer_id", "change_id", "merge_result") == [
+    merged = book.merge_results()
+    assert rows_of(merged, "order_id", "customer_id", "change_id", "merge_result") == [
         ("A", "ann", 2, "unchanged"),
         ("B", "cy", 4, "inserted"),
     ]
@@ -86,7 +90,8 @@ def test_corrections_give_the_same_book_in_any_order(spark, store, loads):
 
 def test_a_late_correction_splits_a_stored_period(spark, store, as_if_large):
     pending, shipped = {"status": "pending"}, {"status": "Shipped"}
-    load_status_periods(store, "1", corrections(spark, (1, 0, pending), (2, 1, pending), (5, 900, pending)))
+    on_time = corrections(spark, (1, 0, pending), (2, 1, pending), (5, 900, pending))
+    load_status_periods(store, "1", on_time)
     load_status_periods(store, "2", corrections(spark, (4, 900, shipped), (2, 1, pending)))
     assert rows_of(store.read("status_periods")) == [
         ("A", 1, "pending", at_hour(0), at_hour(900), 2, False),

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ordermill.functions.text import clean_text
 from ordermill.models.anomalies import score_orders
 from ordermill.models.cancellations import cancellation_risk
 from ordermill.models.categories import suggest_categories
@@ -60,7 +61,8 @@ def test_cancellation_risk_with_one_or_no_class_to_learn_from(spark, status, ris
 
 def test_the_forecast_beats_repeating_the_last_week(spark, small_data):
     days = predictions.category_order_forecast(spark, small_data).toPandas()
-    errors = days[["forecast_orders", "baseline_orders"]].sub(days.actual_orders, axis=0).abs().sum()
+    guesses = days[["forecast_orders", "baseline_orders"]]
+    errors = guesses.sub(days.actual_orders, axis=0).abs().sum()
     assert len(days) == 28 * days.category.nunique()
     assert errors.forecast_orders <= 0.9 * errors.baseline_orders
 
@@ -68,7 +70,7 @@ def test_the_forecast_beats_repeating_the_last_week(spark, small_data):
 def test_the_forecast_follows_weekdays_and_ignores_the_future(spark):
     monday = date(2024, 9, 30)
     past = [{"order_date": monday - timedelta(weeks=week)} for week in range(30)] * 3
-    future = [{"order_date": monday + timedelta(days=1), "category": name} for name in ("Kitchen", "New")]
+    future = [{"order_date": date(2024, 10, 1), "category": name} for name in ("Kitchen", "New")]
     days = forecast_orders(priced(spark, *past, *future), "category", monday, days=7)
     figures = [row[2:] for row in rows_of(days)]
     assert figures == [(0, 1, 0), *[(0, 0, 0)] * 5, (3, 0, 3)]
@@ -102,8 +104,9 @@ def test_planted_errors_score_highest(spark):
         {"order_id": "category", "category": "Garden"},
         {"order_id": "country", "country": "KE"},
     ]
-    newcomer = {"order_id": "new", "customer_id": "bob", "product_id": "p2", "unit_price": Decimal(0)}
-    ranked = score_orders(priced(spark, *ordinary, *planted, newcomer)).orderBy(F.desc("suspicion_score"))
+    newcomer = {"order_id": "new", "customer_id": "bob", "product_id": "p2", "unit_price": 0}
+    orders = priced(spark, *ordinary, *planted, newcomer)
+    ranked = score_orders(orders).orderBy(F.desc("suspicion_score"))
     scores = ranked.collect()
     assert all(row.main_signal == row.order_id for row in scores[:4])
     assert [row.suspicion_score for row in scores if row.order_id == "new"] == [0]
@@ -114,12 +117,13 @@ def test_repairs_are_right_about_as_often_as_they_claim(spark, small_data):
     columns, winners = run_sql(small_data, cross_check_sql("winning_corrections"))
     fixes = sorted((dict(zip(columns, row)) for row in winners), key=lambda fix: fix["order_id"])
     held_out = {fix["order_id"]: fix for fix in fixes[::2] if fix["versions"] == 1}
-    shown = warehouse.corrections().where(~F.regexp_extract("order_id", r"[\w-]+", 0).isin(*held_out))
+    shown = warehouse.corrections().where(~clean_text(F.col("order_id")).isin(*held_out))
     repairs = suggest_repairs(warehouse.feed(), shown, warehouse.table("deliveries")).toPandas()
     assert not repairs.duplicated(["row_pos", "field"]).any()
 
     tested = repairs[repairs.order_id.isin(held_out) & repairs.confidence.notna()]
-    right = np.array([str(held_out[row.order_id][row.field]) == row.suggested_value for row in tested.itertuples()])
+    corrected = [str(held_out[row.order_id][row.field]) for row in tested.itertuples()]
+    right = (tested.suggested_value == corrected).to_numpy()
     confident = (tested.confidence >= 0.6).to_numpy()
     assert abs(right.mean() - tested.confidence.mean()) <= 0.1
     assert confident.sum() >= 30 and right[confident].mean() >= 0.75
@@ -128,7 +132,8 @@ def test_repairs_are_right_about_as_often_as_they_claim(spark, small_data):
 def test_each_senders_habit_is_learnt(spark):
     def sent(number, delivery_id):
         text = f"0{number % 9 + 1}/11/2024"
-        return {"order_id": f"{delivery_id}-{number}", "delivery_id": delivery_id, "order_date": text}
+        order_id = f"{delivery_id}-{number}"
+        return {"order_id": order_id, "delivery_id": delivery_id, "order_date": text}
 
     rows = [sent(number, each) | {"sent_at": at_hour(0)} for each in (1, 2) for number in range(9)]
     meant = {1: "2024-0{}-11", 2: "2025-03-01"}

@@ -49,6 +49,7 @@ def test_filters_and_columns_reach_the_history_scan(spark, tiny_data, explain):
 def test_generated_methods_stay_small_enough_for_the_jit(spark, tiny_data, explain, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     warehouse = Warehouse(spark, tiny_data)
-    for result in (validation.normalize_orders(spark, tiny_data), warehouse.judged_feed(), warehouse.feed_orders()):
+    normalized = validation.normalize_orders(spark, tiny_data)
+    for result in (normalized, warehouse.judged_feed(), warehouse.feed_orders()):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(result, "codegen"))
         assert max(map(int, sizes)) < 8000

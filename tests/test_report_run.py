@@ -26,7 +26,7 @@ from tests.building import HEADER, csv_bytes, raw_orders, record, rows_of, table
 
 
 def lines_of(published, artifact):
-    """The lines of an artifact's files, with the header that each CSV file starts with only once."""
+    """The lines of an artifact's files, with the header that each file starts with only once."""
     parts = sorted(Path(published.artifacts()[artifact]).glob("part-*"))
     first, *others = (part.read_text().splitlines() for part in parts)
     return first + [line for lines in others for line in lines[1:]]
@@ -54,13 +54,15 @@ def test_a_run_from_csv_to_published_files(spark, tmp_path, caplog):
     assert files == {
         "cleaned_orders": [
             f"row_pos,{HEADER},note,gross_revenue,sales_revenue,order_month",
-            '1,01,2025-01-05,ann,p1,Kettle,Kitchen,3,1.01,NL,shipped,"fragile, very",3.03,3.03,2025-01',
+            "1,01,2025-01-05,ann,p1,Kettle,Kitchen,3,1.01,NL,shipped,"
+            '"fragile, very",3.03,3.03,2025-01',
             "2,02,2025-02-07,bob,p2,Rake,Garden,5,20.00,SE,cancelled,,100.00,0.00,2025-02",
             "3,03,2025-01-09,bob,p1,Kettle,Kitchen,1,4.50,NL,shipped,,4.50,4.50,2025-01",
         ],
         "rejected_orders": [
             f"row_pos,{HEADER},note,rejection_reasons",
-            "4,03,2025-01-09,bob,p1,Kettle,Kitchen,1,4.5,NL,shipped,,duplicate_row;duplicate_order_id",
+            "4,03,2025-01-09,bob,p1,Kettle,Kitchen,1,4.5,NL,shipped,,"
+            "duplicate_row;duplicate_order_id",
             "5,04,,cy,p1,Kettle,Kitchen,1.5,4.5,,completed,,"
             "invalid_order_date;missing_country;invalid_quantity_type",
         ],
@@ -70,8 +72,16 @@ def test_a_run_from_csv_to_published_files(spark, tmp_path, caplog):
             "p1,Kettle,Kitchen,2,4,7.53,7.53",
             "p2,Rake,Garden,1,5,100.00,0.00",
         ],
-        "category_summary": [f"category,{measures}", "Kitchen,2,4,7.53,7.53", "Garden,1,5,100.00,0.00"],
-        "monthly_summary": [f"order_month,{measures}", "2025-01,2,4,7.53,7.53", "2025-02,1,5,100.00,0.00"],
+        "category_summary": [
+            f"category,{measures}",
+            "Kitchen,2,4,7.53,7.53",
+            "Garden,1,5,100.00,0.00",
+        ],
+        "monthly_summary": [
+            f"order_month,{measures}",
+            "2025-01,2,4,7.53,7.53",
+            "2025-02,1,5,100.00,0.00",
+        ],
     }
     assert list(report) == list(result.report)
     assert report.pop("started_at") < report.pop("completed_at")
@@ -111,7 +121,8 @@ def test_a_run_without_accepted_rows_publishes_before_it_fails_its_gate(spark, t
         run_table_report(raw, tmp_path, settings=RunSettings(max_rejection_rate=0.5))
     published = current_set(spark, tmp_path)
     assert len(published.artifacts()) == 7
-    assert len(lines_of(published, "cleaned_orders")) == len(lines_of(published, "monthly_summary")) == 1
+    for header_only in ("cleaned_orders", "monthly_summary"):
+        assert len(lines_of(published, header_only)) == 1
     report = published.read("run_summary").first()
     assert (report.gross_revenue, report.average_order_value, report.unique_customers) == (0, 0, 0)
     assert (report.best_selling_product, report.monthly_revenue) == (None, {})
@@ -152,7 +163,8 @@ def test_a_folder_is_one_input_and_unusable_files_are_listed(spark, tmp_path):
     for name, content in contents.items():
         (tmp_path / "in" / name).write_bytes(content)
     published = run_folder_report(spark, tmp_path / "in", tmp_path / "out").published
-    assert rows_of(published.read("rejected_orders"), "file_name", "record_no", "rejection_reasons") == [
+    rejected = published.read("rejected_orders")
+    assert rows_of(rejected, "file_name", "record_no", "rejection_reasons") == [
         ("2.csv", 1, "duplicate_row;duplicate_order_id"),
         ("2.csv", 2, "duplicate_order_id"),
     ]
@@ -166,7 +178,8 @@ def test_each_file_is_a_run_of_its_own(spark, tmp_path):
     good, bad = csv_bytes(HEADER, record()), csv_bytes(HEADER, record(quantity="0"))
     uploads = table(spark, "file_id long, file_bytes binary", enumerate([good, good, bad, None]))
     runs = run_each_file(uploads, tmp_path, settings=RunSettings(strict=True))
-    assert rows_of(runs, "file_id", "outcome", "exit_code", "gross_revenue", "unique_customers") == [
+    figures = ("file_id", "outcome", "exit_code", "gross_revenue", "unique_customers")
+    assert rows_of(runs, *figures) == [
         (0, "ok", 0, 15, 1),
         (1, "ok", 0, 15, 1),
         (2, "quality_failed", 1, 0, 0),
@@ -176,8 +189,10 @@ def test_each_file_is_a_run_of_its_own(spark, tmp_path):
 
 
 def test_each_delivery_runs_under_its_own_profile(spark, tmp_path, as_if_large):
-    rows = [{"delivery_id": each, "status": status} for each in (1, 2, 3, 9) for status in ("completed", "lost")]
-    deliveries = table(spark, "delivery_id long, profile_id long", [(1, 1), (2, 2), (3, 7), (4, None)])
+    statuses = ("completed", "lost")
+    rows = [{"delivery_id": each, "status": status} for each in (1, 2, 3, 9) for status in statuses]
+    registered = [(1, 1), (2, 2), (3, 7), (4, None)]
+    deliveries = table(spark, "delivery_id long, profile_id long", registered)
     profiles = table(
         spark,
         "profile_id long, supported_statuses array<string>, revenue_statuses array<string>, "

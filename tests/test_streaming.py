@@ -49,7 +49,8 @@ def test_a_crash_neither_loses_nor_doubles_a_micro_batch(spark, store, tmp_path,
 
     raw, landing = raw_orders(spark, {}, {}), str(tmp_path / "landing")
     raw.write.parquet(landing)
-    writer = summary_writer(spark.readStream.schema(raw.schema).parquet(landing), store, ["country"])
+    stream = spark.readStream.schema(raw.schema).parquet(landing)
+    writer = summary_writer(stream, store, ["country"])
     store.log = CrashingLog(store.log.folder)
     with pytest.raises(StreamingQueryException, match="crash"):
         work_off(writer)
@@ -61,7 +62,8 @@ def test_a_crash_neither_loses_nor_doubles_a_micro_batch(spark, store, tmp_path,
 
 def test_rows_are_routed_with_memory_of_earlier_batches(spark, store):
     faulty = {"order_id": "A", "country": None}
-    batches = [raw_orders(spark, faulty), raw_orders(spark, faulty, {"order_id": "A"}, {}, first_pos=2)]
+    later = raw_orders(spark, faulty, {"order_id": "A"}, {}, first_pos=2)
+    batches = [raw_orders(spark, faulty), later]
     replay(lambda raw: validation_writer(raw, Ledger(store, summaries=())), batches)
     assert rows_of(store.read("orders"), "row_pos") == [(4,)]
     assert by_position(store.read("quarantine"), "rejection_reasons") == [
@@ -107,7 +109,8 @@ def test_an_older_version_or_a_redelivery_replaces_nothing(spark, store):
     newest = (1, 900, {"quantity": "4"})
     batches = [corrections(spark, newest, newest), corrections(spark, (2, 1, {}), newest)]
     replay(lambda stream: latest_order_writer(stream, store), batches)
-    assert rows_of(store.read("current_orders"), "change_id", "gross_revenue", "versions") == [(1, 30, 2)]
+    current = store.read("current_orders")
+    assert rows_of(current, "change_id", "gross_revenue", "versions") == [(1, 30, 2)]
 
 
 def test_matches_do_not_depend_on_which_side_comes_first(spark, store):

@@ -21,7 +21,8 @@ from tests.building import priced, raw_orders, rows_of, table
 
 def test_unrecognised_orders_count_but_earn_nothing(spark):
     orders = priced(spark, {}, {"status": "pending"}, {"status": "cancelled", "country": None})
-    assert rows_of(summarize(orders, ["country"])) == [(None, 1, 2, 1500, 0), ("NL", 2, 4, 3000, 1500)]
+    summary = summarize(orders, ["country"])
+    assert rows_of(summary) == [(None, 1, 2, 1500, 0), ("NL", 2, 4, 3000, 1500)]
 
 
 def test_repeated_ids_can_be_counted_once(spark):
@@ -101,5 +102,7 @@ def test_profiles_with_odd_status_lists(spark):
         [(1, None, None), (2, [], None), (3, ["lost", "lost", None], ["completed", None])],
     )
     totals = totals_by_profile(raw, profiles)
-    figures = rows_of(totals, "profile_id", "valid_orders", "rejected_records", "total_sales_revenue")
+    figures = rows_of(
+        totals, "profile_id", "valid_orders", "rejected_records", "total_sales_revenue"
+    )
     assert figures == [(1, 1, 3, 15), (2, 0, 4, 0), (3, 1, 3, 0)]

@@ -128,7 +128,9 @@ def test_rejected_rows_keep_clean_unrounded_values_and_extras(spark):
 def test_the_shortcut_and_stepwise_judging_agree_with_one_full_run(spark, settings):
     chance = random.Random(3)
     ids = [None, "hot", "hot", "hot", *map(str, range(25))]
-    changes = [{"order_id": chance.choice(ids), "quantity": chance.choice("012")} for _ in range(150)]
+    changes = [
+        {"order_id": chance.choice(ids), "quantity": chance.choice("012")} for _ in range(150)
+    ]
     raw = raw_orders(spark, *changes).repartition(4)
     judged = validate_orders(raw, settings)
     assert rows_of(accept_orders(raw, settings)) == rows_of(accepted_rows(judged))
