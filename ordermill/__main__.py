@@ -58,7 +58,8 @@ def _parser() -> argparse.ArgumentParser:
     rules.add_argument("--supported-statuses", nargs="*", metavar="STATUS")
     rules.add_argument("--revenue-statuses", nargs="*", metavar="STATUS")
     rules.add_argument("--duplicate-policy", type=DuplicatePolicy, choices=list(DuplicatePolicy))
-    rules.add_argument("--date-formats", nargs="+", choices=DATE_FORMATS)
+    formats = f"{', '.join(DATE_FORMATS)} or a Spark datetime pattern"
+    rules.add_argument("--date-formats", nargs="+", metavar="FORMAT", help=formats)
 
     gates = parser.add_argument_group("quality gates, applied after publishing")
     gates.add_argument("--strict", action="store_true", help="allow no rejected row")

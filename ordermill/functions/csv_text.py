@@ -30,6 +30,11 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_NEXT_RECORD), 1)
 
 
+def is_blank(line: Column) -> Column:
+    """Whether a line holds only spaces and tabs. The comparison spares most lines the pattern."""
+    return (line < "!") & line.rlike(r"\A[ \t]*+\z")
+
+
 def leaves_quote_open(record: Column) -> Column:
     """Whether ``record`` ends inside a quoted field."""
     return record.contains('"') & ~record.rlike(_CLOSED_RECORD)

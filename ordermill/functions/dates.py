@@ -21,10 +21,15 @@ FIRST_YEAR, LAST_YEAR = 1678, 2261
 
 
 def parse_date(text: Column, date_format: str) -> Column:
-    """The day that trimmed ``text`` names in one of ``DATE_FORMATS``, or null.
+    """The day that trimmed ``text`` names in the given format, or null.
 
-    The shape is checked first, because Spark's cast also takes ``2025`` or ``2025-01-05 approx``.
+    Args:
+        date_format: A name from ``DATE_FORMATS``, or a Spark pattern such as ``MMM d, yyyy``.
     """
+    if date_format not in DATE_FORMATS:
+        day = F.try_to_date(text, date_format)
+        return F.when(F.year(day).between(FIRST_YEAR, LAST_YEAR), day)
+    # The shape is checked first, because the cast would also take "2025" or "2025-01-05 approx".
     shape, (year_at, month_at, day_at) = DATE_FORMATS[date_format]
     parts = (text.substr(year_at, 4), text.substr(month_at, 2), text.substr(day_at, 2))
     iso = text if date_format == "iso" else F.concat_ws("-", *parts)

@@ -46,7 +46,7 @@ class RunSettings:
         supported_statuses: Statuses that are accepted, compared with the lower-cased status.
         revenue_statuses: Statuses whose gross revenue is recognised.
         duplicate_policy: With ``FIRST_VALID``, a faulty row does not block a later valid one.
-        date_formats: Names from ``functions.dates.DATE_FORMATS``, tried in this order.
+        date_formats: iso, dotted, slashed or Spark datetime patterns, tried in the order given.
         strict: Fail the run, after publishing, if any row was rejected.
         max_rejection_rate: Fail the run, after publishing, if a larger share was rejected.
     """

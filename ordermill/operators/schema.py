@@ -34,7 +34,9 @@ def header_findings(header: Column) -> dict[str, Column]:
     These names never become Spark columns, so they are compared exactly.
     """
     required = F.lit(list(ORDER_FIELDS))
-    repeats = F.filter(header, lambda name, index: F.array_position(header, name) <= index)
+    names = F.sort_array(header)
+    following = F.slice(names, 2, F.array_size(header))
+    repeats = F.array_compact(F.zip_with(names, following, lambda a, b: F.when(a == b, a)))
     return {
         "missing_columns": F.sort_array(F.array_except(required, header)),
         "duplicate_columns": F.sort_array(F.array_distinct(repeats)),

@@ -190,7 +190,9 @@ def run_folder_report(
 def _conclude(published: ReportSet, stamp: RunStamp, settings: RunSettings) -> RunResult:
     """Read the published report back and hold it against the quality gates."""
     passed = passes_gates(settings.strict, settings.max_rejection_rate)
-    report = published.read(RUN_SUMMARY).withColumn("passed", passed).first().asDict()
+    # Unlike a collected row, an Arrow table keeps the entries of the breakdowns in order.
+    row = published.read(RUN_SUMMARY).withColumn("passed", passed).toArrow()
+    (report,) = row.to_pylist(maps_as_pydicts="strict")
     verdict = f"rejected {report['rejected_records']} of {report['total_orders']} rows"
     stamp.log("%s, by rule: %s", verdict, report["issue_counts"])
     if not report.pop("passed"):

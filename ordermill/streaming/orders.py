@@ -67,7 +67,10 @@ def summary_writer(
 
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that appear in a landing folder, as uploads whose ``file_id`` is their path."""
+    """The files that appear in a landing folder, as uploads whose ``file_id`` is their path.
+
+    Move each file in once it is complete. Spark does not report files of zero bytes.
+    """
     schema = "path string, modificationTime timestamp, length long, content binary"
     return (
         spark.readStream.format("binaryFile")

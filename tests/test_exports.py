@@ -8,7 +8,8 @@ import pytest
 
 from ordermill import InputError, SchemaError
 from ordermill.sinks.csv_files import read_csv, write_csv
-from ordermill.sources.exports import audit_files, read_orders
+from ordermill.sources.csv_lines import audit_files, audit_splits, read_lines
+from ordermill.sources.exports import read_orders
 from tests.building import csv_bytes, rows_of, table
 from tests.csv_by_hand import read_by_hand, scrambled_texts
 
@@ -75,7 +76,7 @@ def test_records_are_numbered_across_splits_and_files(spark, export, configure):
 def test_open_quotes_are_found_however_a_file_is_split(spark, export, configure):
     configure({"spark.sql.files.maxPartitionBytes": 24, "spark.sql.files.openCostInBytes": 0})
     texts = [f"a\n{text}" for text in scrambled_texts(80, 60, seed=5)]
-    audit = audit_files(spark, export(*map(str.encode, texts)))
+    audit = audit_files(audit_splits(read_lines(spark, export(*map(str.encode, texts)))))
     found = [ends_in_quote for _, ends_in_quote in rows_of(audit, "file", "ends_in_quote")]
     assert found == [read_by_hand(text)[1] for text in texts]
 
@@ -114,3 +115,18 @@ def test_files_may_order_their_columns_differently(spark, export):
 def test_no_record_is_lost_where_line_ends_change(spark, export):
     records = read_orders(spark, export(b'a,b\r\n1,"x\ny"\r\n2,p\n3,q\r4,r\r\n'))
     assert rows_of(records) == [(1, "1", "x\ny"), (2, "2", "p"), (3, "3", "q"), (4, "4", "r")]
+
+
+def test_large_files_with_quoted_line_breaks_are_split(spark, export, configure, as_if_large):
+    configure({"spark.sql.files.maxPartitionBytes": 200})
+    pieces = (f"{text}\n".replace("\r", "") for text in scrambled_texts(900, 10, seed=7))
+    body = "".join(piece for piece in pieces if not read_by_hand(piece)[1])
+    over_several_splits = '1,"' + "a,b\n\n" * 200 + '",3\n'
+    text = f"\n{','.join('abcdefghij')}\n{body}{over_several_splits}last"
+    _, *records = read_by_hand(text)[0]
+    expected = [
+        (position, *(field or None for field in fields), *[None] * (10 - len(fields)))
+        for position, fields in enumerate(records * 2, 1)
+    ]
+    with_other_line_ends = text.replace("\n", "\r\n").encode()
+    assert rows_of(read_orders(spark, export(text.encode(), with_other_line_ends))) == expected

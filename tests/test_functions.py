@@ -89,9 +89,10 @@ def test_dates_must_be_real_and_well_formed(spark):
 
 
 def test_further_date_formats_can_be_allowed(spark):
-    texts = ["05.01.2025", "01/05/2025", "2025-01-05", "31.02.2025"]
-    days = apply(spark, lambda text: parse_any_date(text, ["dotted", "slashed"]), "string", texts)
-    assert days == [date(2025, 1, 5), date(2025, 1, 5), None, None]
+    formats = ["dotted", "slashed", "MMM d, yyyy"]
+    texts = ["05.01.2025", "01/05/2025", "Jan 5, 2025", "2025-01-05", "31.02.2025", "Jan 5, 9999"]
+    days = apply(spark, lambda text: parse_any_date(text, formats), "string", texts)
+    assert days == [date(2025, 1, 5)] * 3 + [None] * 3
 
 
 def test_a_double_stands_for_its_shortest_decimal(spark):
