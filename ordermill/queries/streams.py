@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.operators.pricing import price_orders
 from ordermill.operators.summaries import with_amounts
 from ordermill.plans.ledger import Ledger
 from ordermill.queries.loads import new_store
@@ -70,7 +71,7 @@ def stream_latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every corrected order, kept up as the corrections arrive."""
     store = new_store(spark)
     replay(lambda stream: latest_order_writer(stream, store), _correction_batches(spark, data_dir))
-    return store.read("current_orders").select(
+    return price_orders(store.read("current_orders")).select(
         "order_id",
         "change_id",
         "sent_at",

@@ -12,7 +12,6 @@ from ordermill.functions.dates import month_of
 from ordermill.model import DEFAULT_SETTINGS, ORDER_FIELDS, RunSettings
 from ordermill.operators.corrections import match_corrections, version
 from ordermill.operators.joins import lookup
-from ordermill.operators.pricing import price_orders
 from ordermill.operators.rules import is_accepted
 from ordermill.operators.validate import check_fields
 from ordermill.plans.correction_intake import receive_corrections
@@ -24,13 +23,12 @@ from ordermill.streaming.loading import store_writer
 def latest_order_writer(
     corrections: DataFrame, store: TableStore, settings: RunSettings = DEFAULT_SETTINGS
 ) -> DataStreamWriter:
-    """Keep ``current_orders``: each order's latest usable version, priced, and its ``versions``."""
+    """Keep ``current_orders``: each order's latest usable version and its count of versions."""
 
     def plan(stored: Snapshot, batch: DataFrame) -> dict[str, Change]:
         usable, changes = receive_corrections(stored, batch, settings)
-        contenders = price_orders(usable, settings.revenue_statuses)
-        content = F.struct(*(name for name in contenders.columns if name != "order_id"))
-        contenders = contenders.withColumn("versions", F.lit(1))
+        content = F.struct(*(name for name in usable.columns if name != "order_id"))
+        contenders = usable.withColumn("versions", F.lit(1))
         if (current := stored.get("current_orders")) is not None:
             touched = usable.select("order_id").distinct()
             contenders = contenders.unionByName(current.join(touched, "order_id", "left_semi"))

@@ -9,6 +9,7 @@ from ordermill import build_session
 from ordermill.operators.joins import BROADCAST_LIMIT_SETTING
 from ordermill.storage.scratch import scratch_scope
 from ordermill.storage.tables import TableStore
+from tests.odd_warehouse import write_odd_warehouse
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +47,11 @@ def medium_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory, tiny_data) -> str:
+    return write_odd_warehouse(tmp_path_factory.mktemp("warehouse"), like=tiny_data)
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, tmp_path / "store")

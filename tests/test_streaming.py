@@ -110,7 +110,7 @@ def test_an_older_version_or_a_redelivery_replaces_nothing(spark, store):
     batches = [corrections(spark, newest, newest), corrections(spark, (2, 1, {}), newest)]
     replay(lambda stream: latest_order_writer(stream, store), batches)
     current = store.read("current_orders")
-    assert rows_of(current, "change_id", "gross_revenue", "versions") == [(1, 30, 2)]
+    assert rows_of(current, "change_id", "quantity", "versions") == [(1, 4, 2)]
 
 
 def test_matches_do_not_depend_on_which_side_comes_first(spark, store):
