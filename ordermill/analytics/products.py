@@ -105,24 +105,33 @@ def bought_together(orders: DataFrame, min_baskets: int = 3) -> DataFrame:
 
     A basket is what one customer ordered on one day and did not cancel.
     """
+    basket = F.struct("customer_id", "order_date")
     members = materialize(
         orders.where(F.col("status") != "cancelled")
         .select("customer_id", "order_date", "product_id")
         .distinct()
-        .select(F.struct("customer_id", "order_date").alias("basket"), "product_id")
-    ).toDF("basket", "item")
-    pairs = frequent_pairs(members, min_baskets).toDF("product_a", "product_b", "pair_baskets")
-    popularity = members.groupBy("item").count().where(F.col("count") >= min_baskets)
-    for side, other in ("ab", "ba"):
-        counts = popularity.toDF(f"product_{side}", f"baskets_{side}")
-        pairs = lookup(pairs, counts, [f"product_{side}"], spread_by=[f"product_{other}"])
-    all_baskets = members.agg(F.count_distinct("basket")).scalar()
-    together, one = F.col("pair_baskets").cast("double"), F.col("baskets_a").cast("double")
+    )
+    # Pairs of numbers are cheaper to count than pairs of ids, and a rare product is in no pair.
+    products = materialize(
+        members.groupBy("product_id")
+        .count()
+        .where(F.col("count") >= min_baskets)
+        .withColumn("item", F.monotonically_increasing_id())
+    )
+    items = lookup(members, products, ["product_id"], ["customer_id", "order_date"], how="inner")
+    pairs = frequent_pairs(items.select(basket.alias("basket"), "item"), min_baskets)
+    details = products.select("item", F.struct("product_id", "count"))
+    for item, side in (("item_a", "a"), ("item_b", "b")):
+        pairs = lookup(pairs, details.toDF(item, side), [item], spread_by=["item_a", "item_b"])
+
+    first, second = F.least("a", "b"), F.greatest("a", "b")
+    all_baskets = members.agg(F.count_distinct("customer_id", "order_date")).scalar()
+    by_chance = first["count"].cast("double") * second["count"]
     return pairs.select(
-        "product_a",
-        "product_b",
+        first["product_id"].alias("product_a"),
+        second["product_id"].alias("product_b"),
         "pair_baskets",
-        "baskets_a",
-        "baskets_b",
-        (together * all_baskets / (one * F.col("baskets_b"))).alias("lift"),
+        first["count"].alias("baskets_a"),
+        second["count"].alias("baskets_b"),
+        (F.col("pair_baskets").cast("double") * all_baskets / by_chance).alias("lift"),
     )

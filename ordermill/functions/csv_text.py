@@ -40,19 +40,18 @@ def leaves_quote_open(record: Column) -> Column:
     return record.contains('"') & ~record.rlike(_CLOSED_RECORD)
 
 
-def count_fields(record: Column) -> Column:
-    """The number of fields in a record."""
-    return F.size(_raw_fields(record))
+def is_well_formed(text: Column, max_fields: Column) -> Column:
+    """Whether every quote of a CSV text closes and no record has more than ``max_fields``."""
+    record = rf"{_CLOSED_FIELD}(?:,{_CLOSED_FIELD}){{0,%1$d}}+"
+    whole_text = rf"\A{BYTE_ORDER_MARK}?+(?:{record}[\r\n])*+{record}\z"
+    return F.regexp_like(text, F.format_string(whole_text, max_fields - 1))
 
 
 def split_fields(record: Column) -> Column:
     """The fields of a record, unquoted."""
-    return F.transform(_raw_fields(record), _unquote)
-
-
-def _raw_fields(record: Column) -> Column:
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+    unquoted = F.transform(fields, _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
 def _unquote(field: Column) -> Column:

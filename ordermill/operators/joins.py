@@ -39,7 +39,12 @@ def lookup(
 
 def salt(spark: SparkSession, *spread_by: Column | str) -> Column:
     """A repeatable number below the shuffle partition count, for splitting up a large group."""
-    return F.pmod(F.xxhash64(*spread_by), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return F.pmod(F.xxhash64(*spread_by), shuffle_partitions(spark))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles have."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def not_in(arrivals: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,10 +1,12 @@
 """Exact counts of the item pairs that share at least a given number of baskets.
 
-Spelling out all pairs of a huge basket is quadratic work for pairs that mostly occur once. This
-uses the prefix filter of set similarity joins instead. If a pair must share ``n`` baskets, an item
-can sit out its ``n - 1`` largest ones: the smallest basket that such a pair shares is then one
-that neither sits out, so the pair is still found. The baskets that were sat out are looked up
-afterwards, for the found pairs only.
+No basket is left out or cut short, and none is paired up by a single task:
+
+* A large basket is divided into blocks, and every two blocks meet under a join key of their own.
+* For a huge basket even that is quadratic work, for pairs that mostly occur once. It gets the
+  prefix filter of set similarity joins. If a pair must share ``n`` baskets, each item can sit out
+  its ``n - 1`` largest ones: neither item sits out the smallest basket that they share, so the pair
+  is still found. The baskets that were sat out are then looked up for the found pairs only.
 """
 
 from __future__ import annotations
@@ -12,47 +14,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import lookup
+from ordermill.operators.joins import lookup, shuffle_partitions
 from ordermill.storage.scratch import materialize
 
 _PAIR = ["item_a", "item_b"]
 
 
-def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = 128) -> DataFrame:
+def frequent_pairs(
+    members: DataFrame, min_baskets: int, block_size: int = 128, huge_size: int = 4096
+) -> DataFrame:
     """The pairs ``item_a`` < ``item_b`` in at least ``min_baskets`` baskets, with ``pair_baskets``.
 
     Args:
         members: Distinct, non-null pairs of ``basket`` and ``item``.
-        block_size: Baskets with more items than this are large: they get the prefix filter, and
-            what remains of them is divided into blocks of about this size. The result is the same
-            for any value.
+        block_size, huge_size: The numbers of items above which a basket is large, and huge. They
+            change how the work is done, never the result.
     """
+    size = F.col("size")
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    large_baskets = materialize(sizes.where(F.col("size") > block_size))
-    if large_baskets.isEmpty():
+    large_baskets = materialize(sizes.where(size > block_size))
+    (largest,) = large_baskets.agg(F.max(size)).first()
+    if largest is None:
         counts = _count(_pairs_within(_gather(members, "basket")))
     else:
         sized = lookup(members, large_baskets, ["basket"], spread_by=["item"])
-        counts = _count_with_filter(materialize(sized), min_baskets - 1, block_size)
+        if largest > huge_size:
+            counts = _count_with_filter(materialize(sized), min_baskets - 1, block_size, huge_size)
+        else:
+            counts = _count_in_blocks(sized, block_size)
     return counts.where(F.col("pair_baskets") >= min_baskets)
 
 
-def _count_with_filter(members: DataFrame, sit_out: int, block_size: int) -> DataFrame:
-    large = members.where(F.isnotnull("size"))
-    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-    sat_out = large.withColumn("place", F.row_number().over(largest_first)).where(
-        F.col("place") <= sit_out
-    )
-    blocks = _gather(
-        members.where(F.isnull("size"))
-        .unionByName(large.join(sat_out, ["basket", "item"], "left_anti"))
-        .withColumn("blocks", F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1)))
-        .withColumn("block", F.pmod(F.xxhash64("item"), F.col("blocks"))),
-        "basket",
-        "blocks",
-        "block",
-    )
-    found = materialize(_count(_pairs_within(blocks).unionByName(_pairs_between(blocks))))
+def _count_with_filter(
+    members: DataFrame, sit_out: int, block_size: int, huge_size: int
+) -> DataFrame:
+    huge = members.where(F.col("size") > huge_size)
+    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
+    sat_out = huge.withColumn("place", place).where(F.col("place") <= sit_out)
+    playing = members.join(sat_out, ["basket", "item"], "left_anti")
+    found = materialize(_count_in_blocks(playing, block_size))
 
     missed = sat_out.groupBy("item").agg(F.collect_list("basket"))
     probes = found.select(*_PAIR)
@@ -62,14 +62,24 @@ def _count_with_filter(members: DataFrame, sit_out: int, block_size: int) -> Dat
         *_PAIR, F.explode(F.array_union("missed_item_a", "missed_item_b")).alias("basket")
     )
     for item in _PAIR:
-        held = large.select("basket", F.col("item").alias(item))
+        held = huge.select("basket", F.col("item").alias(item))
         probes = lookup(probes, held, ["basket", item], _PAIR, how="inner")
     both = found.unionByName(_count(probes))
     return both.groupBy(*_PAIR).agg(F.sum("pair_baskets").alias("pair_baskets"))
 
 
+def _count_in_blocks(members: DataFrame, block_size: int) -> DataFrame:
+    block_count = F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1))
+    assigned = members.withColumns(
+        {"blocks": block_count, "block": F.pmod(F.xxhash64("item"), block_count)}
+    )
+    blocks = _gather(assigned, "basket", "blocks", "block")
+    return _count(_pairs_within(blocks).unionByName(_pairs_between(blocks)))
+
+
 def _gather(members: DataFrame, *block_keys: str) -> DataFrame:
-    return members.groupBy(*block_keys).agg(F.sort_array(F.collect_list("item")).alias("items"))
+    items = F.sort_array(F.collect_list("item")).alias("items")
+    return _spread(members, *block_keys).groupBy(*block_keys).agg(items)
 
 
 def _pairs_within(blocks: DataFrame) -> DataFrame:
@@ -80,8 +90,7 @@ def _pairs_within(blocks: DataFrame) -> DataFrame:
 
 
 def _pairs_between(blocks: DataFrame) -> DataFrame:
-    """Each two blocks of a basket meet under a join key of their own, and so in any task."""
-    block, last = F.col("block"), F.col("blocks") - 1
+    block, last, meeting = F.col("block"), F.col("blocks") - 1, ["basket", "low", "high"]
     lower = blocks.where(block < last).select(
         "basket",
         block.alias("low"),
@@ -95,12 +104,18 @@ def _pairs_between(blocks: DataFrame) -> DataFrame:
         F.col("items").alias("high_items"),
     )
     return (
-        lower.join(higher.hint("merge"), ["basket", "low", "high"])
+        _spread(lower, *meeting)
+        .join(_spread(higher, *meeting).hint("merge"), meeting)
         .withColumn("one", F.explode("low_items"))
         .withColumn("other", F.explode("high_items"))
         .select(F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
     )
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Use all shuffle partitions. Spark would merge them by size, not knowing what they yield."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def _count(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy(*_PAIR).agg(F.count("*").alias("pair_baskets"))

@@ -66,13 +66,17 @@ def test_components_of_long_chains_hubs_and_cycles(spark, as_if_large):
     assert rows_of(found) == sorted(expected)
 
 
-@pytest.mark.parametrize(("min_baskets", "block_size"), [(3, 100), (3, 5), (2, 1), (1, 5)])
-def test_pair_counts_are_exact_for_any_block_size(spark, min_baskets, block_size):
+@pytest.mark.parametrize(
+    ("min_baskets", "block_size", "huge_size"),
+    [(3, 100, 100), (3, 5, 100), (3, 5, 8), (2, 1, 1), (1, 5, 5)],
+)
+def test_pair_counts_are_exact_for_any_thresholds(spark, min_baskets, block_size, huge_size):
     chance = random.Random(9)
     sizes = [40, 30, 30, 22, 9, 7, *(chance.randint(1, 5) for _ in range(40))]
     baskets = [sorted(chance.sample(range(45), size)) for size in sizes]
     members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    found = frequent_pairs(table(spark, "basket long, item long", members), min_baskets, block_size)
+    rows = table(spark, "basket long, item long", members)
+    found = frequent_pairs(rows, min_baskets, block_size, huge_size)
     counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     assert rows_of(found) == sorted((*pair, n) for pair, n in counts.items() if n >= min_baskets)
 
