@@ -47,9 +47,9 @@ def first_positions(
 
 def flag_rows(rows: DataFrame, row_keys: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``, which is true for the rows named by ``row_keys`` and null for the others."""
-    # There is a key for nearly every row, too many to broadcast. But they are narrow and evenly
-    # spread, so hashing them per partition is safe and saves sorting the wide rows.
-    flagged = row_keys.withColumn(flag, F.lit(True)).hint("shuffle_hash")
+    # There is a key for nearly every row: too many to broadcast on a low estimate, or to hold in a
+    # hash table that cannot spill.
+    flagged = row_keys.withColumn(flag, F.lit(True)).hint("merge")
     return rows.join(flagged, row_keys.columns, "left")
 
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.columns import column
+from ordermill.functions.columns import built_once, column
 from ordermill.functions.money import to_amount
 from ordermill.functions.numbers import total
 from ordermill.operators.pricing import without_cents
@@ -48,13 +48,7 @@ def summarize(orders: DataFrame, keys: Sequence[str], ids_may_repeat: bool = Fal
         ids_may_repeat: Count distinct order ids, at the price of another shuffle. Validation
             leaves every id once, so that counting rows is normally enough.
     """
-    order_count = F.count_distinct("order_id") if ids_may_repeat else F.count("*")
-    return orders.groupBy(*map(column, keys)).agg(
-        order_count.alias("order_count"),
-        total("quantity").alias("units_ordered"),
-        total("gross_revenue_cents").alias("gross_revenue_cents"),
-        total("revenue_cents").alias("revenue_cents"),
-    )
+    return orders.groupBy(*map(column, keys)).agg(*_measures_of_orders(ids_may_repeat))
 
 
 def build_summaries(orders: DataFrame, run_keys: Sequence[str] = ()) -> dict[str, DataFrame]:
@@ -75,8 +69,7 @@ def refresh_summary(
         parts = parts.unionByName(summarize(removed, keys).withColumns(negated))
     if stored is not None:
         parts = parts.unionByName(stored)
-    refreshed = parts.groupBy(*keys).agg(*(total(name).alias(name) for name in MEASURES))
-    return refreshed.where(F.col("order_count") != 0)
+    return parts.groupBy(*keys).agg(*_sums_of_measures()).where(F.col("order_count") != 0)
 
 
 def summary_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -117,3 +110,18 @@ def with_amounts(summary: DataFrame) -> DataFrame:
 def for_publication(name: str, summary: DataFrame, run_keys: Sequence[str] = ()) -> DataFrame:
     """The named one of the ``SUMMARIES`` as it is exported: sorted, with amounts."""
     return with_amounts(summary.orderBy(*run_keys, *SUMMARIES[name].sort_order()))
+
+
+@built_once
+def _measures_of_orders(ids_may_repeat: bool) -> list[Column]:
+    return [
+        (F.count_distinct("order_id") if ids_may_repeat else F.count("*")).alias("order_count"),
+        total("quantity").alias("units_ordered"),
+        total("gross_revenue_cents").alias("gross_revenue_cents"),
+        total("revenue_cents").alias("revenue_cents"),
+    ]
+
+
+@built_once
+def _sums_of_measures() -> list[Column]:
+    return [total(name).alias(name) for name in MEASURES]

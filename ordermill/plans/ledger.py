@@ -120,15 +120,15 @@ class Ledger:
         return changes
 
     def _held(self, stored: Snapshot) -> DataFrame:
+        # Positions may start anew in each load, but only an id's first row is no duplicate.
+        earliest = F.struct(F.col("rejection_reasons").contains("duplicate"), *self.layout.position)
         quarantined = (
             stored.read("quarantine")
             .where(F.isnotnull("order_id"))
             .groupBy("order_id")
             .agg(
                 F.count("*").alias("rejected_rows"),
-                F.min_by("rejection_reasons", F.struct(*self.layout.position)).alias(
-                    "first_reasons"
-                ),
+                F.min_by("rejection_reasons", earliest).alias("first_reasons"),
             )
         )
         return not_in(quarantined, stored.read("orders"), ["order_id"])
