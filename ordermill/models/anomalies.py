@@ -14,6 +14,15 @@ _MIN_SPREAD = {"price": 0.15, "quantity": 0.7}
 # Deviations are judged by Student's t with these degrees of freedom, as real orders have fat tails.
 _TAIL_DEGREES = 3
 _QUARTILES = [0.25, 0.5, 0.75]
+_SHOWN_FIELDS = (
+    "order_id",
+    "customer_id",
+    "product_id",
+    "category",
+    "quantity",
+    "unit_price",
+    "country",
+)
 
 
 def score_orders(orders: DataFrame) -> DataFrame:
@@ -48,9 +57,7 @@ def score_orders(orders: DataFrame) -> DataFrame:
     )
     return (
         rows.select(
-            "order_id",
-            "customer_id",
-            "product_id",
+            *_SHOWN_FIELDS,
             *(F.zeroifnull(each).alias(f"{name}_surprise") for name, each in surprises.items()),
         )
         .withColumn("suspicion_score", sum(columns.values()))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,6 +23,19 @@ from ordermill.storage.scratch import materialize, scratch_folder
 _SLICE, _PLACE = "_slice", "_place"
 
 
+class Step(Protocol):
+    """A window computation that can be continued from one slice of a group to the next."""
+
+    def of_slice(self) -> Column:
+        """Aggregate: what the group's rows in one slice contribute to its other slices."""
+
+    def carry(self, slice_value: Column, group: WindowSpec) -> Column:
+        """What a slice receives, from a window over the ``of_slice`` values of its group."""
+
+    def of_row(self, carried: Column, part: WindowSpec) -> Column:
+        """A row's result, from what was ``carried`` and a window over its ``part`` of the group."""
+
+
 @dataclass(frozen=True)
 class RunningSum:
     """The sum of a non-null ``value`` from the start of the group through this row."""
@@ -90,7 +104,7 @@ class Sequences:
         """The rows with all columns that scans have added."""
         return self.sliced.drop(_SLICE, _PLACE)
 
-    def scan(self, **steps: RunningSum | Previous) -> Sequences:
+    def scan(self, **steps: Step) -> Sequences:
         """Add one column per named step."""
         part_keys = [*self.keys, _SLICE]
         part = Window.partitionBy(*part_keys)
@@ -102,7 +116,7 @@ class Sequences:
         results = {name: step.of_row(carried[name], part) for name, step in steps.items()}
         return replace(self, sliced=rows.withColumns(results).drop("_carried"))
 
-    def _carries(self, steps: dict[str, RunningSum | Previous]) -> DataFrame:
+    def _carries(self, steps: dict[str, Step]) -> DataFrame:
         """What the groups bring into each slice: fewer than two rows per slice.
 
         Only the last group of a slice can continue in the next, so no other is looked at.

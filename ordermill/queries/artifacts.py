@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.operators.report import BREAKDOWNS, HEADLINE_FIGURES
 from ordermill.plans.report_run import RunStamp, prepare_run, run_table_report
 from ordermill.queries.figures import as_json
 from ordermill.queries.runs import new_output
@@ -28,9 +27,15 @@ def sink_summary_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_summary_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON report, without the times of the run."""
-    report = _written(spark, data_dir, RUN_SUMMARY)
-    return report.select("source", *HEADLINE_FIGURES, *map(as_json, BREAKDOWNS))
+    """The main figures of the JSON report, and its revenue by month."""
+    return _written(spark, data_dir, RUN_SUMMARY).select(
+        "source",
+        "total_orders",
+        "acceptance_rate",
+        "total_sales_revenue",
+        "best_selling_product",
+        as_json("monthly_revenue"),
+    )
 
 
 def publish_report_set(spark: SparkSession, data_dir: str) -> DataFrame:

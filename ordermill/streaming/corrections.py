@@ -51,8 +51,8 @@ def correction_match_writer(
 ) -> DataStreamWriter:
     """Keep ``matches``: each faulty order row with the first correction sent ``within`` its time.
 
-    Either side may arrive first, so both are kept in the table ``events``, and the orders that a
-    micro-batch mentions are matched again.
+    Either side may arrive first, so both are kept in the table ``events``, and the rows that a
+    micro-batch can affect are matched again.
 
     Args:
         raw: A stream of order rows with a unique ``row_pos`` and ``sent_at``. Rows without a time
@@ -72,9 +72,7 @@ def correction_match_writer(
             .dropna(subset=["order_id", "sent_at"])
         )
         if (earlier := stored.get("events")) is not None:
-            touched = arrivals.select("order_id").distinct()
-            related = lookup(earlier, touched, ["order_id"], ["row_pos", "change_id"], how="inner")
-            events = arrivals.unionByName(related)
+            events = arrivals.unionByName(_within_reach(earlier, arrivals, within))
         faulty, usable = events.where(~is_correction), events.where(is_correction).distinct()
         return {
             "events": Append(arrivals),
@@ -84,3 +82,17 @@ def correction_match_writer(
         }
 
     return store_writer(both, store, plan)
+
+
+def _within_reach(earlier: DataFrame, arrivals: DataFrame, within: timedelta) -> DataFrame:
+    """The earlier rows that the arrivals could correct, and the corrections for either.
+
+    Going by time as well as by id keeps the whole past of a placeholder id out of each batch.
+    """
+    spans = arrivals.groupBy("order_id").agg(
+        (F.min("sent_at") - within).alias("since"), F.max("sent_at").alias("latest")
+    )
+    latest = F.col("latest")
+    until = F.when(F.isnull("change_id"), latest).otherwise(latest + within)
+    related = lookup(earlier, spans, ["order_id"], spread_by=["row_pos", "change_id"], how="inner")
+    return related.where(F.col("sent_at").between(F.col("since"), until)).select(*earlier.columns)

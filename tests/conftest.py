@@ -21,7 +21,10 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # The tests run many small plans, for which the optimising compiler does not pay off.
+            # The tests run many small plans, for which large memory pages, detailed plan texts and
+            # the optimising compiler do not pay off.
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.ui.explainMode": "simple",
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
             ),
