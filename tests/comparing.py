@@ -2,11 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from math import isclose
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from ordermill.queries.cross_checks import cross_check_sql
+from ordermill.storage.scratch import scratch_scope
+
+
+@dataclass(frozen=True)
+class Comparison:
+    """A query to be held against its own statement, on the tables of a data fixture."""
+
+    query: Callable[[SparkSession, str], DataFrame]
+    data_fixture: str
+    as_if_large: bool = False
+
+    def __str__(self) -> str:
+        return f"{self.query.__name__}-{self.data_fixture}{'-as_if_large' * self.as_if_large}"
+
+    def run(self, spark: SparkSession, data_dir: str) -> None:
+        with scratch_scope(spark):
+            statement = cross_check_sql(self.query.__name__)
+            assert_matches_sql(self.query(spark, data_dir), data_dir, statement)
 
 
 def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:

@@ -1,6 +1,7 @@
 """The Spark session and the test data that all tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,13 @@ from ordermill.storage.scratch import scratch_scope
 from ordermill.storage.tables import TableStore
 from tests.odd_warehouse import write_odd_warehouse
 
+# Makes small tables take the ways of large ones: many partitions and no broadcasts.
+AS_IF_LARGE = {
+    BROADCAST_LIMIT_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -77,11 +85,28 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Makes small tables take the ways of large ones: many partitions and no broadcasts."""
-    configure(
-        {
-            BROADCAST_LIMIT_SETTING: -1,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    configure(AS_IF_LARGE)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def running_comparisons(request, spark):
+    """Starts the selected comparisons with SQL beside the other tests, which leave most cores idle.
+
+    They get sessions of their own, out of reach of the options that other tests set.
+    """
+    sessions = {False: spark.newSession(), True: spark.newSession()}
+    for name, value in AS_IF_LARGE.items():
+        sessions[True].conf.set(name, value)
+    selected = [
+        item.callspec.params["comparison"]
+        for item in request.session.items
+        if "comparison" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=3)
+    yield {
+        each: pool.submit(
+            each.run, sessions[each.as_if_large], request.getfixturevalue(each.data_fixture)
+        )
+        for each in selected
+    }
+    pool.shutdown(cancel_futures=True)
