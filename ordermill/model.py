@@ -59,6 +59,8 @@ class RunSettings:
     max_rejection_rate: Decimal | float | None = None
 
     def __post_init__(self) -> None:
+        if isinstance(self.supported_statuses, str) or isinstance(self.revenue_statuses, str):
+            raise ValueError("a status set is a collection of statuses, not one text")
         if self.duplicate_policy not in tuple(DuplicatePolicy):
             raise ValueError(f"unknown duplicate policy: {self.duplicate_policy!r}")
         if self.max_rejection_rate is not None and not 0 <= self.max_rejection_rate <= 1:

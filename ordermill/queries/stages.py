@@ -13,7 +13,7 @@ from ordermill.operators.rules import broken_rules
 from ordermill.operators.validate import accept_orders
 from ordermill.queries.runs import export_feed
 from ordermill.sources.exports import read_orders
-from ordermill.sources.warehouse import Warehouse
+from ordermill.sources.warehouse import FEED_FIELDS, Warehouse
 
 _TEXT_FIELDS = ("order_id", "customer_id", "product_id", "product_name", "category", "country")
 
@@ -31,7 +31,7 @@ def scan_row_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's fields with missing-value tokens as nulls, and otherwise untouched."""
-    return Warehouse(spark, data_dir).feed_fields()
+    return Warehouse(spark, data_dir).feed().select("row_pos", *FEED_FIELDS)
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:

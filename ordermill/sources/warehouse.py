@@ -37,8 +37,8 @@ class Warehouse:
         return as_csv_records(self.table("order_feed"))
 
     def feed_fields(self) -> DataFrame:
-        """The feed without its delivery details: ``row_pos`` and the senders' fields."""
-        return self.feed().drop(*FEED_LAYOUT.metadata)
+        """The feed as the input of one report run: ``row_pos`` and the senders' fields."""
+        return self._spread(self.feed()).drop(*FEED_LAYOUT.metadata)
 
     def judged_feed(self) -> DataFrame:
         """Every feed row, judged as one run with default settings."""

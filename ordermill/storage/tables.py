@@ -64,6 +64,8 @@ class Snapshot:
 
     def read(self, name: str, months: Collection[str] | None = None) -> DataFrame:
         """A stored table, or only some of its months."""
+        if name not in self.schemas:
+            raise LookupError(f"no load has written the table {name} to {self.root}")
         spark, schema = self.root.spark, StructType.fromJson(self.schemas[name])
         paths = [
             str(self.root / folder)
@@ -141,7 +143,7 @@ class TableStore:
 def _write(before: Snapshot, name: str, change: Change) -> list[str]:
     """Write one change, and return the folders that the table consists of afterwards."""
     rows, kept = change.rows, before.folders.get(name, [])
-    _require_same_columns(before, name, rows)
+    _require_same_shape(before, name, change)
     if isinstance(change, Replace):
         kept = []
     elif isinstance(change, Upsert) and kept:
@@ -162,11 +164,14 @@ def _write(before: Snapshot, name: str, change: Change) -> list[str]:
     return [*kept, *(f"{folder}/{month}" for month in target.names())]
 
 
-def _require_same_columns(before: Snapshot, name: str, rows: DataFrame) -> None:
-    if name in before.schemas:
-        stored = {each.simpleString() for each in StructType.fromJson(before.schemas[name])}
-        if differing := stored ^ {each.simpleString() for each in rows.schema}:
-            raise ValueError(f"columns differ from the stored table {name}: {sorted(differing)}")
+def _require_same_shape(before: Snapshot, name: str, change: Change) -> None:
+    if name not in before.schemas:
+        return
+    stored = {each.simpleString() for each in StructType.fromJson(before.schemas[name])}
+    if differing := stored ^ {each.simpleString() for each in change.rows.schema}:
+        raise ValueError(f"columns differ from the stored table {name}: {sorted(differing)}")
+    if any((_MONTH in folder) == (change.month is None) for folder in before.folders[name]):
+        raise ValueError(f"the table {name} must be stored by month either always or never")
 
 
 def _month_of(folder: str) -> str:

@@ -57,6 +57,12 @@ def test_a_missing_path_is_refused(spark, tmp_path):
         read_orders(spark, tmp_path / "nowhere.csv")
 
 
+def test_a_broken_archive_is_refused(spark, tmp_path):
+    (tmp_path / "orders.csv.gz").write_bytes(b"not compressed at all")
+    with pytest.raises(InputError, match="cannot be read.*orders.csv.gz"):
+        read_orders(spark, tmp_path)
+
+
 @pytest.mark.parametrize(
     ("contents", "complaint"),
     [([b"a,b,a\n1,2,3\n"], "duplicate columns: a"), ([b"a,b\n1,2\n", b"a,c\n1,2\n"], "differ")],

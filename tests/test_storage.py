@@ -61,6 +61,14 @@ def test_rows_with_other_columns_are_refused(spark, store):
         store.load("b", lambda _: {"log": Append(spark.range(1).toDF("other"))})
 
 
+def test_a_table_cannot_stop_being_stored_by_month(spark, store):
+    store.load("a", lambda _: {"rows": by_month(spark, (1, "2024-01"))})
+    with pytest.raises(ValueError, match="by month"):
+        store.compact("rows")
+    store.compact("rows", F.col("month"))
+    assert rows_of(store.snapshot().read("rows", ["2024-01"])) == [(1, "2024-01")]
+
+
 def test_compaction_keeps_the_rows(spark, store):
     for batch in range(3):
         store.load("stream", lambda _: {"log": Append(spark.range(2))}, batch)

@@ -148,7 +148,10 @@ def test_all_schema_faults_are_reported_together(spark):
     assert str(caught.value) == expected
 
 
-@pytest.mark.parametrize("setting", [{"duplicate_policy": "last"}, {"max_rejection_rate": 20}])
+@pytest.mark.parametrize(
+    "setting",
+    [{"duplicate_policy": "last"}, {"max_rejection_rate": 20}, {"revenue_statuses": "shipped"}],
+)
 def test_impossible_settings_are_refused(setting):
     with pytest.raises(ValueError):
         RunSettings(**setting)
