@@ -91,18 +91,17 @@ class Ledger:
     def holds(self) -> DataFrame:
         """Every order id that is or was held, and for the released ones what they were worth."""
         stored = self.store.snapshot()
+        worth = ("order_month", "gross_revenue", "sales_revenue")
         held = self._held(stored).withColumn("change_id", F.lit(None).cast("long"))
-        if (releases := stored.get("releases")) is not None:
-            held = held.unionByName(releases)
-        return held.join(stored.read("orders"), "order_id", "left").select(
+        releases = stored.get("releases") or held.limit(0)
+        released = releases.join(stored.read("orders").select("order_id", *worth), "order_id")
+        return held.unionByName(released, allowMissingColumns=True).select(
             "order_id",
             "rejected_rows",
             "first_reasons",
             F.isnotnull("change_id").alias("released"),
             "change_id",
-            "order_month",
-            "gross_revenue",
-            "sales_revenue",
+            *worth,
         )
 
     def audit(self) -> None:
