@@ -1,5 +1,9 @@
 """Order validation, quarantine and revenue reporting on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from ordermill.errors import (
     ExportError,
     InputError,
@@ -30,3 +34,6 @@ __all__ = [
     "run_report",
     "run_table_report",
 ]
+
+# Task code travels with the job, so the library need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

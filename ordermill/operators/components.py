@@ -34,6 +34,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = _small_star(_large_star(edges))
 
 
+def merge_roots(roots: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """Within a task: each node's smallest reachable node once two rows of link ends are added."""
+    roots, ends = roots.copy(), roots[links]
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    return roots
+
+
 def _edges(rows: DataFrame, node: Column, root: Column) -> DataFrame:
     pairs = rows.select(node.alias("node"), root.alias("root"))
     return pairs.where(F.col("node") != F.col("root")).distinct()
@@ -78,12 +89,7 @@ def _shortcut(edges: DataFrame) -> DataFrame:
         for batch in batches:
             names = pc.unique(pa.chunked_array(batch.columns)).sort()
             ends = np.stack([pc.index_in(side, names).to_numpy() for side in batch.columns])
-            parent = np.arange(len(names))
-            while (ends[0] != ends[1]).any():
-                np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
-                while (parent != parent[parent]).any():
-                    parent = parent[parent]
-                ends = parent[ends]
+            parent = merge_roots(np.arange(len(names)), ends)
             nodes = np.flatnonzero(parent != np.arange(len(names)))
             yield pa.record_batch([names.take(nodes), names.take(parent[nodes])], batch.schema)
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.storage.paths import SharedPath
 from ordermill.storage.scratch import materialize, scratch_folder
 
 BROADCAST_LIMIT_SETTING = "spark.ordermill.broadcastLimitBytes"
@@ -16,7 +17,7 @@ _DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how="left"
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has at most one row per key.
+    """Join ``rows`` to a ``table`` that has one row per key, or only a few.
 
     The table is computed and measured first. Up to ``BROADCAST_LIMIT_SETTING`` bytes of Parquet
     it is broadcast, and the rows are not shuffled at all. Beyond that the join is salted: the
@@ -30,13 +31,19 @@ def lookup(
     spark, keys = rows.sparkSession, list(keys)
     folder = scratch_folder(spark, "lookup")
     table = materialize(table, folder)
-    if folder.size() <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))):
+    if fits_broadcast(folder):
         return rows.join(F.broadcast(table), keys, how)
     salted = rows.withColumn("_salt", salt(spark, *spread_by))
     copies = salted.select(*keys, "_salt").distinct().join(table, keys)
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def fits_broadcast(folder: SharedPath) -> bool:
+    """Whether the table in ``folder`` is within ``BROADCAST_LIMIT_SETTING``."""
+    limit = folder.spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
+    return folder.size() <= int(limit)
+
+
 def salt(spark: SparkSession, *spread_by: Column | str) -> Column:
     """A repeatable number below the shuffle partition count, for splitting up a large group."""
     return F.pmod(F.xxhash64(*spread_by), shuffle_partitions(spark))
