@@ -12,7 +12,15 @@ class QualityGateError(OrderJobError):
 
 
 class ReconciliationError(OrderJobError):
-    """Summaries do not add up to the orders they were built from."""
+    """Summaries do not add up to the orders they were built from.
+
+    Attributes:
+        table: A Parquet folder of all mismatches, if they are too many for the message.
+    """
+
+    def __init__(self, message: str, table: str | None = None) -> None:
+        super().__init__(message)
+        self.table = table
 
 
 class InputError(OrderJobError):
@@ -27,6 +35,12 @@ class SchemaError(OrderJobError):
     exit_code = 2
 
 
+class SettingError(OrderJobError):
+    """The Spark session lacks a setting that the job needs."""
+
+    exit_code = 2
+
+
 class ExportError(OrderJobError):
     """Output could not be written. Whatever was published before is still current."""
 

@@ -47,6 +47,11 @@ def month_of(day: Column | str) -> Column:
     return F.date_format(F.to_date(day), "yyyy-MM")
 
 
+def day_of(time: Column | str) -> Column:
+    """``YYYY-MM-DD`` of a date or timestamp."""
+    return F.to_date(time).cast("string")
+
+
 def month_number(day: Column | str) -> Column:
     """A count of calendar months, for measuring the distance between two of them."""
     return F.year(day) * 12 + F.month(day) - 1

@@ -12,6 +12,7 @@ from ordermill.storage.scratch import materialize, scratch_folder
 
 BROADCAST_LIMIT_SETTING = "spark.ordermill.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
+_FILTER_WORDS = 1 << 21
 
 
 def lookup(
@@ -54,12 +55,28 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def matching(stored: DataFrame, arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``stored`` rows whose key is among the ``arrivals``, without shuffling the others."""
+    return _screened(stored, arrivals, keys).join(arrivals, list(keys), "left_semi")
+
+
 def not_in(arrivals: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``arrivals`` whose key is not ``stored`` yet. Keys are unique on both sides.
+    """The ``arrivals`` whose key is not ``stored`` yet, without shuffling the other stored keys."""
+    return arrivals.join(_screened(stored.select(*keys), arrivals, keys), list(keys), "left_anti")
+
+
+def _screened(stored: DataFrame, arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that pass a Bloom filter of the arriving keys: all that match, few others.
 
-    The stored keys are first narrowed to those that arrive. For a small load Spark then streams
-    the stored table past the load instead of shuffling it.
+    The filter is a table of at most ``_FILTER_WORDS`` 64-bit words, so it is always broadcast. It
+    lets about one in a hundred other rows through at ten million arrivals, and more beyond that.
     """
-    keys = list(keys)
-    known = stored.select(*keys).join(arrivals.select(*keys), keys, "left_semi")
-    return arrivals.join(known, keys, "left_anti")
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(hashed, F.lit(_FILTER_WORDS))
+    places = (F.shiftright(hashed, at).bitwiseAND(63).cast("int") for at in (32, 40, 48))
+    one = F.lit(1).cast("long")
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = arrivals.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return stored.join(F.broadcast(words), passes, "left_semi")

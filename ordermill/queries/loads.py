@@ -43,7 +43,7 @@ def restate_order_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month before and after the corrections, and whether its files had to be replaced."""
     before, after = _correct_history(OrderBook(new_store(spark)), Warehouse(spark, data_dir))
     months = compare_months(price_orders(before.read("orders")), price_orders(after.read("orders")))
-    replaced = after.months_changed_since(before, "orders")
+    replaced = after.periods_changed_since(before, "orders")
     return months.withColumn("restated", F.col("order_month").isin(replaced))
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from pathlib import PurePosixPath
 from uuid import uuid4
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -32,6 +34,13 @@ class SharedPath:
     def _file_system(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def for_tasks(self) -> tuple[fs.FileSystem, str]:
+        """Arrow's view of this path, for Python in tasks. Hadoop decides a missing scheme."""
+        uri = self._file_system.makeQualified(self._path).toUri()
+        if uri.getScheme() == "file":
+            return fs.LocalFileSystem(), uri.getPath()
+        return fs.FileSystem.from_uri(uri.toString().replace("s3a://", "s3://", 1))
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._path)
@@ -48,6 +57,14 @@ class SharedPath:
         """The number of data files that a Spark job has written into this folder."""
         return len(self._file_system.globStatus((self / "part-*")._path))
 
+    def data_files(self) -> list[tuple[str, int]]:
+        """The relative path and size of the data files in this folder and its partitions."""
+        return [
+            ("/".join(entry.getPath().toString().split("/")[-depth:]), entry.getLen())
+            for depth, pattern in enumerate(("part-*", "*=*/part-*"), 1)
+            for entry in self._file_system.globStatus((self / pattern)._path) or ()
+        ]
+
     def last_name(self, pattern: str) -> str | None:
         """The alphabetically last entry of this folder that matches a glob pattern."""
         matches = self._file_system.globStatus((self / pattern)._path)
@@ -88,3 +105,31 @@ class SharedPath:
             yield own_folder
         finally:
             self._file_system.delete(own_folder._path, True)
+
+
+class OwnFolders:
+    """New folders below a root, which only the object that made them can remove again.
+
+    Their names are random and are remembered in memory alone. So nothing that another process or
+    a person put there can ever be removed, whatever a commit or an argument says.
+    """
+
+    def __init__(self, root: SharedPath) -> None:
+        self._root, self._made = root, []
+
+    def create(self, prefix: str) -> str:
+        """The relative path of a new folder to write to."""
+        self._made.append(name := f"{prefix}{uuid4().hex}")
+        return name
+
+    def remove_all_but(self, needed: Collection[str]) -> None:
+        """Remove the own folders, and the data files in them, that are not ``needed``."""
+        holding = {str(folder) for path in needed for folder in PurePosixPath(path).parents}
+        for name in [name for name in self._made if name not in needed]:
+            if name in holding:
+                stale = [f"{name}/{file}" for file, _ in (self._root / name).data_files()]
+            else:
+                stale = [name]
+                self._made.remove(name)
+            for path in (self._root / each for each in stale if each not in needed):
+                path._file_system.delete(path._path, True)

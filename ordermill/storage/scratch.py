@@ -16,6 +16,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.concurrency import run_together
+from ordermill.errors import SettingError
 from ordermill.storage.paths import SharedPath
 
 _SCOPE: ContextVar[SharedPath | None] = ContextVar("scratch_scope", default=None)
@@ -30,6 +31,11 @@ def scratch_folder(spark: SparkSession, label: str) -> SharedPath:
     return _scratch_root(spark) / f"{label}-{uuid4().hex}"
 
 
+def lasting_folder(spark: SparkSession, label: str) -> SharedPath:
+    """A new path beside the scratch tables that no ``scratch_scope`` removes."""
+    return _checkpoint_root(spark) / f"{label}-{uuid4().hex}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Gather the scratch tables of a job in one new folder, and remove that folder afterwards."""
@@ -58,13 +64,15 @@ def materialize_all(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dic
 
 
 def _scratch_root(spark: SparkSession) -> SharedPath:
-    if (scope := _SCOPE.get()) is not None:
-        return scope
+    return _SCOPE.get() or _checkpoint_root(spark)
+
+
+def _checkpoint_root(spark: SparkSession) -> SharedPath:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
         if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            raise SettingError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="ordermill-"))
         root = context.getCheckpointDir()
     return SharedPath(spark, root)

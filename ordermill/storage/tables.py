@@ -1,35 +1,40 @@
 """Parquet tables that change together, one load at a time.
 
-A load writes new folders and then commits the list of folders that make up each table. Stored
-files are never changed, so a stopped load leaves the previous state readable. The commit also
-records the load, so a repeated one changes nothing.
+A load writes new files and then commits the list of files that make up each table. Stored files
+are never changed, so a stopped load leaves the previous state readable. The commit also records
+the load, so a repeated one changes nothing. A load rewrites only the files that hold a changed key,
+and the small ones that earlier loads have piled up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
-from uuid import uuid4
+from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill.concurrency import run_together
+from ordermill.operators.joins import matching
 from ordermill.storage.commits import CommitLog
-from ordermill.storage.paths import SharedPath
+from ordermill.storage.paths import OwnFolders, SharedPath
 from ordermill.storage.scratch import materialize, scratch_scope
 
-_MONTH = "stored_month"
+_PERIOD = "stored_period"
+_SMALL_FILE_BYTES = 8 * 1024 * 1024
+MAX_SMALL_LOADS = 8
 
 
 @dataclass(frozen=True)
 class Append:
-    """Add rows to a table. ``month`` gives each row's ``YYYY-MM`` if it is stored by month."""
+    """Add rows to a table. If it is stored by ``period``, that gives each row's month or day."""
 
     rows: DataFrame
-    month: Column | None = None
+    period: Column | None = None
 
 
 @dataclass(frozen=True)
@@ -37,16 +42,21 @@ class Replace:
     """Replace all rows of a table."""
 
     rows: DataFrame
-    month: Column | None = None
+    period: Column | None = None
 
 
 @dataclass(frozen=True)
 class Upsert:
-    """Update or insert rows by their unique ``keys``, rewriting only the months concerned."""
+    """Update or insert rows by their unique ``keys``.
+
+    Attributes:
+        found_in: The only periods in which these keys can be stored, if that is known.
+    """
 
     rows: DataFrame
-    month: Column
+    period: Column
     keys: Sequence[str]
+    found_in: Collection[str] | None = None
 
 
 Change = Append | Replace | Upsert
@@ -54,33 +64,33 @@ Change = Append | Replace | Upsert
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The state of all tables after some load."""
+    """The state of all tables after some load. ``files`` has each table's files and their sizes."""
 
     root: SharedPath
     number: int = 0
     schemas: dict[str, dict] = field(default_factory=dict)
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    files: dict[str, dict[str, int]] = field(default_factory=dict)
     loads: dict[str, int] = field(default_factory=dict)
 
-    def read(self, name: str, months: Collection[str] | None = None) -> DataFrame:
-        """A stored table, or only some of its months."""
+    def read(self, name: str, periods: Collection[str] | None = None) -> DataFrame:
+        """A stored table, or only some of its periods."""
         if name not in self.schemas:
             raise LookupError(f"no load has written the table {name} to {self.root}")
-        spark, schema = self.root.spark, StructType.fromJson(self.schemas[name])
-        paths = [
-            str(self.root / folder)
-            for folder in self.folders[name]
-            if months is None or _month_of(folder) in months
-        ]
-        return spark.read.schema(schema).parquet(*paths)
+        wanted = (file for file in self.files[name] if periods is None or _period(file) in periods)
+        return self.read_files(name, wanted)
+
+    def read_files(self, name: str, files: Iterable[str]) -> DataFrame:
+        """The rows in some of a table's files."""
+        reader = self.root.spark.read.schema(StructType.fromJson(self.schemas[name]))
+        return reader.parquet(*(str(self.root / file) for file in files))
 
     def get(self, name: str) -> DataFrame | None:
         """A stored table, or None before the first load that writes it."""
         return self.read(name) if name in self.schemas else None
 
-    def months_changed_since(self, earlier: Snapshot, name: str) -> list[str]:
-        """The months of a table whose files differ between the two states."""
-        return sorted(set(map(_month_of, set(self.folders[name]) ^ set(earlier.folders[name]))))
+    def periods_changed_since(self, earlier: Snapshot, name: str) -> list[str]:
+        """The periods of a table whose files differ between the two states."""
+        return sorted(set(map(_period, self.files[name].keys() ^ earlier.files[name].keys())))
 
 
 class TableStore:
@@ -90,6 +100,7 @@ class TableStore:
         self.spark = spark
         self.root = SharedPath(spark, str(path))
         self.log = CommitLog(self.root / "commits")
+        self._written = OwnFolders(self.root)
 
     def snapshot(self) -> Snapshot:
         """The current state. Later loads do not affect it."""
@@ -107,7 +118,7 @@ class TableStore:
         batch: int = 0,
         verify: Callable[[Snapshot], None] | None = None,
     ) -> bool:
-        """Apply a load exactly once, and return whether it was new.
+        """Apply a load exactly once, and return whether it was new and had any change to make.
 
         Args:
             plan: Gives the change to each table, from the state before the load.
@@ -118,12 +129,13 @@ class TableStore:
         if before.loads.get(load_id, -1) >= batch:
             return False
         with scratch_scope(self.spark):
-            changes = plan(before)
-            writes = {name: partial(_write, before, name, each) for name, each in changes.items()}
+            if not (changes := plan(before)):
+                return False
+            writes = {name: partial(self._write, before, name, changes[name]) for name in changes}
             schemas = {name: each.rows.schema.jsonValue() for name, each in changes.items()}
             entry = {
                 "schemas": schemas | before.schemas,
-                "folders": before.folders | run_together(self.spark, writes),
+                "files": before.files | run_together(self.spark, writes),
                 "loads": before.loads | {load_id: batch},
             }
             if verify is not None:
@@ -131,37 +143,63 @@ class TableStore:
         self.log.add(before.number + 1, entry)
         return True
 
-    def compact(self, name: str, month: Column | None = None) -> None:
-        """Rewrite a table that many small loads have spread over many folders."""
+    def compact(self, name: str, period: Column | None = None) -> None:
+        """Rewrite a whole table into files of even size."""
 
         def rewrite(stored: Snapshot) -> dict[str, Change]:
-            return {name: Replace(stored.read(name).hint("rebalance"), month)}
+            return {name: Replace(stored.read(name).hint("rebalance"), period)}
 
         self.load("compaction", rewrite, batch=self.snapshot().number)
 
+    def expire(self) -> None:
+        """Remove what the loads of this very object wrote and the current state no longer needs.
 
-def _write(before: Snapshot, name: str, change: Change) -> list[str]:
-    """Write one change, and return the folders that the table consists of afterwards."""
-    rows, kept = change.rows, before.folders.get(name, [])
-    _require_same_shape(before, name, change)
-    if isinstance(change, Replace):
-        kept = []
-    elif isinstance(change, Upsert) and kept:
-        rows, keys = materialize(rows), list(change.keys)
-        replaced = before.read(name).join(rows, keys, "left_semi")
-        touched = replaced.unionByName(rows).agg(F.collect_set(change.month)).first()[0]
-        rows = rows.unionByName(before.read(name, touched).join(rows, keys, "left_anti"))
-        kept = [folder for folder in kept if _month_of(folder) not in touched]
-
-    folder = f"tables/{name}/{uuid4().hex}"
-    target = before.root / folder
-    if change.month is None:
-        rows.write.parquet(str(target))
-        return [*kept, folder]
-    # Rebalancing gathers small months into few files and splits a large one over many tasks.
-    by_month = rows.withColumn(_MONTH, change.month).hint("rebalance", _MONTH)
-    by_month.write.partitionBy(_MONTH).parquet(str(target))
-    return [*kept, *(f"{folder}/{month}" for month in target.names())]
+        Call it between loads. Earlier snapshots cannot be read afterwards.
+        """
+        tables = self.snapshot().files.values()
+        self._written.remove_all_but({file for files in tables for file in files})
+
+    def _write(self, before: Snapshot, name: str, change: Change) -> dict[str, int]:
+        """Write one change, and return the files that the table consists of afterwards."""
+        _require_same_shape(before, name, change)
+        rows, files = change.rows, {} if isinstance(change, Replace) else before.files.get(name, {})
+        replaced = _piled_up(files)
+        if isinstance(change, Upsert) and files:
+            rows = materialize(rows)
+            replaced |= _files_holding(before.read(name, change.found_in), rows, change.keys)
+        if replaced:
+            carried = before.read_files(name, replaced)
+            if isinstance(change, Upsert):
+                carried = carried.join(rows, list(change.keys), "left_anti")
+            rows = rows.unionByName(carried)
+
+        folder = self._written.create(f"tables/{name}/")
+        if change.period is None:
+            (rows.hint("rebalance") if replaced else rows).write.parquet(str(self.root / folder))
+        else:
+            # Rebalancing gathers small periods into few files and splits a large one.
+            by_period = rows.withColumn(_PERIOD, change.period).hint("rebalance", _PERIOD)
+            by_period.write.partitionBy(_PERIOD).parquet(str(self.root / folder))
+        written = {f"{folder}/{file}": size for file, size in (self.root / folder).data_files()}
+        return {file: size for file, size in files.items() if file not in replaced} | written
+
+
+def _files_holding(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> set[str]:
+    """The files that hold a key of ``rows``, as ``tables/<table>/<load>/<period>/<file>``."""
+    if not stored.inputFiles():
+        return set()
+    files = stored.select(*keys, F.substring_index("_metadata.file_path", "/", -5).alias("_file"))
+    return {file for (file,) in matching(files, rows, keys).select("_file").distinct().collect()}
+
+
+def _piled_up(files: Mapping[str, int]) -> set[str]:
+    """The small files of each period that has them from ``MAX_SMALL_LOADS`` loads."""
+    small = defaultdict(list)
+    for file, size in files.items():
+        if size < _SMALL_FILE_BYTES:
+            small[_period(file)].append(file)
+    piles = (pile for pile in small.values() if len(set(map(dirname, pile))) >= MAX_SMALL_LOADS)
+    return {file for pile in piles for file in pile}
 
 
 def _require_same_shape(before: Snapshot, name: str, change: Change) -> None:
@@ -170,9 +208,9 @@ def _require_same_shape(before: Snapshot, name: str, change: Change) -> None:
     stored = {each.simpleString() for each in StructType.fromJson(before.schemas[name])}
     if differing := stored ^ {each.simpleString() for each in change.rows.schema}:
         raise ValueError(f"columns differ from the stored table {name}: {sorted(differing)}")
-    if any((_MONTH in folder) == (change.month is None) for folder in before.folders[name]):
-        raise ValueError(f"the table {name} must be stored by month either always or never")
+    if any(bool(_period(file)) == (change.period is None) for file in before.files[name]):
+        raise ValueError(f"the table {name} must be stored by month or day either always or never")
 
 
-def _month_of(folder: str) -> str:
-    return folder.rpartition(f"/{_MONTH}=")[2]
+def _period(file: str) -> str:
+    return dirname(file).partition(f"/{_PERIOD}=")[2]

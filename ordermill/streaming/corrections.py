@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ordermill.functions.dates import month_of
+from ordermill.functions.dates import day_of, month_of
 from ordermill.model import DEFAULT_SETTINGS, ORDER_FIELDS, RunSettings
 from ordermill.operators.corrections import match_corrections, version
-from ordermill.operators.joins import lookup
+from ordermill.operators.joins import lookup, matching
 from ordermill.operators.rules import is_accepted
 from ordermill.operators.validate import check_fields
 from ordermill.plans.correction_intake import receive_corrections
@@ -30,8 +30,7 @@ def latest_order_writer(
         content = F.struct(*(name for name in usable.columns if name != "order_id"))
         contenders = usable.withColumn("versions", F.lit(1))
         if (current := stored.get("current_orders")) is not None:
-            touched = usable.select("order_id").distinct()
-            contenders = contenders.unionByName(current.join(touched, "order_id", "left_semi"))
+            contenders = contenders.unionByName(matching(current, usable, ["order_id"]))
         winners = (
             contenders.groupBy("order_id")
             .agg(F.max_by(content, version()).alias("latest"), F.sum("versions").alias("versions"))
@@ -52,7 +51,8 @@ def correction_match_writer(
     """Keep ``matches``: each faulty order row with the first correction sent ``within`` its time.
 
     Either side may arrive first, so both are kept in the table ``events``, and the rows that a
-    micro-batch can affect are matched again.
+    micro-batch can affect are matched again. Both tables are stored by day, and a micro-batch
+    reads only the days within its reach.
 
     Args:
         raw: A stream of order rows with a unique ``row_pos`` and ``sent_at``. Rows without a time
@@ -71,19 +71,25 @@ def correction_match_writer(
             .select("order_id", "sent_at", "row_pos", "change_id")
             .dropna(subset=["order_id", "sent_at"])
         )
-        if (earlier := stored.get("events")) is not None:
-            events = arrivals.unionByName(_within_reach(earlier, arrivals, within))
+        days = _days_within_reach(arrivals, within)
+        if "events" in stored.schemas:
+            earlier = _within_reach(stored.read("events", days), arrivals, within)
+            events = materialize(arrivals.unionByName(earlier))
         faulty, usable = events.where(~is_correction), events.where(is_correction).distinct()
-        return {
-            "events": Append(arrivals),
-            "matches": Upsert(
-                match_corrections(faulty, usable, within), month_of("sent_at"), ["row_pos"]
-            ),
-        }
+        matches, day = match_corrections(faulty, usable, within), day_of("sent_at")
+        return {"events": Append(arrivals, day), "matches": Upsert(matches, day, ["row_pos"], days)}
 
     return store_writer(both, store, plan)
 
 
+def _days_within_reach(arrivals: DataFrame, within: timedelta) -> set[str]:
+    """The calendar days that lie ``within`` the time of an arrival."""
+    ends = (F.to_date(F.col("sent_at") + shift) for shift in (-within, within))
+    spans = arrivals.select(*ends).toDF("first", "last").distinct()
+    days = spans.select(F.explode(F.sequence("first", "last")).alias("day")).distinct()
+    return {day for (day,) in days.select(day_of("day")).collect()}
+
+
 def _within_reach(earlier: DataFrame, arrivals: DataFrame, within: timedelta) -> DataFrame:
     """The earlier rows that the arrivals could correct, and the corrections for either.
 

@@ -59,7 +59,8 @@ def test_a_feed_never_changes_a_stored_order(spark, store):
     book.add_feed("feed", feed)
     reasons = by_position(store.read("quarantine"), "rejection_reasons")
     assert reasons == ["duplicate_order_id", "missing_country"]
-    book.add_feed("the same feed under another name", feed)
+    assert not book.add_feed("the same feed under another name", feed)
+    assert by_position(store.read("quarantine"), "rejection_reasons") == reasons
     orders = rows_of(store.read("orders"), "order_id", "quantity", "origin")
     assert orders == [("A", 2, "history"), ("a", 2, "feed")]
 

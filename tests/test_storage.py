@@ -1,12 +1,16 @@
 """Stored tables that change together, and scratch space."""
 
+import re
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.storage.scratch import materialize, scratch_folder, scratch_scope
-from ordermill.storage.tables import Append, Replace, Upsert
+from ordermill.errors import SettingError
+from ordermill.operators.joins import matching, not_in
+from ordermill.storage.scratch import lasting_folder, materialize, scratch_folder, scratch_scope
+from ordermill.storage.tables import MAX_SMALL_LOADS, Append, Replace, TableStore, Upsert
 from tests.building import rows_of, table
 
 
@@ -51,10 +55,58 @@ def test_an_upsert_rewrites_only_the_months_concerned(spark, store):
     store.load("b", lambda _: {"rows": by_month(spark, (2, "2024-03"), (3, "2024-03"))})
     store.load("c", lambda _: {"rows": by_month(spark)})
     assert rows_of(store.read("rows")) == [(1, "2024-01"), (2, "2024-03"), (3, "2024-03")]
-    assert store.snapshot().months_changed_since(before, "rows") == ["2024-02", "2024-03"]
+    assert store.snapshot().periods_changed_since(before, "rows") == ["2024-02", "2024-03"]
     assert rows_of(before.read("rows")) == [(1, "2024-01"), (2, "2024-02")]
 
 
+def test_a_small_batch_leaves_the_other_files_of_its_month_alone(spark, store):
+    store.load("a", lambda _: {"rows": by_month(spark, (1, "2024-01"), (2, "2024-01"))})
+    (unrelated,) = store.snapshot().files["rows"]
+    store.load("b", lambda _: {"rows": by_month(spark, (3, "2024-01"), (4, "2024-01"))})
+    before = store.snapshot().files["rows"]
+    store.load("c", lambda _: {"rows": by_month(spark, (3, "2024-01"))})
+    assert store.snapshot().files["rows"].keys() & before.keys() == {unrelated}
+    assert rows_of(store.read("rows"), "id") == [(1,), (2,), (3,), (4,)]
+
+
+def test_the_files_stay_few_over_many_batches(spark, store):
+    for batch in range(2 * MAX_SMALL_LOADS + 2):
+        changes = {"log": Append(spark.range(1)), "rows": by_month(spark, (batch, "2024-01"))}
+        store.load("stream", lambda _: changes, batch)
+        for files in store.snapshot().files.values():
+            assert len({Path(file).parent for file in files}) <= MAX_SMALL_LOADS
+    assert store.read("log").count() == store.read("rows").distinct().count() == batch + 1
+
+
+def test_stored_keys_are_screened_before_they_are_shuffled(spark, as_if_large):
+    stored, arrivals = spark.range(100_000), spark.range(99_990, 100_005)
+    assert rows_of(matching(stored, arrivals, ["id"])) == list(zip(range(99_990, 100_000)))
+    new = not_in(arrivals, stored, ["id"])
+    assert rows_of(new) == list(zip(range(100_000, 100_005)))
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"BroadcastHashJoin .*LeftSemi.*\n.*Range \(0, 100000", plan)
+
+
+def test_expiry_removes_only_what_this_store_wrote_and_replaced(spark, store):
+    def stored_ids():
+        every_file = spark.read.parquet(str(store.root / "tables"), recursiveFileLookup=True)
+        return rows_of(every_file, "id")
+
+    def refuse(_staged):
+        raise InterruptedError
+
+    TableStore(spark, str(store.root)).load("other", lambda _: {"rows": by_month(spark, (0, "a"))})
+    store.load("a", lambda _: {"rows": by_month(spark, (1, "b"), (2, "c"))})
+    store.load("b", lambda _: {"rows": by_month(spark, (0, "a"), (1, "b"))})
+    with pytest.raises(InterruptedError):
+        store.load("c", lambda _: {"rows": by_month(spark, (9, "a"))}, verify=refuse)
+    assert stored_ids() == [(0,), (0,), (1,), (1,), (2,), (9,)]
+    for _ in range(2):
+        store.expire()
+        assert stored_ids() == [(0,), (0,), (1,), (2,)]
+    assert rows_of(store.read("rows"), "id") == [(0,), (1,), (2,)]
+
+
 def test_rows_with_other_columns_are_refused(spark, store):
     store.load("a", lambda _: {"log": Append(spark.range(1))})
     with pytest.raises(ValueError, match="columns differ"):
@@ -73,7 +125,7 @@ def test_compaction_keeps_the_rows(spark, store):
     for batch in range(3):
         store.load("stream", lambda _: {"log": Append(spark.range(2))}, batch)
     store.compact("log")
-    assert len(store.snapshot().folders["log"]) == 1
+    assert len(store.snapshot().files["log"]) == 1
     assert store.read("log").count() == 6
 
 
@@ -90,3 +142,10 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert Path(file.removeprefix("file:")).is_relative_to(root.removeprefix("file:"))
+
+
+def test_a_cluster_without_a_checkpoint_folder_is_a_fault_of_the_setup():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(SettingError) as caught:
+        lasting_folder(SimpleNamespace(conf={}, sparkContext=context), "table")
+    assert caught.value.exit_code == 2
