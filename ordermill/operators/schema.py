@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +28,21 @@ def require_order_columns(names: Sequence[str], required: Sequence[str] = ORDER_
         raise SchemaError("; ".join(found))
 
 
+def free_names(names: Sequence[str], taken: Iterable[str]) -> list[str]:
+    """Column names for ``names``, with ``input_`` before each that is taken or used already.
+
+    Names are compared without regard to case, as Spark does. The empty name is always taken.
+    """
+    used, own, result = {"", *map(str.lower, taken)}, set(map(str.lower, names)), []
+    for name in names:
+        if name.lower() in used:
+            while name.lower() in used or name.lower() in own:
+                name = f"input_{name}"
+        used.add(name.lower())
+        result.append(name)
+    return result
+
+
 def header_findings(header: Column) -> dict[str, Column]:
     """The same check for a column of headers: sorted arrays of missing, repeated and extra names.
 

@@ -2,15 +2,19 @@
 
 from datetime import date
 from decimal import Decimal
+from itertools import cycle
 from pathlib import Path
 
 import pytest
 
 from ordermill import InputError, SchemaError
 from ordermill.sinks.csv_files import read_csv, write_csv
-from ordermill.sources.csv_lines import audit_files, audit_splits, read_lines
+from ordermill.sources.csv_lines import follow_quotes, read_lines, summarize_splits
 from ordermill.sources.exports import read_orders
-from tests.building import csv_bytes, rows_of, table
+from ordermill.sources.positions import FILE, SPLIT
+from ordermill.sources.uploads import inspect_uploads, upload_records
+from ordermill.storage.scratch import materialize
+from tests.building import HEADER, csv_bytes, rows_of, table
 from tests.csv_by_hand import read_by_hand, scrambled_texts
 
 
@@ -72,7 +76,7 @@ def test_ambiguous_headers_are_refused(spark, export, contents, complaint):
         read_orders(spark, export(*contents))
 
 
-def test_records_are_numbered_across_splits_and_files(spark, export, configure):
+def test_records_are_numbered_across_splits_and_files(spark, export, configure, as_if_large):
     configure({"spark.sql.files.maxPartitionBytes": 100})
     spans = (range(1, 200), range(0), range(200, 230))
     folder = export(*(csv_bytes("number", *map(str, span)) for span in spans))
@@ -82,9 +86,10 @@ def test_records_are_numbered_across_splits_and_files(spark, export, configure):
 def test_open_quotes_are_found_however_a_file_is_split(spark, export, configure):
     configure({"spark.sql.files.maxPartitionBytes": 24, "spark.sql.files.openCostInBytes": 0})
     texts = [f"a\n{text}" for text in scrambled_texts(80, 60, seed=5)]
-    audit = audit_files(audit_splits(read_lines(spark, export(*map(str.encode, texts)))))
-    found = [ends_in_quote for _, ends_in_quote in rows_of(audit, "file", "ends_in_quote")]
-    assert found == [read_by_hand(text)[1] for text in texts]
+    lines = materialize(follow_quotes(read_lines(spark, export(*map(str.encode, texts)))))
+    splits = rows_of(summarize_splits(lines), FILE, SPLIT, "ends_in_quote")
+    at_last_split = {file: ends_in_quote for file, _, ends_in_quote in splits}
+    assert list(at_last_split.values()) == [read_by_hand(text)[1] for text in texts]
 
 
 def test_any_text_survives_writing_and_both_readers(spark, tmp_path):
@@ -123,16 +128,30 @@ def test_no_record_is_lost_where_line_ends_change(spark, export):
     assert rows_of(records) == [(1, "1", "x\ny"), (2, "2", "p"), (3, "3", "q"), (4, "4", "r")]
 
 
-def test_large_files_with_quoted_line_breaks_are_split(spark, export, configure, as_if_large):
-    configure({"spark.sql.files.maxPartitionBytes": 200})
-    pieces = (f"{text}\n".replace("\r", "") for text in scrambled_texts(900, 10, seed=7))
+@pytest.mark.parametrize("split_bytes", [10**8, 200])
+def test_both_readers_agree_with_reading_by_hand_at_any_split_size(
+    spark, export, configure, as_if_large, split_bytes
+):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    line_ends = cycle(["\n", "\r\n", "\r"])
+    pieces = map(str.__add__, scrambled_texts(900, 10, seed=7), line_ends)
     body = "".join(piece for piece in pieces if not read_by_hand(piece)[1])
-    over_several_splits = '1,"' + "a,b\n\n" * 200 + '",3\n'
-    text = f"\n{','.join('abcdefghij')}\n{body}{over_several_splits}last"
+    over_several_splits = '1,"' + "a,b\r\n\n,,,,,,,,,,,\r" * 60 + '",3\n'
+    awkward = '"x\r\ny","p\rq","Big" kettle,NA\r\n\N{BYTE ORDER MARK}a\n'
+    text = f"\r\n{HEADER}\r{awkward}{body}{over_several_splits}last"
     _, *records = read_by_hand(text)[0]
+    assert records[0] == ["x\r\ny", "p\rq", "Big kettle", "NA"]
     expected = [
-        (position, *(field or None for field in fields), *[None] * (10 - len(fields)))
+        (position, *(None if each in ("", "NA") else each for each in (fields + [""] * 10)[:10]))
         for position, fields in enumerate(records * 2, 1)
     ]
-    with_other_line_ends = text.replace("\n", "\r\n").encode()
-    assert rows_of(read_orders(spark, export(text.encode(), with_other_line_ends))) == expected
+    assert rows_of(read_orders(spark, export(text.encode(), text.encode()))) == expected
+
+    upload = table(spark, "file_id long, file_bytes binary", [(1, text.encode())])
+    uploaded = upload_records(inspect_uploads(upload)).drop("file_id", "other_fields")
+    assert rows_of(uploaded) == expected[: len(records)]
+
+
+def test_a_header_may_follow_whole_splits_of_blank_lines(spark, export, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 50})
+    assert rows_of(read_orders(spark, export(b" \n" * 100 + b"a,b\n1,2"))) == [(1, "1", "2")]
