@@ -26,8 +26,12 @@ def parse_number(text: Column) -> Column:
 
 
 def shortest_decimal(value: Column) -> Column:
-    """The shortest decimal that reads back as the floating-point ``value``; null if not finite."""
-    number = value.cast("string").try_cast(NUMBER_TYPE)
+    """The shortest decimal that reads back as the floating-point ``value``; null if not finite.
+
+    A negative value stays negative, even if it is too small for 18 places.
+    """
+    vanishes = (value < 0) & (value > -1e-18)
+    number = F.when(vanishes, "-1e-18").otherwise(value.cast("string")).try_cast(NUMBER_TYPE)
     # From 1e16 on, Java 17 prints more digits than it takes to identify the value.
     shortened = [F.round(number, places).try_cast(NUMBER_TYPE) for places in (-2, -1)]
     shortest = F.coalesce(*(F.when(each.cast("double") == value, each) for each in shortened))

@@ -23,6 +23,13 @@ ORDER_FIELDS = (
     "status",
 )
 
+# The columns that judging and pricing add. An extra column of such a name gets another.
+DERIVED_COLUMNS = (
+    *("row_digest", "fault_mask", "rejection_reasons", "date_format", "order_month"),
+    *("gross_revenue", "sales_revenue", "gross_revenue_cents", "revenue_cents"),
+    *("_is_original", "_owns_id", "_place", "_salt", "_overflows"),
+)
+
 # The statuses that a run accepts by default, and those of them that earn revenue.
 SUPPORTED_STATUSES = ("pending", "completed", "shipped", "cancelled")
 REVENUE_STATUSES = ("completed", "shipped")
@@ -47,6 +54,7 @@ class RunSettings:
         revenue_statuses: Statuses whose gross revenue is recognised.
         duplicate_policy: With ``FIRST_VALID``, a faulty row does not block a later valid one.
         date_formats: iso, dotted, slashed or Spark datetime patterns, tried in the order given.
+        detect_dates: Instead, read each export in the format of its first readable date.
         strict: Fail the run, after publishing, if any row was rejected.
         max_rejection_rate: Fail the run, after publishing, if a larger share was rejected.
     """
@@ -57,6 +65,7 @@ class RunSettings:
     date_formats: tuple[str, ...] = ("iso",)
     strict: bool = False
     max_rejection_rate: Decimal | float | None = None
+    detect_dates: bool = False
 
     def __post_init__(self) -> None:
         if isinstance(self.supported_statuses, str) or isinstance(self.revenue_statuses, str):
@@ -77,11 +86,13 @@ class RowLayout:
         position: Columns that order the rows of a run. Unique within it and never null.
         run_keys: Non-null columns that divide the table into independent runs, such as a file id.
         metadata: Further columns to carry along without comparing them.
+        export_keys: Those of the other columns that tell a run's exports apart. Never null.
     """
 
     position: tuple[str, ...] = ("row_pos",)
     run_keys: tuple[str, ...] = ()
     metadata: tuple[str, ...] = ()
+    export_keys: tuple[str, ...] = ()
 
     @property
     def row_key(self) -> list[str]:

@@ -10,10 +10,12 @@ from ordermill.functions.text import clean_text
 from ordermill.model import (
     DEFAULT_LAYOUT,
     DEFAULT_SETTINGS,
+    DERIVED_COLUMNS,
     DuplicatePolicy,
     RowLayout,
     RunSettings,
 )
+from ordermill.operators.date_detection import with_detected_dates
 from ordermill.operators.duplicates import (
     ROW_DIGEST,
     first_positions,
@@ -30,7 +32,7 @@ from ordermill.operators.rules import (
     mask_of,
     rejection_reasons,
 )
-from ordermill.operators.schema import require_order_columns
+from ordermill.operators.schema import free_names, require_order_columns
 
 
 def check_fields(raw: DataFrame, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -53,14 +55,15 @@ def validate_orders(
 
     Returns:
         The judged table: every input row, normalised, with ``row_digest``, ``fault_mask`` and
-        ``rejection_reasons``.
+        ``rejection_reasons``. An extra column that is named like one of the ``DERIVED_COLUMNS``
+        gets ``input_`` before its name.
 
     Raises:
         SchemaError: A required column is missing or a column name is repeated.
     """
-    require_order_columns(raw.columns)
+    raw = _with_free_names(raw, layout)
     digested = raw.withColumn(ROW_DIGEST, row_digest(raw, layout))
-    checked = check_fields(digested, settings)
+    checked = check_fields(_with_dates(digested, settings, layout), settings)
     is_copy, is_repeat = F.isnull("_is_original"), F.isnull("_owns_id")
     if settings.duplicate_policy == DuplicatePolicy.FIRST_VALID:
         contenders = checked.where(is_accepted())
@@ -95,7 +98,7 @@ def id_owners(
     raw: DataFrame, settings: RunSettings = DEFAULT_SETTINGS, layout: RowLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
     """For each order id the row that owns it, with the ``fault_mask`` of the field rules."""
-    checked = check_fields(raw, settings)
+    checked = check_fields(_with_dates(_with_free_names(raw, layout), settings, layout), settings)
     if settings.duplicate_policy == DuplicatePolicy.FIRST_VALID:
         checked = checked.where(is_accepted())
     return keep_first(checked, [*layout.run_keys, "order_id"], *layout.position)
@@ -124,3 +127,16 @@ def claimed_keys(judged: DataFrame, settings: RunSettings = DEFAULT_SETTINGS) ->
         owns_id = ~breaks("duplicate_order_id")
     originals = judged.where(~breaks("duplicate_row"))
     return originals.select(ROW_DIGEST, F.when(owns_id, F.col("order_id")).alias("order_id"))
+
+
+def _with_free_names(raw: DataFrame, layout: RowLayout) -> DataFrame:
+    require_order_columns(raw.columns)
+    fields = layout.fields(raw)
+    taken = (*DERIVED_COLUMNS, *layout.row_key, *layout.metadata)
+    renamed = {old: new for old, new in zip(fields, free_names(fields, taken)) if old != new}
+    return raw.withColumnsRenamed(renamed) if renamed else raw
+
+
+def _with_dates(raw: DataFrame, settings: RunSettings, layout: RowLayout) -> DataFrame:
+    detect = settings.detect_dates and dict(raw.dtypes)["order_date"] == "string"
+    return with_detected_dates(raw, layout) if detect else raw

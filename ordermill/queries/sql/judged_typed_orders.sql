@@ -4,7 +4,8 @@ WITH numbers AS (
     FROM typed_orders
 ), clean AS (
     SELECT row_pos, order_date::DATE AS order_date, quantity,
-           CASE WHEN abs(unit_price) < 92233720368547758.075
+           CASE WHEN unit_price < 0 AND unit_price > -1e-18 THEN -0.000000000000000001
+                WHEN abs(unit_price) < 92233720368547758.075
                 THEN unit_price::VARCHAR::DECIMAL(38, 18) END AS unit_price,
            nullif(regexp_replace(
                COLUMNS(* EXCLUDE (row_pos, order_date, quantity, unit_price, is_copy)),

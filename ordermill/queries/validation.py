@@ -6,9 +6,9 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.analytics.deliveries import dates_by_delivery_format
 from ordermill.analytics.repeats import rescued_rows
 from ordermill.operators import normalize, report
+from ordermill.operators.date_detection import with_detected_dates
 from ordermill.operators.gates import rejection_rate_verdict
 from ordermill.operators.rules import is_accepted
 from ordermill.operators.validate import rejected_rows
@@ -43,7 +43,7 @@ def cleaned_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted feed rows, priced, as read back from their CSV export."""
     orders = Warehouse(spark, data_dir).feed_orders()
     columns = ("row_pos", *FEED_FIELDS, "gross_revenue", "sales_revenue", "order_month")
-    return through_csv(orders.select(*columns).orderBy("row_pos"))
+    return through_csv(materialize(orders.select(*columns)).orderBy("row_pos"))
 
 
 def rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,4 +66,5 @@ def rejection_rate_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed row's date, read in the format of the first readable date of its delivery."""
-    return dates_by_delivery_format(Warehouse(spark, data_dir).feed())
+    dated = with_detected_dates(Warehouse(spark, data_dir).feed(), FEED_LAYOUT)
+    return dated.select("row_pos", "delivery_id", "date_format", "order_date")

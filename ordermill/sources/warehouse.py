@@ -12,12 +12,10 @@ from ordermill.operators.normalize import null_missing_tokens
 from ordermill.operators.pricing import price_orders
 from ordermill.operators.schema import require_order_columns
 from ordermill.operators.validate import accept_orders, validate_orders
-from ordermill.storage.paths import SharedPath
 
 EXTRA_FIELDS = ("sales_channel", "note")
 FEED_FIELDS = (*ORDER_FIELDS, *EXTRA_FIELDS)
-FEED_LAYOUT = RowLayout(position=("row_pos",), metadata=("delivery_id", "sent_at"))
-_BYTES_PER_CORE = 2 * 1024 * 1024
+FEED_LAYOUT = RowLayout(metadata=("delivery_id", "sent_at"), export_keys=("delivery_id",))
 _RAW_COPIES = {name: f"raw_{name}" for name in ORDER_FIELDS}
 
 
@@ -38,11 +36,11 @@ class Warehouse:
 
     def feed_fields(self) -> DataFrame:
         """The feed as the input of one report run: ``row_pos`` and the senders' fields."""
-        return self._spread(self.feed()).drop(*FEED_LAYOUT.metadata)
+        return self.feed().drop(*FEED_LAYOUT.metadata)
 
     def judged_feed(self) -> DataFrame:
         """Every feed row, judged as one run with default settings."""
-        return validate_orders(self._spread(self.feed()), layout=FEED_LAYOUT)
+        return validate_orders(self.feed(), layout=FEED_LAYOUT)
 
     def feed_with_raw_values(self) -> DataFrame:
         """The feed with each order field also exactly as it was sent, as ``raw_<field>``."""
@@ -53,11 +51,11 @@ class Warehouse:
     def judged_feed_with_raw_values(self) -> DataFrame:
         """The judged feed, carrying the fields as they were sent."""
         layout = FEED_LAYOUT.carrying(*_RAW_COPIES.values())
-        return validate_orders(self._spread(self.feed_with_raw_values()), layout=layout)
+        return validate_orders(self.feed_with_raw_values(), layout=layout)
 
     def feed_orders(self) -> DataFrame:
         """The accepted rows of the feed, priced."""
-        return price_orders(accept_orders(self._spread(self.feed()), layout=FEED_LAYOUT))
+        return price_orders(accept_orders(self.feed(), layout=FEED_LAYOUT))
 
     def history(self) -> DataFrame:
         """The orders that earlier runs accepted, priced."""
@@ -67,15 +65,6 @@ class Warehouse:
         """The orders that were sent again, with missing-value tokens as nulls."""
         return as_csv_records(self.table("order_corrections"))
 
-    def _spread(self, feed: DataFrame) -> DataFrame:
-        """Deal the feed out to all cores if it is worth it but too small to be split for them.
-
-        Judging a row costs several times as much as shuffling it. A large feed is left alone.
-        """
-        size = SharedPath(self.spark, f"{self.folder}/order_feed.parquet").size()
-        cores = self.spark.sparkContext.defaultParallelism
-        return feed.repartition("row_pos") if 1 < size / _BYTES_PER_CORE < cores else feed
-
 
 def as_csv_records(stored: DataFrame) -> DataFrame:
     """Check the columns of a table or stream of CSV fields, and null its missing-value tokens."""

@@ -8,6 +8,11 @@ from ordermill.queries import history, stages, summaries, validation, worklists
 from ordermill.sources.warehouse import Warehouse
 
 
+@pytest.fixture(params=["tiny_data", "medium_data"])
+def data(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def explain(capsys):
     def plan_of(result, mode="formatted"):
@@ -17,39 +22,39 @@ def explain(capsys):
     return plan_of
 
 
-def test_validation_has_no_window_no_broadcast_and_no_python(spark, tiny_data, explain):
-    plan = explain(Warehouse(spark, tiny_data).judged_feed())
+def test_validation_has_no_window_no_broadcast_and_no_python(spark, data, explain):
+    plan = explain(Warehouse(spark, data).judged_feed())
     assert not re.search("Window|Broadcast|Python|Cartesian", plan)
     assert len(re.findall(r"Left keys \[1\]: \[row_pos", plan)) == 2
 
 
-def test_whole_rows_cross_one_shuffle_only_and_verdicts_need_none(spark, tiny_data, explain):
+def test_whole_rows_cross_one_shuffle_only_and_verdicts_need_none(spark, data, explain):
     wide_shuffle = r"\) Exchange\nInput .*product_name"
-    assert len(re.findall(wide_shuffle, explain(Warehouse(spark, tiny_data).judged_feed()))) == 1
-    assert not re.search(wide_shuffle, explain(validation.order_reasons(spark, tiny_data)))
+    assert len(re.findall(wide_shuffle, explain(Warehouse(spark, data).judged_feed()))) == 1
+    assert not re.search(wide_shuffle, explain(validation.order_reasons(spark, data)))
 
 
-def test_repeats_of_an_id_are_dropped_before_the_shuffle(spark, tiny_data, explain):
-    plan = explain(summaries.country_channel_summary(spark, tiny_data), "simple")
+def test_repeats_of_an_id_are_dropped_before_the_shuffle(spark, data, explain):
+    plan = explain(summaries.country_channel_summary(spark, data), "simple")
     assert re.search(r"Exchange hashpartitioning\(.*order_id.*\n.*WindowGroupLimit.*Partial", plan)
     assert plan.count("FileScan") == 1
-    assert "note" not in explain(stages.accepted_orders(spark, tiny_data))
+    assert "note" not in explain(stages.accepted_orders(spark, data))
 
 
-def test_field_rules_need_no_shuffle(spark, tiny_data, explain):
-    assert "Exchange" not in explain(worklists.rule_missing_country(spark, tiny_data))
+def test_field_rules_need_no_shuffle(spark, data, explain):
+    assert "Exchange" not in explain(worklists.rule_missing_country(spark, data))
 
 
-def test_filters_and_columns_reach_the_history_scan(spark, tiny_data, explain):
-    plan = explain(history.pending_order_aging(spark, tiny_data))
+def test_filters_and_columns_reach_the_history_scan(spark, data, explain):
+    plan = explain(history.pending_order_aging(spark, data))
     assert "EqualTo(status,pending)" in plan
     assert "product_name" not in plan
 
 
-def test_generated_methods_stay_small_enough_for_the_jit(spark, tiny_data, explain, configure):
+def test_generated_methods_stay_small_enough_for_the_jit(spark, data, explain, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
-    warehouse = Warehouse(spark, tiny_data)
-    normalized = validation.normalize_orders(spark, tiny_data)
+    warehouse = Warehouse(spark, data)
+    normalized = validation.normalize_orders(spark, data)
     for result in (normalized, warehouse.judged_feed(), warehouse.feed_orders()):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(result, "codegen"))
         assert max(map(int, sizes)) < 8000
