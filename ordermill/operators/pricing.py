@@ -43,6 +43,11 @@ def price_where(
     return rows
 
 
+def fits_cents() -> Column:
+    """Whether an accepted order's gross revenue fits 64-bit cents."""
+    return F.try_multiply(F.col("quantity").cast("long"), to_cents(F.col("unit_price"))).isNotNull()
+
+
 def show_prices(orders: DataFrame) -> DataFrame:
     """Complete ``price_orders`` for accepted orders that have their cent columns already."""
     return orders.withColumns(_shown_columns())

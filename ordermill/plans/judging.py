@@ -6,20 +6,30 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ordermill.model import RowLayout, RunSettings
 from ordermill.operators.duplicates import ROW_DIGEST
-from ordermill.operators.pricing import price_where, show_prices, without_cents
+from ordermill.operators.joins import lookup
+from ordermill.operators.pricing import fits_cents, price_where, show_prices, without_cents
 from ordermill.operators.rules import is_accepted
 from ordermill.operators.validate import accepted_rows, rejected_rows, validate_orders
 from ordermill.storage.scratch import materialize
 
+OVERFLOW = "overflow"
+
 
 @dataclass(frozen=True)
 class Verdicts:
-    """A materialized table of judged rows, in which the accepted ones have their cents."""
+    """A materialized table of judged rows, in which the accepted ones have their cents.
+
+    Attributes:
+        overflowing: In a batch of runs, the keys of those whose units or cents do not fit 64 bits.
+            Their rows are left out, so that they fail alone.
+    """
 
     rows: DataFrame
+    overflowing: DataFrame | None = None
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -41,5 +51,31 @@ def judge(
 ) -> Verdicts:
     """Validate and price ``raw`` now. Row digests do not compress, and are kept only on request."""
     judged = validate_orders(raw, settings, layout, seen).drop("rejection_reasons")
-    priced = price_where(judged, is_accepted(), settings.revenue_statuses)
-    return Verdicts(materialize(priced if keep_digests else priced.drop(ROW_DIGEST)))
+    priceable = F.when(is_accepted(), fits_cents()) if layout.run_keys else is_accepted()
+    priced = price_where(judged, priceable, settings.revenue_statuses)
+    rows = materialize(priced if keep_digests else priced.drop(ROW_DIGEST))
+    return _without_overflowing_runs(rows, layout) if layout.run_keys else Verdicts(rows)
+
+
+def refuse_overflowing(runs: DataFrame, overflowing: DataFrame) -> DataFrame:
+    """Set the ``outcome`` and ``cause`` of the runs that are ``overflowing``."""
+    refused = overflowing.withColumn("_cause", F.lit(OVERFLOW))
+    outcome = F.when(F.isnull("_cause"), F.col("outcome")).otherwise("input_error")
+    return (
+        runs.join(refused, overflowing.columns, "left")
+        .withColumns({"outcome": outcome, "cause": F.coalesce("_cause", "cause")})
+        .drop("_cause")
+    )
+
+
+def _without_overflowing_runs(rows: DataFrame, layout: RowLayout) -> Verdicts:
+    accepted = rows.where(is_accepted())
+    too_large = F.count("gross_revenue_cents") < F.count("*")
+    for name in ("quantity", "gross_revenue_cents"):
+        too_large |= F.try_sum(F.col(name).cast("long")).isNull()
+    checked = accepted.groupBy(*layout.run_keys).agg(too_large.alias("_overflows"))
+    failing = materialize(checked.where("_overflows"))
+    if not failing.isEmpty():
+        marked = lookup(rows, failing, layout.run_keys, spread_by=layout.position)
+        rows = materialize(marked.where(F.isnull("_overflows")).drop("_overflows"))
+    return Verdicts(rows, failing.drop("_overflows"))
