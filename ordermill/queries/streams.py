@@ -8,16 +8,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.dates import day_of
 from ordermill.operators.pricing import price_orders
 from ordermill.operators.summaries import with_amounts
 from ordermill.plans.ledger import Ledger
 from ordermill.queries.loads import new_store
 from ordermill.queries.validation import REJECTION_LIMIT
+from ordermill.sinks.raw_files import write_files
 from ordermill.sources.warehouse import EXTRA_FIELDS, FEED_LAYOUT, Warehouse
+from ordermill.storage.scratch import scratch_folder, scratch_scope
 from ordermill.streaming.corrections import correction_match_writer, latest_order_writer
 from ordermill.streaming.loading import replay, split_into_ranges
 from ordermill.streaming.monitoring import quality_window_writer
-from ordermill.streaming.orders import summary_writer, upload_writer, validation_writer
+from ordermill.streaming.orders import (
+    summary_writer,
+    upload_writer,
+    validation_writer,
+    watch_folder,
+)
 
 BATCHES = 3
 
@@ -48,12 +56,21 @@ def stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files, records and revenue per day of receipt, kept current as the uploads arrive."""
+    """Files, records and revenue per day of receipt, kept current as uploads land in a folder.
+
+    A file's name carries its day of receipt, and a lost file lands as an empty one.
+    """
     store, uploads = new_store(spark), Warehouse(spark, data_dir).table("order_files")
-    replay(
-        lambda files: upload_writer(files, store, extra_fields=EXTRA_FIELDS),
-        split_into_ranges(uploads, "file_id", BATCHES),
-    )
+    name = F.format_string("%s_%d.csv", day_of("received_at"), "file_id")
+    files = uploads.withColumns({"file_name": name, "file_bytes": F.nvl("file_bytes", F.lit(b""))})
+    day = F.regexp_extract("file_id", "([^/_]+)_[^/]+$", 1).cast("date")
+    with scratch_scope(spark):
+        landing = str(scratch_folder(spark, "landing"))
+        for delivery in split_into_ranges(files, "file_id", BATCHES):
+            write_files(delivery, landing)
+            watched = watch_folder(spark, landing).withColumn("received_at", day)
+            writer = upload_writer(watched, store, extra_fields=EXTRA_FIELDS)
+            writer.trigger(availableNow=True).start().awaitTermination()
     return store.read("daily_intake").drop("revenue_cents")
 
 

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from urllib.parse import urlsplit
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.storage.paths import SharedPath
+
 
 def write_files(uploads: DataFrame, folder: str) -> None:
     """Write each row's ``file_bytes`` to ``folder`` under its unique ``file_name``, byte for byte.
@@ -19,15 +19,15 @@ def write_files(uploads: DataFrame, folder: str) -> None:
     it is complete, which makes a retried task harmless. Rows without bytes have no file.
 
     Args:
-        folder: A mounted path, or a URI that Arrow supports, such as ``hdfs://`` or ``s3://``.
+        folder: A path as Spark reads it, on a file system that Arrow supports as well.
     """
-    file_system, root = _resolve(str(folder))
+    file_system, root = SharedPath(uploads.sparkSession, str(folder)).for_tasks()
     file_system.create_dir(root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"]):
-                if "/" in name or name.startswith((".", "_")):
+                if "/" in name or name.startswith("."):
                     raise ValueError(f"not a plain, visible file name: {name!r}")
                 draft = f"{root}/.{uuid4().hex}"
                 with file_system.open_output_stream(draft, compression=None) as stream:
@@ -37,10 +37,3 @@ def write_files(uploads: DataFrame, folder: str) -> None:
 
     present = uploads.where(F.isnotnull("file_bytes")).select("file_name", "file_bytes")
     present.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
-
-
-def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    parts = urlsplit(location)
-    if parts.scheme in ("", "file"):
-        return fs.LocalFileSystem(), parts.path
-    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))

@@ -18,13 +18,15 @@ from ordermill.operators.rules import FAULT_MASK
 from ordermill.operators.summaries import refresh_summary
 from ordermill.operators.validate import accepted_rows, id_owners
 from ordermill.plans.batch_runs import FILE_LAYOUT
-from ordermill.plans.judging import judge
+from ordermill.plans.judging import judge, refuse_overflowing
 from ordermill.plans.ledger import Ledger
+from ordermill.sources.folders import list_files, with_file_bytes
 from ordermill.sources.uploads import inspect_uploads, refusal_cause, upload_records
 from ordermill.storage.scratch import materialize
 from ordermill.storage.tables import Append, Change, Replace, Snapshot, TableStore
 from ordermill.streaming.loading import STREAM_LOAD_ID, batch_writer, store_writer
 
+_FOLDER = "landing_folder"
 _PRICED_FIELDS = ("order_id", "order_date", "quantity", "unit_price", "status")
 _INTAKE_SUMS = ("file_count", "refused_files", "total_orders", "rejected_records", "revenue_cents")
 
@@ -67,21 +69,15 @@ def summary_writer(
 
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that appear in a landing folder, as uploads whose ``file_id`` is their path.
+    """A stream in which every micro-batch lists a landing folder, for ``upload_writer``.
 
-    Move each file in once it is complete. Spark does not report files of zero bytes.
+    No file is missed for its size, age or name, except that a name with a leading dot marks it as
+    unfinished. Move or rename each file once it is complete. Its path is its ``file_id``. Give the
+    writer a trigger, or it looks again at once.
     """
-    schema = "path string, modificationTime timestamp, length long, content binary"
-    return (
-        spark.readStream.format("binaryFile")
-        .schema(schema)
-        .load(str(folder))
-        .select(
-            F.col("path").alias("file_id"),
-            F.col("modificationTime").alias("received_at"),
-            F.col("content").alias("file_bytes"),
-        )
-    )
+    looks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
+    listings = list_files(looks.option("numPartitions", 1).load(), folder)
+    return listings.withColumn(_FOLDER, F.lit(str(folder)))
 
 
 def upload_writer(
@@ -96,16 +92,18 @@ def upload_writer(
     cause of a refusal, and ``daily_intake`` holds the totals per day of receipt.
 
     Args:
-        uploads: A stream with a unique ``file_id``, ``received_at`` and ``file_bytes``.
+        uploads: A stream of ``file_id``, ``received_at`` and ``file_bytes``, or ``watch_folder``.
+            A file whose id came in an earlier micro-batch is passed over.
     """
 
     def plan(stored: Snapshot, batch: DataFrame) -> dict[str, Change]:
-        inspected = materialize(inspect_uploads(batch))
+        if (arrivals := _new_files(stored, batch)) is None:
+            return {}
+        inspected = materialize(inspect_uploads(arrivals))
         records = materialize(upload_records(inspected, "file_id", extra_fields))
         verdicts = judge(records, settings, FILE_LAYOUT)
-        files = inspected.select(
-            "file_id", "received_at", "outcome", refusal_cause().alias("cause")
-        )
+        outcomes = ["file_id", "received_at", "outcome", refusal_cause().alias("cause")]
+        files = refuse_overflowing(inspected.select(*outcomes), verdicts.overflowing)
         intake = _daily_intake(stored.get("daily_intake"), files, verdicts.rows)
         return {
             "files": Append(files),
@@ -117,12 +115,23 @@ def upload_writer(
     return store_writer(uploads, store, plan)
 
 
+def _new_files(stored: Snapshot, batch: DataFrame) -> DataFrame | None:
+    """The files that have no outcome yet, with their bytes. A listed file is read only now."""
+    new = materialize(batch)
+    if (known := stored.get("files")) is not None:
+        new = materialize(not_in(new, known, ["file_id"]))
+    if (first := new.drop("file_bytes").first()) is None:
+        return None
+    return with_file_bytes(new.drop(_FOLDER), first[_FOLDER]) if _FOLDER in first else new
+
+
 def _daily_intake(stored: DataFrame | None, files: DataFrame, judged: DataFrame) -> DataFrame:
     runs = judged.groupBy("file_id").agg(*row_counts(), *revenue_sums())
     parts = (
         files.join(runs, "file_id", "left")
         .withColumn("file_count", F.lit(1))
         .withColumn("refused_files", (F.col("outcome") != "ok").cast("int"))
+        .withColumn("revenue_cents", F.col("revenue_cents").cast("decimal(38,0)"))
         .select(F.to_date("received_at").alias("received_date"), *_INTAKE_SUMS)
     )
     if stored is not None:

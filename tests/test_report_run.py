@@ -158,6 +158,7 @@ def test_a_folder_is_one_input_and_unusable_files_are_listed(spark, tmp_path):
         "2.csv": csv_bytes(f"note,{HEADER}", f",{record()}", f"again,{record()}"),
         "3.csv": b"",
         "4.csv": csv_bytes(HEADER.replace("status", "state"), record()),
+        "_5.csv": csv_bytes(HEADER, record(order_id="")),
     }
     (tmp_path / "in").mkdir()
     for name, content in contents.items():
@@ -167,6 +168,7 @@ def test_a_folder_is_one_input_and_unusable_files_are_listed(spark, tmp_path):
     assert rows_of(rejected, "file_name", "record_no", "rejection_reasons") == [
         ("2.csv", 1, "duplicate_row;duplicate_order_id"),
         ("2.csv", 2, "duplicate_order_id"),
+        ("_5.csv", 1, "missing_order_id"),
     ]
     assert rows_of(published.read("refused_files")) == [
         ("3.csv", "empty"),

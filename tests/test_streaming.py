@@ -1,5 +1,6 @@
 """Streams that are stopped, repeat a micro-batch, or get their rows late."""
 
+import os
 from decimal import Decimal
 from pathlib import Path
 
@@ -87,6 +88,28 @@ def test_a_watched_folder_outlives_a_bad_file(spark, store, tmp_path):
     assert (store.read("orders").count(), store.read("quarantine").count()) == (2, 2)
 
 
+def test_no_landed_file_goes_unnoticed_or_is_handled_twice(spark, store, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    good, huge = csv_bytes(HEADER, record()), csv_bytes(HEADER, record(quantity="1e18"))
+    awkward = {"old.csv": good, "empty.csv": b"", "_a.csv": good, "huge.csv": huge, ".draft": good}
+    for arrivals in ({"new.csv": good}, awkward, {}):
+        for name, content in arrivals.items():
+            (landing / name).write_bytes(content)
+        if "old.csv" in arrivals:
+            os.utime(landing / "old.csv", (0, 0))
+        work_off(upload_writer(watch_folder(spark, landing), store))
+    files = rows_of(store.read("files"), "file_id", "cause")
+    assert [(Path(path).name, cause) for path, cause in files] == [
+        ("_a.csv", None),
+        ("empty.csv", "empty"),
+        ("huge.csv", "overflow"),
+        ("new.csv", None),
+        ("old.csv", None),
+    ]
+    assert (store.read("orders").count(), store.snapshot().number) == (3, 2)
+
+
 def test_a_row_reaches_its_windows_however_late_it_is(spark, store):
     def sent(hours, **change):
         return {"delivery_id": 1, "sent_at": hours and at_hour(hours)} | change
