@@ -12,6 +12,7 @@ from ordermill.errors import ReconciliationError
 from ordermill.functions.columns import built_once
 from ordermill.functions.numbers import total
 from ordermill.operators.summaries import MEASURES, summarize
+from ordermill.storage.scratch import lasting_folder, materialize
 
 # One run has at most sixteen mismatches. A batch of runs can have more than a message should hold.
 _MISMATCHES_IN_MESSAGE = 160
@@ -61,14 +62,21 @@ def require_reconciled(
     expected: DataFrame, summaries: Mapping[str, DataFrame], run_keys: Sequence[str] = ()
 ) -> None:
     """Raise one ``ReconciliationError`` that names the mismatches, if there are any."""
-    found = mismatches(compare_totals(expected, summaries, run_keys))
+    require_matching(compare_totals(expected, summaries, run_keys), run_keys)
+
+
+def require_matching(comparison: DataFrame, run_keys: Sequence[str] = ()) -> None:
+    """The same for the rows of ``compare_totals``. The error names a table if they are many."""
+    found = mismatches(comparison)
     run = [F.format_string(f"[{key}=%s]", key) for key in run_keys]
-    first = found.orderBy(*run_keys, "message").limit(_MISMATCHES_IN_MESSAGE)
+    first = found.orderBy(*run_keys, "message").limit(_MISMATCHES_IN_MESSAGE + 1)
     messages = [text for (text,) in first.select(F.concat_ws(" ", *run, "message")).collect()]
-    if len(messages) == _MISMATCHES_IN_MESSAGE:
-        messages.append(f"{found.count()} mismatches in all")
+    table = None
+    if len(messages) > _MISMATCHES_IN_MESSAGE:
+        table = lasting_folder(found.sparkSession, "mismatches")
+        messages[-1] = f"{materialize(found, table).count()} mismatches in all, listed in {table}"
     if messages:
-        raise ReconciliationError("; ".join(messages))
+        raise ReconciliationError("; ".join(messages), table and str(table))
 
 
 @built_once

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.analytics import revenue
 from ordermill.operators.profiles import totals_by_profile
-from ordermill.operators.reconcile import compare_totals, control_totals
+from ordermill.operators.reconcile import compare_totals, control_totals, require_matching
 from ordermill.operators.report import leaders
 from ordermill.operators.summaries import (
     SUMMARIES,
@@ -61,9 +61,15 @@ def revenue_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sixteen comparisons of the four summaries' totals with those of the orders."""
+    """The sixteen comparisons of the four summaries' totals with those of the orders.
+
+    Raises:
+        ReconciliationError: Any of them differs.
+    """
     orders = summable_orders(spark, data_dir)
-    return compare_totals(control_totals(orders), build_summaries(orders))
+    comparison = materialize(compare_totals(control_totals(orders), build_summaries(orders)))
+    require_matching(comparison)
+    return comparison
 
 
 def status_profile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
