@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.operators.report import BREAKDOWNS, HEADLINE_FIGURES
 from ordermill.plans.report_run import RunStamp, prepare_run, run_table_report
 from ordermill.queries.figures import as_json
 from ordermill.queries.runs import new_output
@@ -27,15 +28,9 @@ def sink_summary_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_summary_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main figures of the JSON report, and its revenue by month."""
-    return _written(spark, data_dir, RUN_SUMMARY).select(
-        "source",
-        "total_orders",
-        "acceptance_rate",
-        "total_sales_revenue",
-        "best_selling_product",
-        as_json("monthly_revenue"),
-    )
+    """The JSON report without the times of the run, its breakdowns as JSON objects."""
+    report = _written(spark, data_dir, RUN_SUMMARY)
+    return report.select("run_id", "source", *HEADLINE_FIGURES, *map(as_json, BREAKDOWNS))
 
 
 def publish_report_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +40,6 @@ def publish_report_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _written(spark: SparkSession, data_dir: str, artifact: str) -> DataFrame:
-    stamp = RunStamp.start("typed_orders")
+    stamp = RunStamp.start("typed_orders", run_id="typed")
     table = prepare_run(Warehouse(spark, data_dir).table(stamp.source)).artifacts(stamp)[artifact]
     return publish(spark, new_output(spark), stamp.run_id, {artifact: table}).read(artifact)
