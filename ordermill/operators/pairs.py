@@ -1,17 +1,15 @@
 """Exact counts of the item pairs that share at least a given number of baskets.
 
-No basket is left out or cut short, and none is paired up by a single task:
-
-* A large basket is divided into blocks, and every two blocks meet under a join key of their own.
-* For a huge basket even that is quadratic work, for pairs that mostly occur once. It gets the
-  prefix filter of set similarity joins. If a pair must share ``n`` baskets, each item can sit out
-  its ``n - 1`` largest ones: neither item sits out the smallest basket that they share, so the pair
-  is still found. The baskets that were sat out are then looked up for the found pairs only.
+No basket is left out or cut short, and none is paired up by a single task. Ordinary baskets simply
+yield their pairs. The large ones become a bitmap per item, and a pair gets the large baskets that
+it shares from the intersection of two bitmaps, once and not once per basket. A pair that is in no
+ordinary basket needs two items that each recur in enough large ones. Only such items are paired,
+in blocks of which every two meet under a join key of their own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import lookup, shuffle_partitions
@@ -20,61 +18,64 @@ from ordermill.storage.scratch import materialize
 _PAIR = ["item_a", "item_b"]
 
 
-def frequent_pairs(
-    members: DataFrame, min_baskets: int, block_size: int = 128, huge_size: int = 4096
-) -> DataFrame:
+def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = 128) -> DataFrame:
     """The pairs ``item_a`` < ``item_b`` in at least ``min_baskets`` baskets, with ``pair_baskets``.
 
     Args:
         members: Distinct, non-null pairs of ``basket`` and ``item``.
-        block_size, huge_size: The numbers of items above which a basket is large, and huge. They
-            change how the work is done, never the result.
+        block_size: The number of items above which a basket is large. It changes how the work is
+            done, never the result.
     """
-    size = F.col("size")
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    large_baskets = materialize(sizes.where(size > block_size))
-    (largest,) = large_baskets.agg(F.max(size)).first()
-    if largest is None:
-        counts = _count(_pairs_within(_gather(members, "basket")))
-    else:
-        sized = lookup(members, large_baskets, ["basket"], spread_by=["item"])
-        if largest > huge_size:
-            counts = _count_with_filter(materialize(sized), min_baskets - 1, block_size, huge_size)
-        else:
-            counts = _count_in_blocks(sized, block_size)
-    return counts.where(F.col("pair_baskets") >= min_baskets)
-
-
-def _count_with_filter(
-    members: DataFrame, sit_out: int, block_size: int, huge_size: int
-) -> DataFrame:
-    huge = members.where(F.col("size") > huge_size)
-    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
-    sat_out = huge.withColumn("place", place).where(F.col("place") <= sit_out)
-    playing = members.join(sat_out, ["basket", "item"], "left_anti")
-    found = materialize(_count_in_blocks(playing, block_size))
-
-    missed = sat_out.groupBy("item").agg(F.collect_list("basket"))
-    probes = found.select(*_PAIR)
-    for item in _PAIR:
-        probes = lookup(probes, missed.toDF(item, f"missed_{item}"), [item], _PAIR, how="inner")
-    probes = probes.select(
-        *_PAIR, F.explode(F.array_union("missed_item_a", "missed_item_b")).alias("basket")
+    sizes = members.groupBy("basket").count().where(F.col("count") > block_size)
+    large = materialize(sizes.select("basket", F.monotonically_increasing_id().alias("bit")))
+    is_frequent = F.col("pair_baskets") >= min_baskets
+    if large.isEmpty():
+        return _count(_pairs_within(_gather(members, "basket"))).where(is_frequent)
+
+    members = materialize(lookup(members, large, ["basket"], spread_by=["item"]))
+    in_large = members.where(F.isnotnull("bit"))
+    bitmaps = materialize(_bitmaps(in_large))
+    ordinary = _count(_pairs_within(_gather(members.where(F.isnull("bit")), "basket")))
+    recurring = bitmaps.where(F.col("baskets") >= min_baskets).select("item")
+    others = _pairs_to_try(in_large, recurring, block_size).withColumn("pair_baskets", F.lit(0))
+    counted = _with_large_baskets(ordinary.unionByName(others), bitmaps).where(is_frequent)
+    return counted.groupBy(*_PAIR).agg(F.max("pair_baskets").alias("pair_baskets"))
+
+
+def _bitmaps(in_large: DataFrame) -> DataFrame:
+    """For each item its number of large ``baskets``, and these as a map of 64-bit words."""
+    words = in_large.groupBy("item", F.expr("bit div 64").alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("bits")
+    )
+    return words.groupBy("item").agg(
+        F.sum(F.bit_count("bits")).alias("baskets"),
+        F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("bitmap"),
     )
-    for item in _PAIR:
-        held = huge.select("basket", F.col("item").alias(item))
-        probes = lookup(probes, held, ["basket", item], _PAIR, how="inner")
-    both = found.unionByName(_count(probes))
-    return both.groupBy(*_PAIR).agg(F.sum("pair_baskets").alias("pair_baskets"))
 
 
-def _count_in_blocks(members: DataFrame, block_size: int) -> DataFrame:
-    block_count = F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1))
-    assigned = members.withColumns(
-        {"blocks": block_count, "block": F.pmod(F.xxhash64("item"), block_count)}
+def _pairs_to_try(in_large: DataFrame, recurring: DataFrame, block_size: int) -> DataFrame:
+    """Each pair of recurring items once, or basket by basket if that makes fewer pairs."""
+    held = lookup(in_large, recurring, ["item"], spread_by=["bit"], how="inner")
+    (per_basket,) = held.groupBy("bit").count().agg(F.sum(F.pow("count", 2))).first()
+    if recurring.count() ** 2 <= (per_basket or 0):
+        held = recurring.withColumn("bit", F.lit(0))
+    sizes = held.groupBy("bit").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    assigned = lookup(held, sizes, ["bit"], spread_by=["item"]).withColumns(
+        {"basket": F.col("bit"), "block": F.pmod(F.xxhash64("item"), "blocks")}
     )
     blocks = _gather(assigned, "basket", "blocks", "block")
-    return _count(_pairs_within(blocks).unionByName(_pairs_between(blocks)))
+    return _pairs_within(blocks).unionByName(_pairs_between(blocks))
+
+
+def _with_large_baskets(pairs: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    for item in _PAIR:
+        own = bitmaps.select("item", "bitmap").toDF(item, f"{item}_bitmap")
+        pairs = lookup(pairs, own, [item], spread_by=_PAIR)
+    shared = F.map_zip_with(
+        "item_a_bitmap", "item_b_bitmap", lambda _, a, b: F.zeroifnull(F.bit_count(a.bitwiseAND(b)))
+    )
+    count = F.aggregate(F.map_values(shared), F.lit(0), lambda so_far, more: so_far + more)
+    return pairs.select(*_PAIR, (F.col("pair_baskets") + F.zeroifnull(count)).alias("pair_baskets"))
 
 
 def _gather(members: DataFrame, *block_keys: str) -> DataFrame:

@@ -66,17 +66,14 @@ def test_components_of_long_chains_hubs_and_cycles(spark, as_if_large):
     assert rows_of(found) == sorted(expected)
 
 
-@pytest.mark.parametrize(
-    ("min_baskets", "block_size", "huge_size"),
-    [(3, 100, 100), (3, 5, 100), (3, 5, 8), (2, 1, 1), (1, 5, 5)],
-)
-def test_pair_counts_are_exact_for_any_thresholds(spark, min_baskets, block_size, huge_size):
+@pytest.mark.parametrize(("min_baskets", "block_size"), [(3, 100), (3, 5), (3, 8), (2, 1), (1, 5)])
+def test_pair_counts_are_exact_for_any_thresholds(spark, min_baskets, block_size):
     chance = random.Random(9)
     sizes = [40, 30, 30, 22, 9, 7, *(chance.randint(1, 5) for _ in range(40))]
     baskets = [sorted(chance.sample(range(45), size)) for size in sizes]
     members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     rows = table(spark, "basket long, item long", members)
-    found = frequent_pairs(rows, min_baskets, block_size, huge_size)
+    found = frequent_pairs(rows, min_baskets, block_size)
     counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     assert rows_of(found) == sorted((*pair, n) for pair, n in counts.items() if n >= min_baskets)
 
@@ -85,3 +82,12 @@ def test_the_twenty_billion_pairs_of_a_huge_basket_are_never_formed(spark):
     huge = spark.range(200_000).select(F.explode(F.lit([1, 2])), "id").toDF("basket", "item")
     members = huge.union(table(spark, "basket int, item long", [(3, 17), (3, 150_000), (3, -1)]))
     assert rows_of(frequent_pairs(members, 3)) == [(17, 150_000, 3)]
+
+
+def test_a_pair_is_formed_once_however_many_huge_baskets_hold_it(spark):
+    # 700 baskets share 300 items and have 700 more each: 350 million pairs, one basket at a time.
+    place, basket = F.col("id") % 1000, F.floor(F.col("id") / 1000)
+    item = F.when(place < 300, place).otherwise(F.col("id"))
+    members = spark.range(700_000).select(basket.alias("basket"), item.alias("item"))
+    found = frequent_pairs(members, 3).groupBy("pair_baskets").count()
+    assert rows_of(found) == [(700, 300 * 299 // 2)]
