@@ -14,20 +14,34 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.dates import month_number, month_of
 from ordermill.functions.money import average_amount, to_amount
-from ordermill.functions.numbers import share
-from ordermill.operators.report import revenue_sums
+from ordermill.functions.numbers import divide_half_even, share, total
+from ordermill.operators.report import REVENUE_SUMS, revenue_sums
+from ordermill.storage.scratch import materialize
 
 
 def revenue_cube(orders: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """The report's measures for every subset of ``dimensions``; those outside it are null."""
+    """The report's measures for every subset of ``dimensions``; those outside it are null.
+
+    The orders are summed per customer and finest cell first. A customer has at most one row per
+    cell then, so its coarser levels can be derived within one task and are never shuffled.
+    """
+    added_up = [F.sum(name).alias(name) for name in ("order_count", "units_ordered", *REVENUE_SUMS)]
+    cells = orders.groupBy("customer_id", *dimensions).agg(
+        F.count("*").alias("order_count"), F.sum("quantity").alias("units_ordered"), *revenue_sums()
+    )
+    levels = F.lit(list(range(2 ** len(dimensions))))
+    shown = {
+        name: F.when(F.getbit("level", F.lit(bit)) == 1, F.col(name))
+        for bit, name in enumerate(dimensions)
+    }
     return (
-        orders.cube(*dimensions)
-        .agg(
-            F.count("*").alias("order_count"),
-            F.sum("quantity").alias("units_ordered"),
-            F.count_distinct("customer_id").alias("unique_customers"),
-            *revenue_sums(),
-        )
+        cells.repartition("customer_id")
+        .withColumn("level", F.explode(levels))
+        .withColumns(shown)
+        .groupBy("customer_id", "level", *dimensions)
+        .agg(*added_up)
+        .groupBy("level", *dimensions)
+        .agg(F.count("customer_id").alias("unique_customers"), *added_up)
         .select(
             *dimensions,
             "order_count",
@@ -42,6 +56,44 @@ def revenue_cube(orders: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     )
 
 
+def revenue_bridge(sold: DataFrame, by: str) -> DataFrame:
+    """Explain each month's change in revenue per ``by``, where the month before has orders too.
+
+    Products that sell in only one of the two months are gained or lost. For the others, the volume
+    effect values the change in units at the earlier mean price, and the price effect is the rest.
+
+    Args:
+        sold: The priced orders whose status earns revenue.
+    """
+    sales = materialize(
+        sold.groupBy(by, "product_id", F.trunc("order_date", "month").alias("month")).agg(
+            F.sum("quantity").alias("units"), F.sum("revenue_cents").alias("cents")
+        )
+    )
+    earlier = sales.withColumn("month", F.add_months("month", 1)).withColumnsRenamed(
+        {"units": "old_units", "cents": "old_cents"}
+    )
+    months = sales.select("month").distinct()
+    units, cents, old_units, old_cents = map(F.col, ("units", "cents", "old_units", "old_cents"))
+    moved = divide_half_even(old_cents.cast("decimal(19,0)") * F.abs(units - old_units), old_units)
+    volume = F.when(units < old_units, -moved).when(units >= old_units, moved)
+    parts = {
+        "previous_revenue": old_cents,
+        "gained_revenue": F.when(old_cents.isNull(), cents),
+        "lost_revenue": F.when(cents.isNull(), old_cents),
+        "volume_effect": volume,
+        "price_effect": cents - old_cents - volume,
+        "revenue": cents,
+    }
+    return (
+        sales.join(earlier, [by, "product_id", "month"], "full")
+        .groupBy("month", by)
+        .agg(*(to_amount(total(part)).alias(name) for name, part in parts.items()))
+        .join(months.intersect(months.select(F.add_months("month", 1))), "month")
+        .select(month_of("month").alias("order_month"), by, *parts)
+    )
+
+
 def revenue_growth(orders: DataFrame, by: str) -> DataFrame:
     """Monthly revenue per ``by``, against the month and the year before and for the year so far.
 

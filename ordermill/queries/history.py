@@ -5,8 +5,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill.analytics import customers, entry_errors, products, revenue
+from ordermill.model import REVENUE_STATUSES
 from ordermill.sources.warehouse import Warehouse
 
 # The day on which the history was closed.
@@ -24,6 +26,12 @@ def category_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.revenue_growth(Warehouse(spark, data_dir).history(), by="category")
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's monthly change in revenue, by volume, price, new and lost products."""
+    sold = Warehouse(spark, data_dir).history().where(F.col("status").isin(*REVENUE_STATUSES))
+    return revenue.revenue_bridge(sold, by="category")
+
+
 def rolling_country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's daily revenue, with trailing revenue and active customers."""
     return revenue.rolling_revenue(Warehouse(spark, data_dir).history(), by="country")
