@@ -15,7 +15,7 @@ from ordermill.errors import (
 from ordermill.model import DuplicatePolicy, RowLayout, RunSettings
 from ordermill.plans.report_run import RunResult, run_folder_report, run_report, run_table_report
 from ordermill.session import build_session
-from ordermill.sinks.report_set import current_set
+from ordermill.sinks.report_set import ReportFolder, current_set
 
 __all__ = [
     "DuplicatePolicy",
@@ -24,6 +24,7 @@ __all__ = [
     "OrderJobError",
     "QualityGateError",
     "ReconciliationError",
+    "ReportFolder",
     "RowLayout",
     "RunResult",
     "RunSettings",

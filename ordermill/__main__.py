@@ -7,6 +7,7 @@ import logging
 import sys
 from collections.abc import Sequence
 from dataclasses import fields
+from functools import partial
 
 from ordermill.errors import OrderJobError
 from ordermill.functions.dates import DATE_FORMATS
@@ -29,7 +30,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     _LOG.setLevel(options.log_level)
 
-    job = run_folder_report if options.uploads else run_report
+    on_uploads = partial(run_folder_report, keep_extra_columns=options.keep_extra_columns)
+    job = on_uploads if options.uploads else run_report
     try:
         job(build_session(), options.input, options.output_dir, options.run_id, settings)
     except OrderJobError as error:
@@ -42,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="ordermill",
         description="Turn CSV orders into a reconciled set of revenue reports.",
-        epilog="exit codes: 0 success, 1 quality gate or reconciliation, 2 input, 3 export",
+        epilog="exit codes: 0 success, 1 quality or reconciliation, 2 input or setup, 3 export",
     )
     parser.add_argument("input", help="a CSV file, or a folder or glob of files with one header")
     parser.add_argument(
@@ -50,6 +52,11 @@ def _parser() -> argparse.ArgumentParser:
         action="store_true",
         help="the input is a folder of files with differing headers; set unusable ones aside",
     )
+    parser.add_argument(
+        "--keep-extra-columns",
+        action="store_true",
+        help="with --uploads: publish every extra column as a column of its own",
+    )
     parser.add_argument("--output-dir", default="reports", help="where report sets are published")
     parser.add_argument("--run-id", help="names the run in its report; generated by default")
     parser.add_argument("--log-level", default="INFO", choices=logging.getLevelNamesMapping())
@@ -60,6 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     rules.add_argument("--duplicate-policy", type=DuplicatePolicy, choices=list(DuplicatePolicy))
     formats = f"{', '.join(DATE_FORMATS)} or a Spark datetime pattern"
     rules.add_argument("--date-formats", nargs="+", metavar="FORMAT", help=formats)
+    rules.add_argument("--detect-dates", action="store_true", help="find each file's date format")
 
     gates = parser.add_argument_group("quality gates, applied after publishing")
     gates.add_argument("--strict", action="store_true", help="allow no rejected row")

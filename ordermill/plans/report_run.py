@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 from secrets import token_hex
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +21,11 @@ from ordermill.operators.reconcile import control_totals, require_reconciled
 from ordermill.operators.report import run_figures
 from ordermill.operators.summaries import SUMMARIES, build_summaries, for_publication
 from ordermill.plans.judging import Verdicts, judge
-from ordermill.sinks.report_set import RUN_SUMMARY, ReportSet, publish
+from ordermill.sinks.report_set import RUN_SUMMARY, ReportFolder, ReportSet, publish
 from ordermill.sources.exports import read_orders
 from ordermill.sources.uploads import (
+    extra_column_names,
+    find_extra_fields,
     inspect_uploads,
     read_upload_folder,
     refusal_cause,
@@ -30,6 +33,8 @@ from ordermill.sources.uploads import (
 )
 from ordermill.storage.scratch import materialize, materialize_all, scratch_scope
 
+Output = str | ReportFolder
+
 _LOG = logging.getLogger(__name__)
 
 
@@ -94,7 +99,7 @@ class PreparedRun:
         figures = run_figures(verdicts.rows, self.summaries, run_keys)
         return tables | {RUN_SUMMARY: figures.select(*stamp.columns(), "*")}
 
-    def publish(self, output: str, stamp: RunStamp, **further: DataFrame) -> ReportSet:
+    def publish(self, output: Output, stamp: RunStamp, **further: DataFrame) -> ReportSet:
         """Reconcile, and only then publish the artifacts and any ``further`` tables as one set."""
         self.reconcile()
         stamp.log("summaries agree with the orders")
@@ -125,10 +130,20 @@ def prepare_run(
     return PreparedRun(layout, verdicts, summaries)
 
 
+def prepare_export(
+    spark: SparkSession, input_path: str, settings: RunSettings = DEFAULT_SETTINGS
+) -> PreparedRun:
+    """``prepare_run`` for CSV input. If dates are detected, that is done for each file."""
+    if not settings.detect_dates:
+        return prepare_run(read_orders(spark, input_path), settings)
+    layout = RowLayout(metadata=("source_file",), export_keys=("source_file",))
+    return prepare_run(read_orders(spark, input_path, file_column="source_file"), settings, layout)
+
+
 def run_report(
     spark: SparkSession,
     input_path: str,
-    output: str,
+    output: Output,
     run_id: str | None = None,
     settings: RunSettings = DEFAULT_SETTINGS,
 ) -> RunResult:
@@ -142,32 +157,39 @@ def run_report(
     """
     stamp = RunStamp.start(input_path, run_id)
     with scratch_scope(spark):
-        published = prepare_run(read_orders(spark, input_path), settings).publish(output, stamp)
+        published = prepare_export(spark, input_path, settings).publish(output, stamp)
     return _conclude(published, stamp, settings)
 
 
 def run_table_report(
     raw: DataFrame,
-    output: str,
+    output: Output,
     run_id: str | None = None,
     settings: RunSettings = DEFAULT_SETTINGS,
     position: Sequence[str] = DEFAULT_LAYOUT.position,
     source: str = "table",
+    export_keys: Sequence[str] = (),
 ) -> RunResult:
-    """Like ``run_report``, for a table of text or typed fields that is ordered by ``position``."""
+    """Like ``run_report``, for a table of text or typed fields that is ordered by ``position``.
+
+    Args:
+        export_keys: Columns that name each row's export, for detecting dates. They are no fields.
+    """
     stamp = RunStamp.start(source, run_id)
+    layout = RowLayout(tuple(position), metadata=tuple(export_keys), export_keys=tuple(export_keys))
     with scratch_scope(raw.sparkSession):
-        published = prepare_run(raw, settings, RowLayout(tuple(position))).publish(output, stamp)
+        published = prepare_run(raw, settings, layout).publish(output, stamp)
     return _conclude(published, stamp, settings)
 
 
 def run_folder_report(
     spark: SparkSession,
     folder: str,
-    output: str,
+    output: Output,
     run_id: str | None = None,
     settings: RunSettings = DEFAULT_SETTINGS,
     extra_fields: Sequence[str] = (),
+    keep_extra_columns: bool = False,
 ) -> RunResult:
     """Like ``run_report``, for a folder of uploads that differ in their headers.
 
@@ -176,14 +198,25 @@ def run_folder_report(
 
     Args:
         extra_fields: Columns beyond the order fields that keep a column of their own.
+        keep_extra_columns: Do that for every column of a usable file. A ninth artifact,
+            ``extra_columns``, says which ``column_name`` each was ``published_as``.
     """
     stamp = RunStamp.start(folder, run_id)
+    layout = RowLayout(position=("file_name", "record_no"), export_keys=("file_name",))
     with scratch_scope(spark):
         files = materialize(inspect_uploads(read_upload_folder(spark, folder)))
-        records = materialize(upload_records(files, "file_name", extra_fields))
         refused = files.select("file_name", refusal_cause().alias("cause")).dropna()
-        run = prepare_run(records, settings, RowLayout(position=("file_name", "record_no")))
-        published = run.publish(output, stamp, refused_files=refused.orderBy("file_name"))
+        further = {"refused_files": refused.orderBy("file_name")}
+        if keep_extra_columns:
+            found = sorted({*extra_fields, *find_extra_fields(files)})
+            records = upload_records(files, "file_name", found).drop("other_fields")
+            names = {"column_name": found, "published_as": extra_column_names(found)}
+            text_columns = pa.schema(dict.fromkeys(names, pa.string()))
+            further["extra_columns"] = spark.createDataFrame(pa.table(names, text_columns))
+        else:
+            records = upload_records(files, "file_name", extra_fields)
+        run = prepare_run(materialize(records), settings, layout)
+        published = run.publish(output, stamp, **further)
     return _conclude(published, stamp, settings)
 
 

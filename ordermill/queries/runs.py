@@ -5,17 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.analytics.report_changes import compare_sets
 from ordermill.errors import QualityGateError
-from ordermill.model import RunSettings
+from ordermill.functions.columns import column
+from ordermill.functions.dates import month_of
+from ordermill.functions.money import AMOUNT_TYPE
+from ordermill.functions.numbers import total
+from ordermill.model import DuplicatePolicy, RunSettings
 from ordermill.operators.report import HEADLINE_FIGURES
 from ordermill.plans.batch_runs import run_each_delivery, run_each_file
 from ordermill.plans.report_run import run_folder_report, run_report, run_table_report
 from ordermill.queries.exporting import export_csv
 from ordermill.sinks.raw_files import write_files
-from ordermill.sinks.report_set import RUN_SUMMARY, current_set
+from ordermill.sinks.report_set import RUN_SUMMARY, ReportSet, current_set
 from ordermill.sources.warehouse import EXTRA_FIELDS, FEED_FIELDS, Warehouse
 from ordermill.storage.scratch import scratch_folder
 
+_LOWEST_ID = -(2**63)
 _RUN_COLUMNS = (
     "outcome",
     "exit_code",
@@ -63,16 +69,60 @@ def typed_orders_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def folder_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job on all uploads as one folder of files, and return its monthly summary."""
-    # Shifted to be non-negative and padded, the ids give names that sort as the ids do.
-    number = F.col("file_id").cast("decimal(20,0)") - F.lit(-(2**63))
-    name = F.concat(F.lpad(number.cast("string"), 20, "0"), F.lit(".csv"))
-    folder = str(scratch_folder(spark, "uploads"))
-    uploads = Warehouse(spark, data_dir).table("order_files")
-    write_files(uploads.withColumn("file_name", name), folder)
+    folder = _land_uploads(spark, data_dir)
     result = run_folder_report(spark, folder, new_output(spark), extra_fields=EXTRA_FIELDS)
     return result.published.read("monthly_summary")
 
 
+def extra_columns_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the job on that folder keeping every extra column, and return their published values."""
+    folder, output = _land_uploads(spark, data_dir), new_output(spark)
+    published = run_folder_report(spark, folder, output, keep_extra_columns=True).published
+    extras = (
+        F.struct(F.lit(sent_as or "").alias("column_name"), column(name).alias("extra_value"))
+        for sent_as, name in published.read("extra_columns").collect()
+    )
+    number = F.substring_index("file_name", ".", 1).cast("decimal(20,0)")
+    values = _detail_rows(published).select(
+        (number + F.lit(_LOWEST_ID)).cast("long").alias("file_id"),
+        "record_no",
+        F.inline(F.array(*extras).cast("array<struct<column_name: string, extra_value: string>>")),
+        "order_id",
+        F.coalesce("rejection_reasons", F.lit("")).alias("rejection_reasons"),
+    )
+    return values.where(F.isnotnull("extra_value"))
+
+
+def detected_dates_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the job detecting each delivery's date format, and total its rows by format and month."""
+    feed, settings = Warehouse(spark, data_dir).feed(), RunSettings(detect_dates=True)
+    result = run_table_report(
+        feed.drop("sent_at"), new_output(spark), settings=settings, export_keys=["delivery_id"]
+    )
+    accepted = F.isnull("rejection_reasons")
+    return (
+        _detail_rows(result.published)
+        .groupBy("date_format", month_of("order_date").alias("order_month"))
+        .agg(
+            F.count_if(accepted).alias("valid_orders"),
+            F.count_if(~accepted).alias("rejected_records"),
+            total(F.when(accepted, F.col("quantity").cast("long"))).alias("units_ordered"),
+            total("gross_revenue").cast(AMOUNT_TYPE).alias("gross_revenue"),
+            total("sales_revenue").cast(AMOUNT_TYPE).alias("revenue"),
+        )
+    )
+
+
+def compare_report_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changes in the published tables if a faulty row no longer blocks its order id."""
+    export, lenient = export_feed(spark, data_dir), DuplicatePolicy.FIRST_VALID
+    before, after = (
+        run_report(spark, export, new_output(spark), settings=settings).published
+        for settings in (RunSettings(), RunSettings(duplicate_policy=lenient))
+    )
+    return compare_sets(before, after)
+
+
 def file_report_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job once per upload, and return every run's outcome and headline figures."""
     uploads = Warehouse(spark, data_dir).table("order_files")
@@ -101,3 +151,18 @@ def export_feed(spark: SparkSession, data_dir: str) -> str:
 def new_output(spark: SparkSession) -> str:
     """A new output folder for a run."""
     return str(scratch_folder(spark, "report"))
+
+
+def _land_uploads(spark: SparkSession, data_dir: str) -> str:
+    # Shifted to be non-negative and padded, the ids give names that sort as the ids do.
+    number = F.col("file_id").cast("decimal(20,0)") - F.lit(_LOWEST_ID)
+    name = F.concat(F.lpad(number.cast("string"), 20, "0"), F.lit(".csv"))
+    folder = str(scratch_folder(spark, "uploads"))
+    uploads = Warehouse(spark, data_dir).table("order_files")
+    write_files(uploads.withColumn("file_name", name), folder)
+    return folder
+
+
+def _detail_rows(published: ReportSet) -> DataFrame:
+    accepted, rejected = published.read("cleaned_orders"), published.read("rejected_orders")
+    return accepted.unionByName(rejected, allowMissingColumns=True)

@@ -11,7 +11,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 from urllib.parse import quote
-from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -23,7 +22,7 @@ from ordermill.concurrency import run_together
 from ordermill.errors import ExportError
 from ordermill.sinks.csv_files import read_csv, write_csv
 from ordermill.storage.commits import CommitLog
-from ordermill.storage.paths import SharedPath
+from ordermill.storage.paths import OwnFolders, SharedPath
 
 # The one artifact that is JSON, with an object per run. All others are CSV.
 RUN_SUMMARY = "run_summary"
@@ -56,18 +55,35 @@ class ReportSet:
         return reduce(DataFrame.unionByName, sizes)
 
 
+class ReportFolder:
+    """An output folder that remembers the sets written through it. Pass it in place of a path."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.root = SharedPath(spark, str(path))
+        self.sets = OwnFolders(self.root)
+
+    def __str__(self) -> str:
+        return str(self.root)
+
+    def expire(self) -> None:
+        """Remove the superseded and failed sets of this very object. Call it between runs."""
+        _, entry = CommitLog(self.root / "commits").latest()
+        self.sets.remove_all_but([entry["folder"]] if entry else [])
+
+
 def publish(
-    spark: SparkSession, output: str, run_id: str, artifacts: Mapping[str, DataFrame]
+    spark: SparkSession, output: str | ReportFolder, run_id: str, artifacts: Mapping[str, DataFrame]
 ) -> ReportSet:
     """Write all ``artifacts`` and then make them the current set of the ``output`` folder.
 
     Raises:
         ExportError: Something could not be written. The previous set is still current.
     """
-    root = SharedPath(spark, str(output))
+    target = output if isinstance(output, ReportFolder) else ReportFolder(spark, output)
+    root = target.root
     entry = {
         "run_id": run_id,
-        "folder": f"sets/run-{quote(run_id, safe='')}-{uuid4().hex[:12]}",
+        "folder": target.sets.create(f"sets/run-{quote(run_id, safe='')}-"),
         "schemas": {name: table.schema.jsonValue() for name, table in artifacts.items()},
     }
     folder, log = root / entry["folder"], CommitLog(root / "commits")
