@@ -43,19 +43,25 @@ def spark():
         yield session
 
 
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def tiny_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -100,7 +106,7 @@ def running_comparisons(request, spark):
     selected = [
         item.callspec.params["comparison"]
         for item in request.session.items
-        if "comparison" in item.fixturenames
+        if "comparison" in item.fixturenames and "TEST_DATA_DIR" in os.environ
     ]
     pool = ThreadPoolExecutor(max_workers=3)
     yield {
