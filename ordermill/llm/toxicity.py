@@ -25,7 +25,8 @@ from ordermill.storage.scratch import scratch_scope
 
 _ORDERS = (5, 6, 7)
 _MAX_CANDIDATE_TERMS = 1 << 18
-_TERMS_PER_EXAMPLE = 16
+# An example names so many terms, if they are at least this share as sure as its best.
+_TERMS_PER_EXAMPLE, _NEARLY_AS_SURE = 16, 0.8
 # How far a term must lift the share of toxic texts, from the base rate (0) to certainty (1).
 _LEAST_LIFT = 0.35
 # A standing vote for "clean", so that a few distant neighbours do not convict.
@@ -95,7 +96,7 @@ def fit_toxicity_model(
     """
     with scratch_scope(docs.sparkSession):
         examples = store(_sample(docs, labels, max_examples))
-        ngrams = _most_nominated(examples, _telling_terms(examples), max_terms)
+        ngrams = _most_nominated(examples, *_telling_terms(examples), max_terms)
         tfidf = TfIdf.fit(ngrams, docs)
         rows = examples.select("doc_id", "toxic", tfidf.column().alias("vector")).toArrow()
     rows = rows.sort_by("doc_id")
@@ -118,8 +119,8 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _telling_terms(examples: DataFrame) -> Ngrams:
-    """The n-grams whose texts are surely more often toxic than others, the surest first."""
+def _telling_terms(examples: DataFrame) -> tuple[Ngrams, np.ndarray]:
+    """The n-grams whose texts are surely more often toxic than others, and at least how often."""
     base_rate = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
     toxic, clean = (
         Ngrams(_ORDERS).document_frequencies(examples.where(side)).toDF("term", name)
@@ -134,17 +135,20 @@ def _telling_terms(examples: DataFrame) -> Ngrams:
         .orderBy(at_least.desc(), "term")
         .limit(_MAX_CANDIDATE_TERMS)
     )
-    return Ngrams(_ORDERS, terms.toArrow()["term"].to_numpy())
+    buckets, shares = terms.select("term", at_least).toArrow().columns
+    return Ngrams(_ORDERS, buckets.to_numpy()), shares.to_numpy()
 
 
-def _most_nominated(examples: DataFrame, candidates: Ngrams, size: int) -> Ngrams:
+def _most_nominated(examples: DataFrame, candidates: Ngrams, sure: np.ndarray, size: int) -> Ngrams:
     """Each toxic example names its surest terms, so that a rare language keeps some of its own."""
 
     def nominate(texts: pa.Array) -> pa.Array:
         counts = candidates.counts(texts)
-        terms = counts.columns
-        surest = best_per_group(owners(counts.lengths), -terms, terms, _TERMS_PER_EXAMPLE)
-        return list_array(np.minimum(counts.lengths, _TERMS_PER_EXAMPLE), terms[surest])
+        text, terms, best = owners(counts.lengths), counts.columns, np.zeros(len(texts))
+        np.maximum.at(best, text, sure[terms])
+        named = best_per_group(text, sure[terms], terms, _TERMS_PER_EXAMPLE)
+        named = named[sure[terms[named]] >= _NEARLY_AS_SURE * best[text[named]]]
+        return list_array(np.bincount(text[named], minlength=len(texts)), terms[named])
 
     nominees = F.explode(per_text(nominate, "array<long>")).alias("term")
     named = examples.where("toxic").select(nominees)
@@ -160,7 +164,7 @@ def _without_self(nearest: Neighbours) -> Neighbours:
 
 
 def _votes(nearest: Neighbours, toxic: np.ndarray) -> np.ndarray:
-    """The toxic share of the votes, each weighted by its squared cosine."""
-    weights = nearest.similarity**2
+    """The toxic share of the votes, each weighted by the fourth power of its cosine."""
+    weights = nearest.similarity**4
     convicting = weights * np.append(toxic, False)[nearest.number]
     return convicting.sum(axis=1) / (weights.sum(axis=1) + _BENEFIT_OF_DOUBT)
