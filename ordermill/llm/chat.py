@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from ordermill.llm import chat_template
 from ordermill.llm.chat_template import TOKENS_AROUND_TURN, Turn
+from ordermill.llm.frames import store
 from ordermill.operators.joins import lookup
 from ordermill.operators.sequences import RunningSum, Sequences
 
@@ -132,9 +133,9 @@ def _in_sections(turns: DataFrame, settings: WindowSettings) -> DataFrame:
     short = turns.where(F.col("count").isNull())
     short = short.withColumns({"section": F.lit(0).cast("long"), "new": F.lit(True)})
 
-    # Equal rows are interchangeable, so any number will do for spreading them.
+    # Any number will do for spreading equal rows, if it is stored so that retried tasks agree.
     long = turns.where(F.col("count").isNotNull())
-    long = long.withColumn("tie", F.monotonically_increasing_id())
+    long = store(long.withColumn("tie", F.monotonically_increasing_id()))
     long = Sequences.of(long, ["conversation"], *_ORDER, "tie").scan(rank=RunningSum(F.lit(1))).rows
     number, last = F.col("rank") - 1, F.floor((F.col("count") - 1) / size)
     own, is_system = F.floor(number / size), (number == 0) & (F.col("role") == "system")
