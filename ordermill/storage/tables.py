@@ -13,6 +13,7 @@ from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from posixpath import dirname
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -189,7 +190,8 @@ def _files_holding(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> s
     if not stored.inputFiles():
         return set()
     files = stored.select(*keys, F.substring_index("_metadata.file_path", "/", -5).alias("_file"))
-    return {file for (file,) in matching(files, rows, keys).select("_file").distinct().collect()}
+    holding = matching(files, rows, keys).select("_file").distinct()
+    return {unquote(file) for (file,) in holding.collect()}
 
 
 def _piled_up(files: Mapping[str, int]) -> set[str]:
