@@ -2,8 +2,9 @@
 
 Every vector is filed in the list of its nearest centre. A list is stored as *segments* of bounded
 size, each holding its rotated vectors in column blocks, so a hot vector only makes more segments.
-Queries travel in bundles to the segments of the lists they probe. Their nearest lists are scanned
-first; the k-th best score found there lets ``dimension_scan`` abandon candidates in the others.
+Queries travel in bundles to the segments of the lists they probe. There ``dimension_scan``
+abandons the candidates that cannot reach a query's k-th best score so far. The nearest lists are
+scanned first, which makes that score a high one for all the others.
 """
 
 from __future__ import annotations
@@ -63,11 +64,11 @@ class VectorIndex:
         sample = _sample(rows, max_sample)["vector"]
         space = VectorSpace.fit(sample, dimensions or 1, longest or 1.0, lists, seed)
 
-        segments = store_only_result(rows.sparkSession, partial(_segments, rows, space))
-        numbers, sizes = segments.groupBy("list").agg(F.sum(F.size("ids"))).toArrow().columns
+        stored = store_only_result(rows.sparkSession, partial(_segments, rows, space))
+        numbers, sizes = stored.groupBy("list").agg(F.sum(F.size("ids"))).toArrow().columns
         list_sizes = np.zeros(len(space.centres), np.int64)
         list_sizes[numbers.to_numpy()] = sizes.to_numpy()
-        return cls(space, segments, list_sizes)
+        return cls(space, stored, list_sizes)
 
     def search(
         self, queries: DataFrame, k: int = 20, target_recall: float = 0.97, max_sample: int = 400

@@ -21,6 +21,7 @@ SEGMENT = "list long, part long, ids array<long>, vectors binary, blocks array<b
 BUNDLE = "list long, ids array<long>, vectors binary, floors binary"
 FOUND = "query_id long, vec_id long, score double, list long"
 _VALUES_PER_ROW, _MOST_VECTORS = 1 << 16, 1024
+_OPENING_ROWS_PER_NEIGHBOUR = 4
 
 
 class Vectors(NamedTuple):
@@ -80,7 +81,9 @@ def scan(space: VectorSpace, k: int, batches: Iterator[pa.RecordBatch]) -> Itera
             np.frombuffer(block, np.float32).reshape(len(candidates.ids), -1)
             for block in meeting["segment"]["blocks"].as_py()
         ]
-        limits = space.squared_distances(queries.vectors, np.frombuffer(meeting["floors"].as_py()))
+        brought = np.frombuffer(meeting["floors"].as_py())
+        floors = np.maximum(brought, _opening_floors(queries, candidates, k))
+        limits = space.squared_distances(queries.vectors, floors)
         rotated = column_blocks(space.rotate_queries(queries.vectors))
         distances = adaptive_distances(rotated, blocks, limits)
         yield _best(queries, candidates, distances, k, meeting["list"].as_py())
@@ -96,6 +99,14 @@ def compare_all(
         yield _best(queries, candidates, remoteness, k, segment["list"].as_py())
 
 
+def _opening_floors(queries: Vectors, candidates: Vectors, k: int) -> np.ndarray:
+    """Each query's k-th best score among the first few candidates, for the scan to start from."""
+    opening = slice(_OPENING_ROWS_PER_NEIGHBOUR * k)
+    scores = queries.vectors @ candidates.vectors[opening].T
+    scores[queries.ids[:, None] == candidates.ids[opening]] = -np.inf
+    return np.sort(np.pad(scores, ((0, 0), (k, 0)), constant_values=-np.inf))[:, -k]
+
+
 def _best(
     queries: Vectors, candidates: Vectors, remoteness: np.ndarray, k: int, home: int
 ) -> pa.RecordBatch:
