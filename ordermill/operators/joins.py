@@ -57,15 +57,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def matching(stored: DataFrame, arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``stored`` rows whose key is among the ``arrivals``, without shuffling the others."""
-    return _screened(stored, arrivals, keys).join(arrivals, list(keys), "left_semi")
+    return screened(stored, arrivals, keys).join(arrivals, list(keys), "left_semi")
 
 
 def not_in(arrivals: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``arrivals`` whose key is not ``stored`` yet, without shuffling the other stored keys."""
-    return arrivals.join(_screened(stored.select(*keys), arrivals, keys), list(keys), "left_anti")
+    return arrivals.join(screened(stored.select(*keys), arrivals, keys), list(keys), "left_anti")
 
 
-def _screened(stored: DataFrame, arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:
+def screened(stored: DataFrame, arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows that pass a Bloom filter of the arriving keys: all that match, few others.
 
     The filter is a table of at most ``_FILTER_WORDS`` 64-bit words, so it is always broadcast. It
