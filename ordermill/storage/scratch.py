@@ -6,6 +6,7 @@ of executors, later reads prune its columns, and its size is known rather than e
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -73,6 +74,8 @@ def _checkpoint_root(spark: SparkSession) -> SharedPath:
     if root is None:
         if context.master.partition("[")[0] != "local":
             raise SettingError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="ordermill-"))
+        own_folder = tempfile.TemporaryDirectory(prefix="ordermill-", ignore_cleanup_errors=True)
+        atexit.register(own_folder.cleanup)
+        context.setCheckpointDir(own_folder.name)
         root = context.getCheckpointDir()
     return SharedPath(spark, root)
