@@ -18,8 +18,9 @@ from ordermill.llm.frames import ascii_lower, document_key, store
 from ordermill.operators.joins import fits_broadcast, lookup
 from ordermill.storage.scratch import scratch_folder
 
-# ASCII letters and digits, and everything beyond ASCII.
-_TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Listed one by one, which Java tests by a table lookup. Ranges take several times as long.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_TERM = f"[^{_SEPARATORS}]+"
 _LISTS_TO_INTERSECT = 3
 _ZONE_WORDS = 64
 
