@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import list_array, struct_array
@@ -23,7 +23,7 @@ _ORDERS = (1, 2, 3)
 _LETTER = r"\p{L}"
 _MAX_LANGUAGES = 1000
 _CALIBRATE_ON_EVERY = 5
-_DRAWS = 1 << 40
+_DRAWS, _OVERDRAW = 1 << 52, 1.25
 
 
 @dataclass(frozen=True)
@@ -78,7 +78,7 @@ def fit_language_model(
     if not sizes:
         return LanguageModel([UNDETERMINED], tfidf, np.zeros((1, 0)), 1.0)
     with scratch_scope(docs.sparkSession):
-        sample = store(_sample(labelled, sizes, examples_per_language))
+        sample = _sample(labelled, sizes, examples_per_language)
         held_back = F.col("turn") % _CALIBRATE_ON_EVERY == 0
         examples = store(_examples(sample.where(~held_back), tfidf, len(sizes)))
         weights = training.fit(examples, len(sizes), tfidf.ngrams.width)
@@ -103,16 +103,22 @@ def _widespread_terms(labelled: DataFrame, size: int) -> TfIdf:
 
 
 def _sample(labelled: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
-    """The texts with the lowest hashes in each language. A threshold first spares the shuffle."""
-    thresholds = [_DRAWS * min(1.0, 1.5 * limit / max(size, 1)) for size in sizes.values()]
+    """Each language's ``limit`` texts with the lowest hashes, numbered by their ``turn``.
+
+    A threshold on the hash lets a few more than that through, and only their hashes are ranked.
+    """
+    thresholds = [_DRAWS * min(1.0, _OVERDRAW * limit / max(size, 1)) for size in sizes.values()]
     drawn = labelled.select(
         "text",
         (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int").alias("label"),
         F.pmod(F.xxhash64("text", "lang"), F.lit(_DRAWS)).alias("draw"),
     )
-    likely = drawn.where(F.col("draw") < F.get(F.lit(thresholds), "label")).distinct()
-    turn = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    return likely.withColumn("turn", turn).where(F.col("turn") <= limit)
+    likely = store(drawn.where(F.col("draw") < F.get(F.lit(thresholds), "label")).distinct())
+    hashes = likely.select("label", "draw").toArrow().sort_by("draw").sort_by("label")
+    labels = hashes["label"].to_numpy()
+    turns = np.arange(len(labels)) - np.searchsorted(labels, labels) + 1
+    chosen = hashes.append_column("turn", pa.array(turns)).filter(turns <= limit)
+    return likely.join(F.broadcast(likely.sparkSession.createDataFrame(chosen)), ["label", "draw"])
 
 
 def _examples(sample: DataFrame, tfidf: TfIdf, classes: int) -> DataFrame:
