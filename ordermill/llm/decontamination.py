@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,43 +32,39 @@ def contamination(
         the sorted ``items`` that these come from, ``contaminated``, and as ``n_near`` the words
         inside exact or proximity matches, which shows lightly edited copies.
     """
-    report = _report(docs, benchmark, window, one_in, slop)
-    columns = ["n_words", "n_hit", "items", "contaminated", "n_near"]
-    return report.select(F.col("doc.id").alias("doc_id"), *columns)
+    hits = store_only_result(docs.sparkSession, partial(_hits, docs, benchmark, window, slop))
+    sizes = docs.select(document_key().alias("doc"), term_count(F.col("text")).alias("n_words"))
+    return sizes.join(hits, "doc", "left").select(
+        F.col("doc.id").alias("doc_id"),
+        "n_words",
+        F.zeroifnull("n_hit").alias("n_hit"),
+        F.coalesce("items", F.array()).alias("items"),
+        _is_contaminated(one_in).alias("contaminated"),
+        F.zeroifnull("n_near").alias("n_near"),
+    )
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = 13, one_in: int = 20
 ) -> DataFrame:
     """The rows that ``contamination`` does not call contaminated, with all their columns."""
-    report = _report(docs, benchmark, window, one_in, slop=0)
-    return without_documents(docs, report.where("contaminated").select("doc"))
+    hits = store_only_result(docs.sparkSession, partial(_hits, docs, benchmark, window, slop=0))
+    return without_documents(docs, hits.where(_is_contaminated(one_in)).select("doc"))
 
 
-def _report(
-    docs: DataFrame, benchmark: DataFrame, window: int, one_in: int, slop: int
-) -> DataFrame:
-    if window < 1 or slop < 0:
-        raise ValueError("the window must be positive, and the slop must not be negative")
-    hits = store_only_result(docs.sparkSession, lambda: _hits(docs, benchmark, window, slop))
-    sizes = docs.select(document_key().alias("doc"), term_count(F.col("text")).alias("n_words"))
-    report = sizes.join(hits, "doc", "left").fillna(0, ["n_hit", "n_near"])
-    n_hit = F.col("n_hit")
-    return report.withColumns(
-        {
-            "items": F.coalesce("items", F.array()),
-            "contaminated": (n_hit > 0) & (n_hit * one_in >= F.col("n_words")),
-        }
-    )
+def _is_contaminated(one_in: int) -> Column:
+    return F.coalesce(F.col("n_hit") * one_in >= F.col("doc_terms"), F.lit(False))
 
 
 def _hits(docs: DataFrame, benchmark: DataFrame, window: int, slop: int) -> DataFrame:
-    """``n_hit``, ``n_near`` and ``items`` of the documents that have a match."""
+    """``doc_terms``, ``n_hit``, ``n_near`` and ``items`` of the documents that have a match."""
+    if window < 1 or slop < 0:
+        raise ValueError("the window must be positive, and the slop must not be negative")
     passages = store(_passages(benchmark, window))
     index = PositionalIndex.build(docs, passages.select(F.explode("phrase").alias("term")))
     matches = store(index.find(passages, slop))
     exact = F.col("distance") == 0
-    covered = matches.groupBy("doc").agg(
+    covered = matches.groupBy("doc", "doc_terms").agg(
         _words_covered(exact).alias("n_hit"), _words_covered(F.lit(True)).alias("n_near")
     )
     quoted = lookup(matches.where(exact), passages, ["phrase"], spread_by=["doc"], how="inner")

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.operators.joins import fits_broadcast
 from ordermill.storage.paths import SharedPath
 from ordermill.storage.scratch import materialize, scratch_folder, scratch_scope
 
@@ -33,8 +34,10 @@ def unused_name(table: DataFrame, name: str) -> str:
 def without_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``document_key`` is not in the one-column table ``keys``."""
     own, listed = unused_name(docs, "own_key"), unused_name(docs, "listed_key")
+    folder = scratch_folder(docs.sparkSession, "keys")
+    keys = store(keys.toDF(listed), folder).hint("broadcast" if fits_broadcast(folder) else "merge")
     keyed = docs.withColumn(own, document_key())
-    return keyed.join(keys.toDF(listed), F.col(own) == F.col(listed), "left_anti").drop(own)
+    return keyed.join(keys, F.col(own) == F.col(listed), "left_anti").drop(own)
 
 
 def with_text(docs: DataFrame, text: Column) -> DataFrame:

@@ -3,7 +3,8 @@
 A posting says at which ``position`` of which ``doc`` a ``term`` stands. A phrase is looked up by
 its rarest terms: the postings of the rarest, less that term's offset in the phrase, say where the
 phrase might start, and the lists of the next rarest must agree. The few places that remain are
-checked against the text. Lists meet by document and position, so a common term makes no large task.
+checked against the text, and other texts are not shuffled. Lists meet by document and position, so
+a common term makes no large task.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.columns import with_costly_column
 from ordermill.llm.frames import ascii_lower, document_key, store
-from ordermill.operators.joins import fits_broadcast, lookup
+from ordermill.operators.joins import fits_broadcast, lookup, screened
 from ordermill.storage.scratch import scratch_folder
 
 # Listed one by one, which Java tests by a table lookup. Ranges take several times as long.
@@ -68,22 +69,24 @@ class PositionalIndex:
         from where the exact phrase would have it.
 
         Returns:
-            ``doc``, ``phrase``, the position ``start`` of its first term, and the largest
-            displacement of a term as ``distance``, which is 0 for an exact match.
+            ``doc`` and its number of ``doc_terms``, ``phrase``, the position ``start`` of its first
+            term, and the largest displacement of a term as ``distance``: 0 for an exact match.
         """
         phrases = phrases.select("phrase").distinct()
         phrases = store(phrases.withColumn("phrase_hash", F.xxhash64("phrase")))
         places = self._intersect(store(self._with_probes(phrases)), slop)
+        texts = screened(self.texts, places, ["doc"])
         places = lookup(places, phrases, ["phrase_hash"], spread_by=["doc"], how="inner")
         by_document = places.groupBy("doc").agg(
             F.collect_set(F.struct("phrase", "start")).alias("places")
         )
-        rows = self.texts.join(by_document, "doc")
-        rows = with_costly_column(rows, "terms", terms_of(F.col("text")))
+        rows = with_costly_column(texts.join(by_document, "doc"), "terms", terms_of(F.col("text")))
         checked = F.transform(
             "places", lambda place: place.withField("distance", _distance(place, slop))
         )
-        return rows.select("doc", F.inline(checked)).where(F.col("distance") <= slop)
+        rows = rows.select("doc", F.size("terms").alias("doc_terms"), checked.alias("places"))
+        matches = rows.select("doc", "doc_terms", F.inline_outer("places"))
+        return matches.where(F.col("distance") <= slop)
 
     def _with_probes(self, phrases: DataFrame) -> DataFrame:
         """The ``probes`` of each phrase: its rarest terms in the corpus with their offsets."""
