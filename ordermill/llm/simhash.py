@@ -20,12 +20,19 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.columns import column
 from ordermill.llm.arrays import bounds_of, owners, spans
 from ordermill.llm.bit_slices import BITS, bits_of, close_pairs, from_bits
-from ordermill.llm.frames import document_key, store, store_only_result, unused_name
+from ordermill.llm.frames import (
+    document_key,
+    store,
+    store_only_result,
+    unused_name,
+    without_documents,
+)
 from ordermill.llm.texts import Words, per_text
 from ordermill.operators.components import connected_components, merge_roots
-from ordermill.operators.joins import lookup
+from ordermill.operators.joins import lookup, matching
 
 _HASH_SEED = 42
 _MAX_RADIUS = 16
@@ -62,15 +69,21 @@ def drop_near_duplicates(
     docs: DataFrame, shingle: int = 4, radius: int = 4, chunk_size: int = 2048
 ) -> DataFrame:
     """One whole row of each of the ``near_duplicate_groups``: the one with the smallest id."""
-    key = unused_name(docs, "leader")
 
-    def leaders() -> DataFrame:
+    def surplus() -> DataFrame:
         grouped = _with_leaders(docs, shingle, radius, chunk_size)
-        return grouped.where(F.col("doc") == F.col("leader")).select(F.col("doc").alias(key))
+        counted = grouped.groupBy("doc", (F.col("doc") == F.col("leader")).alias("leads")).count()
+        return counted.where(~F.col("leads") | (F.col("count") > 1))
 
-    kept = store_only_result(docs.sparkSession, leaders)
-    keyed = docs.withColumn(key, document_key())
-    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
+    going = store_only_result(docs.sparkSession, surplus)
+    kept = without_documents(docs, going.select("doc"))
+    # A key cannot tell the repeats of a leading row apart, so all of them go and one comes back.
+    key = unused_name(docs, "leader")
+    repeated = going.where("leads").select(F.col("doc").alias(key))
+    if repeated.isEmpty():
+        return kept
+    repeats = matching(docs.withColumn(key, document_key()), repeated, [key])
+    return kept.union(repeats.dropDuplicates([key]).select(*map(column, docs.columns)))
 
 
 def fingerprint(shingle: int = 4) -> Column:
