@@ -7,20 +7,26 @@ from any that the caller has labelled. No Python runs in the tasks.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.boosting import MAX_FEATURE_VALUE, BoostedTrees, BoostSettings
-from ordermill.llm.frames import ascii_lower, store
+from ordermill.llm.frames import ascii_lower, store, store_only_result
 from ordermill.operators.joins import lookup
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _SUFFIX = r"\.([^./]*)\z"
-_SUFFIXES = ("host_suffix", "path_suffix")
-# A suffix's share of blocked URLs starts from one half, with the weight of so many URLs.
-_SUFFIX_PRIOR = 10
+# The parts of a URL that get statistics of their own, each with its column and its pattern there.
+_AFFIXES = {
+    "host_suffix": ("host", _SUFFIX),
+    "path_suffix": ("path", _SUFFIX),
+    "top_folder": ("path", r"\A/([^/]*)/"),
+}
+# With fewer labelled URLs, the share of blocked ones would give away each one's own label.
+_LEAST_LABELS = 20
 
 
 class UrlRule(NamedTuple):
@@ -59,21 +65,16 @@ def judge_urls(
     """
     parsed = _parsed(pages, "page_id")
     ruled = parsed.withColumn("decision", _decision(rules)).select(*parsed.columns, "decision.*")
-    rows = store(_described(ruled))
-    examples = rows.drop("page_id", "rule")
+    urls = ruled.withColumn("is_page", F.lit(True))
     if labelled is not None:
-        examples = examples.unionByName(store(_described(_parsed(labelled, "verdict"))))
-    features = list(_lexical_features())
-    for suffix in _SUFFIXES:
-        statistics = store(_suffix_statistics(examples, suffix))
-        features += statistics.columns[1:]
-        rows = lookup(rows, statistics, [suffix], spread_by=["page_id", "path"])
-        examples = lookup(examples, statistics, [suffix], spread_by=["host", "path"])
-
-    examples = examples.where(F.col("verdict").isNotNull())
+        urls = urls.unionByName(_parsed(labelled, "verdict"), allowMissingColumns=True)
+    urls = store_only_result(pages.sparkSession, partial(_with_features, urls))
+
+    statistics = (f"{affix}_{figure}" for affix in _AFFIXES for figure in ("count", "blocked"))
+    features, examples = [*_lexical_features(), *statistics], urls.where(F.isnotnull("verdict"))
     trees = BoostedTrees.fit(examples, features, F.col("verdict") == "block", settings)
     guess = F.when(F.col("block_chance") > 0.5, "block").otherwise("allow")
-    judged = rows.withColumn("block_chance", trees.probability())
+    judged = urls.where("is_page").withColumn("block_chance", trees.probability())
     judged = judged.withColumn("verdict", F.coalesce("verdict", guess))
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_chance")
 
@@ -98,14 +99,18 @@ def _decision(rules: Sequence[UrlRule]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
-def _described(parsed: DataFrame) -> DataFrame:
-    """Replace the URL by its lexical features and its suffixes."""
+def _with_features(parsed: DataFrame) -> DataFrame:
+    """Replace the URL by its lexical features and the statistics of its affixes."""
     features = {
         name: F.least(F.floor(value), F.lit(MAX_FEATURE_VALUE)).cast("int")
         for name, value in _lexical_features().items()
     }
-    suffixes = (F.regexp_extract(part, _SUFFIX, 1) for part in ("host", "path"))
-    return parsed.withColumns(features | dict(zip(_SUFFIXES, suffixes))).drop("url")
+    affixes = {name: F.regexp_extract(*where, 1) for name, where in _AFFIXES.items()}
+    described = urls = store(parsed.withColumns(features | affixes).drop("url"))
+    for affix in _AFFIXES:
+        statistics = _affix_statistics(urls, affix)
+        described = lookup(described, statistics, [affix], spread_by=["page_id", "host", "path"])
+    return described.drop(*_AFFIXES)
 
 
 def _lexical_features() -> dict[str, Column]:
@@ -127,13 +132,13 @@ def _lexical_features() -> dict[str, Column]:
     }
 
 
-def _suffix_statistics(urls: DataFrame, suffix: str) -> DataFrame:
-    """How common each suffix is among all URLs, and how often the labelled ones are blocked."""
-    blocked = F.count_if(F.col("verdict") == "block") + _SUFFIX_PRIOR / 2
-    share = blocked / (F.count("verdict") + _SUFFIX_PRIOR)
-    return urls.groupBy(suffix).agg(
-        F.floor(2 * F.log2(F.count("*"))).cast("int").alias(f"{suffix}_count"),
-        F.floor(100 * share).cast("int").alias(f"{suffix}_blocked"),
+def _affix_statistics(urls: DataFrame, affix: str) -> DataFrame:
+    """How common each value is among all URLs, and how often the labelled ones are blocked."""
+    blocked, labelled = F.count_if(F.col("verdict") == "block"), F.count("verdict")
+    share = F.when(labelled >= _LEAST_LABELS, blocked / labelled).otherwise(0.5)
+    return urls.groupBy(affix).agg(
+        F.floor(2 * F.log2(F.count("*"))).cast("int").alias(f"{affix}_count"),
+        F.floor(100 * share).cast("int").alias(f"{affix}_blocked"),
     )
 
 

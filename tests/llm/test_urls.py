@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.llm.boosting import BoostedTrees, BoostSettings
-from ordermill.llm.queries import URL_RULES
+from ordermill.llm.queries import URL_RULES, url_verdicts
 from ordermill.llm.urls import judge_urls
 from tests.building import rows_of, table
 from tests.llm.corpus import in_order, prose, with_clashes
@@ -85,3 +85,9 @@ def test_held_out_urls_are_judged_by_their_looks_without_python(spark):
 def test_without_examples_everything_is_allowed(spark, rows):
     judged = judge_urls(pages(spark, rows), URL_RULES)
     assert rows_of(judged, "verdict", "block_chance") == [("allow", 0.5)] * len(rows)
+
+
+def test_the_trees_of_the_query_have_learnt_the_rules(spark, medium_data):
+    ruled = url_verdicts(spark, medium_data).where("rule IS NOT NULL")
+    (agreement,) = ruled.selectExpr("avg(int((block_chance > 0.5) = (verdict = 'block')))").first()
+    assert agreement > 0.97
