@@ -35,6 +35,11 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
 
 
+def byte_ranges(data: bytes, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
+    """The pieces ``data[start:end]``, made one at a time and without a loop in Python."""
+    return map(data.__getitem__, map(slice, memoryview(starts), memoryview(ends)))
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """The first index of each run of equal neighbours."""
     changed = np.ones(len(values), bool)

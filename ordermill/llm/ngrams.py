@@ -16,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.arrays import SPARSE_VECTOR, SparseRows, owners, run_starts
+from ordermill.llm.arrays import SPARSE_VECTOR, SparseRows, owners
 from ordermill.llm.texts import per_text, text_slices
 
 _BUCKET_BITS = 22
+_LETTERS_AT_ONCE = 1 << 21
 # Two odd multipliers for the rolling hash and for spreading it over the buckets.
 _ROLL, _SPREAD = np.uint32(0x01000193), np.uint32(0x9E3779B1)
 _SPACE = ord(" ")
@@ -45,14 +46,14 @@ class Ngrams:
 
     def counts(self, texts: pa.Array) -> SparseRows:
         """How often each term occurs in each text."""
-        key_type = np.uint32 if len(texts) * self.width < 1 << 32 else np.uint64
-        width = key_type(max(self.width, 1))
-        keys = [row.astype(key_type) * width + term for row, term in self._occurrences(texts)]
-        keys = np.sort(np.concatenate(keys))
-        heads = run_starts(keys)
-        row, term = np.divmod(keys[heads], width)
-        lengths = np.bincount(row.astype(np.int64), minlength=len(texts))
-        return SparseRows(lengths, term.astype(np.int64), np.diff(heads, append=len(keys)))
+        row, letters = _letters(texts)
+        keys, counts = self._count_piece(row, letters)
+        for start in range(_LETTERS_AT_ONCE, len(letters), _LETTERS_AT_ONCE):
+            more_keys, more_counts = self._count_piece(row[start:], letters[start:])
+            keys, places = np.unique(np.append(keys, more_keys), return_inverse=True)
+            counts = np.bincount(places, np.append(counts, more_counts))
+        row, term = np.divmod(keys.astype(np.int64), max(self.width, 1))
+        return SparseRows(np.bincount(row, minlength=len(texts)), term, counts)
 
     def document_frequencies(self, docs: DataFrame) -> DataFrame:
         """For each ``term``, the number of ``documents`` that hold it. Tasks add up their own."""
@@ -69,19 +70,22 @@ class Ngrams:
         per_task = texts.mapInArrow(count, "term long, documents long")
         return per_task.groupBy("term").agg(F.sum("documents").alias("documents"))
 
-    def _occurrences(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each order, the text and the term of every n-gram."""
-        row, letters = _letters(texts)
-        rolling = np.ones(len(letters) + 1, np.uint32)
+    def _count_piece(self, row: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The counts by ``row * width + term`` of the n-grams that start in the first letters."""
+        row, letters = (each[: _LETTERS_AT_ONCE + max(self.orders)] for each in (row, letters))
+        first_key = row.astype(np.min_scalar_type((int(row[-1]) + 1) << _BUCKET_BITS)) * self.width
+        rolling, keys = np.ones(len(letters) + 1, np.uint32), []
         for order in range(1, max(self.orders) + 1):
             rolling = rolling[:-1] * _ROLL + letters[order - 1 :]
             if order in self.orders:
                 terms = ((rolling ^ (rolling >> 15)) * _SPREAD) >> (32 - _BUCKET_BITS)
                 counted = row[: len(terms)] == row[order - 1 :]
+                counted[_LETTERS_AT_ONCE:] = False
                 if self.vocabulary is not None:
                     terms = self._terms.take(terms)
                     counted &= terms < self.width
-                yield row[: len(terms)][counted], terms[counted]
+                keys.append(first_key[: len(terms)][counted] + terms[counted])
+        return np.unique(np.concatenate(keys), return_counts=True)
 
 
 @dataclass(frozen=True)

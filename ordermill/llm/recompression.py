@@ -20,6 +20,7 @@ import numpy as np
 from ordermill.llm.arrays import run_starts, scramble
 
 _ROUNDS = 8
+_WINDOWS_AT_ONCE = 1 << 18
 _RUN_SEED, _PAIR_SEED = np.uint64(1), np.uint64(2)
 
 
@@ -40,22 +41,33 @@ def window_anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarr
     """For the window at each place of ``words``: which symbol is its anchor, and that one's name.
 
     Long symbols are preferred, as they are rarely shared by chance. Neighbouring windows mostly
-    have the very same anchor. Texts may be laid end to end, because nothing outside a window
-    bears on its anchor.
+    have the very same anchor. Nothing outside a window bears on its anchor, so texts may be laid
+    end to end, and a very long one is worked off in overlapping pieces.
     """
+    anchors, names = np.empty(len(words), np.int64), np.empty_like(words)
+    for number, start in enumerate(range(0, len(words), _WINDOWS_AT_ONCE)):
+        stop = start + _WINDOWS_AT_ONCE
+        symbols, symbol_names = _anchors(words[start : stop + window - 1], window)
+        anchors[start:stop] = symbols[:_WINDOWS_AT_ONCE] + (number << 32)
+        names[start:stop] = symbol_names[:_WINDOWS_AT_ONCE]
+    return anchors, names
+
+
+def _anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     long_enough = min(max(window // 4, 2), 15)
     levels = [
         level.take(np.flatnonzero(level.high - level.low <= window))
         for level in _levels(words, long_enough)
     ]
     symbols = Symbols(*map(np.concatenate, zip(*levels)))
+    # By length, then by name, and last by the order of making, which also finds the symbol again.
     merit = (
         np.minimum(symbols.length, long_enough).astype(np.uint64) << 60
         | symbols.name >> 36 << 32
         | np.arange(len(symbols.name), dtype=np.uint64)
     )
     best = _highest_covering(np.maximum(symbols.high - window, 0), symbols.low, merit, len(words))
-    anchors = best.astype(np.uint32)
+    anchors = best.astype(np.uint32).astype(np.int64)
     return anchors, symbols.name[anchors]
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.columns import column
-from ordermill.llm.arrays import bounds_of, owners, spans
+from ordermill.llm.arrays import bounds_of, byte_ranges, owners, spans
 from ordermill.llm.bit_slices import BITS, bits_of, close_pairs, from_bits
 from ordermill.llm.frames import (
     document_key,
@@ -196,6 +196,5 @@ def _shingle_hashes(words: Words, shingle: int) -> tuple[np.ndarray, np.ndarray]
     counts = np.where(widths > 0, words.counts - widths + 1, 0)
     first = spans(words.starts, counts)
     ends = bounds[first + np.repeat(widths, counts)] - 1
-    shingles = map(data.__getitem__, map(slice, bounds[first].tolist(), ends.tolist()))
-    hashes = map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED))
+    hashes = map(xxhash.xxh64_intdigest, byte_ranges(data, bounds[first], ends), repeat(_HASH_SEED))
     return counts, np.fromiter(hashes, np.uint64, len(first))

@@ -2,7 +2,7 @@
 
 ``recompression`` gives every window of words an anchor symbol that all its copies share. The
 consecutive windows of a text that have one anchor form a *stretch*, and only stretches, about one
-for every ten words, are compared across the corpus:
+for every nine words, are compared across the corpus:
 
 1. A stretch whose anchor occurs nowhere else holds no repeated window. The others are suspects.
 2. Suspects with equal words confirm each other as a whole, which settles copies of any number.
@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.arrays import list_array, owners, run_starts, spans, struct_array
+from ordermill.llm.arrays import byte_ranges, list_array, owners, run_starts, spans, struct_array
 from ordermill.llm.frames import document_key, store, store_only_result
 from ordermill.llm.recompression import window_anchors
 from ordermill.llm.texts import Words, map_texts
@@ -155,9 +155,9 @@ def _ranges(rows: pa.RecordBatch) -> tuple[np.ndarray, dict[str, np.ndarray]]:
 
 def _digests(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
     """A digest of each range of words."""
-    data, width = hashes.tobytes(), hashes.itemsize
-    pieces = map(slice, (starts * width).tolist(), ((starts + lengths) * width).tolist())
-    digests = map(xxhash.xxh3_64_intdigest, map(data.__getitem__, pieces))
+    width = hashes.itemsize
+    pieces = byte_ranges(hashes.tobytes(), starts * width, (starts + lengths) * width)
+    digests = map(xxhash.xxh3_64_intdigest, pieces)
     return np.fromiter(digests, np.uint64, len(starts)).view(np.int64)
 
 

@@ -27,6 +27,11 @@ def test_ngram_counts_are_those_of_the_folded_text():
         assert sorted(counts.values[owners(counts.lengths) == number]) == sorted(grams.values())
 
 
+def test_a_text_of_several_million_letters_is_counted_in_pieces_without_loss():
+    counts = Ngrams((1, 3)).counts(pa.array(["", "abc" * 1_500_000]))
+    assert sorted(counts.values[1:]) == [1, 1, 2, *[1_499_999] * 2, *[1_500_000] * 4]
+
+
 def test_the_temperature_undoes_overconfidence():
     rng = np.random.default_rng(0)
     logits = rng.normal(size=(5000, 3))

@@ -49,6 +49,12 @@ def test_a_window_has_the_same_anchor_in_any_context(seed, alphabet, window):
     assert names[0] == names[1] == names[2] == names[3]
 
 
+def test_anchors_do_not_change_where_a_very_long_text_is_cut_into_pieces():
+    words = scramble(np.random.default_rng(0).zipf(1.3, 300_000).astype(np.uint64))
+    whole, tail = window_anchors(words, 35)[1], window_anchors(words[250_000:], 35)[1]
+    assert (whole[250_000:-34] == tail[:-34]).all()
+
+
 def test_anchors_are_sparse_in_ordinary_text():
     words = scramble(np.random.default_rng(1).zipf(1.3, 50_000).astype(np.uint64))
     assert len(np.unique(window_anchors(words, 35)[0])) < len(words) / 6
