@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -71,23 +72,28 @@ def correction_match_writer(
             .select("order_id", "sent_at", "row_pos", "change_id")
             .dropna(subset=["order_id", "sent_at"])
         )
-        days = _days_within_reach(arrivals, within)
+        row_days, correction_days = _days_within_reach(arrivals, within)
         if "events" in stored.schemas:
-            earlier = _within_reach(stored.read("events", days), arrivals, within)
-            events = materialize(arrivals.unionByName(earlier))
+            rows = stored.read("events", row_days).where(~is_correction)
+            earlier = rows.union(stored.read("events", correction_days).where(is_correction))
+            events = materialize(arrivals.unionByName(_within_reach(earlier, arrivals, within)))
         faulty, usable = events.where(~is_correction), events.where(is_correction).distinct()
         matches, day = match_corrections(faulty, usable, within), day_of("sent_at")
-        return {"events": Append(arrivals, day), "matches": Upsert(matches, day, ["row_pos"], days)}
+        return {
+            "events": Append(arrivals, day),
+            "matches": Upsert(matches, day, ["row_pos"], found_in=row_days),
+        }
 
     return store_writer(both, store, plan)
 
 
-def _days_within_reach(arrivals: DataFrame, within: timedelta) -> set[str]:
-    """The calendar days that lie ``within`` the time of an arrival."""
-    ends = (F.to_date(F.col("sent_at") + shift) for shift in (-within, within))
-    spans = arrivals.select(*ends).toDF("first", "last").distinct()
-    days = spans.select(F.explode(F.sequence("first", "last")).alias("day")).distinct()
-    return {day for (day,) in days.select(day_of("day")).collect()}
+def _days_within_reach(arrivals: DataFrame, within: timedelta) -> tuple[set[str], set[str]]:
+    """The days of the rows that the arrivals could correct, and of all corrections for those."""
+    reach = math.ceil(within / timedelta(days=1))
+    shifts = F.explode(F.sequence(F.lit(-reach), F.lit(reach)))
+    near = arrivals.select(F.to_date("sent_at").alias("day")).distinct().withColumn("shift", shifts)
+    days = dict(near.groupBy(day_of(F.date_add("day", "shift"))).min("shift").collect())
+    return {day for day, shift in days.items() if shift <= 0}, set(days)
 
 
 def _within_reach(earlier: DataFrame, arrivals: DataFrame, within: timedelta) -> DataFrame:

@@ -161,3 +161,14 @@ def test_matches_do_not_depend_on_which_side_comes_first(spark, store):
         ("C", None, None),
         ("D", 2, 0),
     ]
+
+
+def test_a_match_survives_a_batch_that_reads_its_day_but_not_its_correction(spark, store):
+    def faulty(order_id, day):
+        return {"order_id": order_id, "sent_at": at_hour(24 * day), "quantity": "0"}
+
+    later = raw_orders(spark, faulty("A", 0), faulty("A", 100), faulty("B", 50), first_pos=2)
+    rows = [raw_orders(spark, faulty("A", 57)), later]
+    fixes = [corrections(spark, (1, 24 * 60, {})), corrections(spark)]
+    replay(lambda raw, fixes: correction_match_writer(raw, fixes, store), rows, fixes)
+    assert by_position(store.read("matches"), "change_id") == [1, None, None, None]
