@@ -71,6 +71,8 @@ def screened(stored: DataFrame, arrivals: DataFrame, keys: Sequence[str]) -> Dat
     The filter is a table of at most ``_FILTER_WORDS`` 64-bit words, so it is always broadcast. It
     lets about one in a hundred other rows through at ten million arrivals, and more beyond that.
     """
+    if stored.select(*keys).dtypes != arrivals.select(*keys).dtypes:
+        raise ValueError(f"the stored and the arriving {', '.join(keys)} differ in type")
     hashed = F.xxhash64(*keys)
     word = F.pmod(hashed, F.lit(_FILTER_WORDS))
     places = (F.shiftright(hashed, at).bitwiseAND(63).cast("int") for at in (32, 40, 48))

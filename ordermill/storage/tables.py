@@ -3,12 +3,12 @@
 A load writes new files and then commits the list of files that make up each table. Stored files
 are never changed, so a stopped load leaves the previous state readable. The commit also records
 the load, so a repeated one changes nothing. A load rewrites only the files that hold a changed key,
-and the small ones that earlier loads have piled up.
+and those of small loads once they have piled up.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
@@ -26,7 +26,7 @@ from ordermill.storage.paths import OwnFolders, SharedPath
 from ordermill.storage.scratch import materialize, scratch_scope
 
 _PERIOD = "stored_period"
-_SMALL_FILE_BYTES = 8 * 1024 * 1024
+_SMALL_BYTES = 128 * 1024 * 1024
 MAX_SMALL_LOADS = 8
 
 
@@ -195,13 +195,13 @@ def _files_holding(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> s
 
 
 def _piled_up(files: Mapping[str, int]) -> set[str]:
-    """The small files of each period that has them from ``MAX_SMALL_LOADS`` loads."""
-    small = defaultdict(list)
+    """The files of the small loads in each period that has ``MAX_SMALL_LOADS`` of them."""
+    sizes = Counter()
     for file, size in files.items():
-        if size < _SMALL_FILE_BYTES:
-            small[_period(file)].append(file)
-    piles = (pile for pile in small.values() if len(set(map(dirname, pile))) >= MAX_SMALL_LOADS)
-    return {file for pile in piles for file in pile}
+        sizes[dirname(file)] += size
+    small = {dirname(file): _period(file) for file in files if sizes[dirname(file)] < _SMALL_BYTES}
+    loads = Counter(small.values())
+    return {file for file in files if loads[small.get(dirname(file))] >= MAX_SMALL_LOADS}
 
 
 def _require_same_shape(before: Snapshot, name: str, change: Change) -> None:
