@@ -111,6 +111,16 @@ def test_every_extra_column_of_the_uploads_comes_back_as_it_was_sent(spark, tmp_
     ]
 
 
+@pytest.mark.parametrize("names", [[], ["*", "a`b", "x\ny", " ", "_metadata", "total_orders"]])
+def test_uploads_may_have_no_extra_columns_or_strangely_named_ones(spark, tmp_path, names):
+    header = HEADER + "".join(f',"{name}"' for name in names)
+    content = csv_bytes(header, record() + ",v" * len(names))
+    uploads = table(spark, "file_id long, file_bytes binary", [(1, content)])
+    uploads.write.parquet(str(tmp_path / "order_files.parquet"))
+    found = rows_of(runs.extra_columns_run(spark, str(tmp_path)), "column_name", "extra_value")
+    assert found == [(name, "v") for name in sorted(names)]
+
+
 def test_extra_columns_survive_a_clash_with_derived_ones(spark):
     raw = raw_orders(spark, {"row_digest": "a", "Fault_Mask": "b", "input_row_digest": "c"})
     kept = ("input_input_row_digest", "input_Fault_Mask", "input_row_digest")
