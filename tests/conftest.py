@@ -77,16 +77,19 @@ def store(spark, tmp_path) -> TableStore:
 @pytest.fixture
 def configure(spark):
     """Sets Spark options for one test."""
-    changed = []
+    before = {}
 
     def apply(settings: dict[str, object]) -> None:
         for name, value in settings.items():
-            changed.append(name)
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, str(value))
 
     yield apply
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
