@@ -109,12 +109,11 @@ def fit_personal_data_model(docs: DataFrame, examples_per_pattern: int = 200) ->
     with scratch_scope(spark):
         schema = f"kind string, votes array<int>, vector {SPARSE_VECTOR}"
         voted = store(map_texts(texts, _voted_candidates, schema))
-        accuracies, labels = _soft_labels(voted)
-        examples = _sample(voted, examples_per_pattern).join(
-            F.broadcast(spark.createDataFrame(labels)), ["kind", "votes"]
-        )
-        examples = examples.select("vector", "draw", F.array(1 - F.col("chance"), "chance"))
-        examples = store(examples.toDF("vector", "draw", "target"))
+        accuracies, soft_labels = _soft_labels(voted)
+        labels = F.broadcast(spark.createDataFrame(soft_labels))
+        sample = _sample(voted, examples_per_pattern).join(labels, ["kind", "votes"])
+        target = F.array(1 - F.col("chance"), "chance").alias("target")
+        examples = store(sample.select("vector", "draw", target))
         against, in_favour = _TRAINING.fit(examples, classes=2, width=_FEATURES)
     return PersonalDataModel(in_favour - against, accuracies)
 

@@ -90,14 +90,12 @@ class PositionalIndex:
 
     def _with_probes(self, phrases: DataFrame) -> DataFrame:
         """The ``probes`` of each phrase: its rarest terms in the corpus with their offsets."""
-        terms = phrases.select("phrase", F.posexplode("phrase").alias("offset", "term"))
+        terms = phrases.select("*", F.posexplode("phrase").alias("offset", "term"))
         counts = self.postings.groupBy("term").count()
-        counted = lookup(terms, counts, ["term"], spread_by=["phrase"]).fillna({"count": 0})
+        counted = lookup(terms, counts, ["term"], spread_by=["phrase_hash"]).fillna({"count": 0})
         by_rarity = F.sort_array(F.collect_list(F.struct("count", "offset", "term")))
-        probes = counted.groupBy("phrase").agg(F.slice(by_rarity, 1, _LISTS_TO_INTERSECT))
-        return probes.toDF("phrase", "probes").select(
-            F.xxhash64("phrase").alias("phrase_hash"), "probes"
-        )
+        probes = F.slice(by_rarity, 1, _LISTS_TO_INTERSECT).alias("probes")
+        return counted.groupBy("phrase_hash", "phrase").agg(probes).drop("phrase")
 
     def _intersect(self, phrases: DataFrame, slop: int) -> DataFrame:
         """The ``doc``, ``phrase_hash`` and ``start`` on which the lists of all probes agree."""
@@ -111,8 +109,8 @@ class PositionalIndex:
 
         # Two terms may be displaced in opposite directions. Zones keep the comparison local.
         reach, position = 2 * slop, F.col("position")
-        zones = F.sequence(_zone(position - reach), _zone(position + reach))
-        zoned = lists.select(F.col("doc").alias("listed"), "term", position, F.explode(zones))
+        zone = F.explode(F.sequence(_zone(position - reach), _zone(position + reach)))
+        zoned = lists.select(F.col("doc").alias("listed"), "term", position, zone.alias("zone"))
         for rank in range(2, _LISTS_TO_INTERSECT + 1):
             probe = F.element_at("probes", F.least(F.lit(rank), F.size("probes")))
             expected = F.col("start") + probe["offset"]
@@ -122,7 +120,7 @@ class PositionalIndex:
                 _zone(expected) == F.col("zone"),
                 F.abs(position - expected) <= reach,
             ]
-            places = places.join(zoned.toDF("listed", "term", "position", "zone"), agrees, "semi")
+            places = places.join(zoned, agrees, "left_semi")
         starts = F.sequence(F.col("start") - slop, F.col("start") + slop)
         return store(places.select("doc", "phrase_hash", F.explode(starts).alias("start")))
 

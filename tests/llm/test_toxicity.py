@@ -1,6 +1,7 @@
 """Toxicity by nearest examples. The insults here are nonsense words made up for the tests."""
 
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -80,3 +81,14 @@ def test_the_query_finds_toxic_documents_that_were_held_out(spark, medium_data):
     assert predicted[toxic == 1].mean() > 0.8
     assert toxic[predicted == 1].mean() > 0.8
     assert score.mean() == pytest.approx(toxic.mean(), abs=0.03)
+
+
+def test_held_out_labels_do_not_reach_any_score(spark, tiny_data, tmp_path):
+    marks = rows_of(spark.read.parquet(f"{tiny_data}/labels.parquet"), "doc_id", "toxic")
+    flipped = [(at, toxic ^ (zlib.crc32(b"%d" % at) % 5 == 0)) for at, toxic in marks]
+    labels(spark, flipped).write.parquet(str(tmp_path / "labels.parquet"))
+    (tmp_path / "documents.parquet").symlink_to(f"{tiny_data}/documents.parquet")
+    assert flipped != marks
+    assert rows_of(queries.toxicity_scores(spark, str(tmp_path))) == rows_of(
+        queries.toxicity_scores(spark, tiny_data)
+    )
