@@ -13,7 +13,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, batched, groupby
+from itertools import accumulate, batched, chain, groupby, islice
 from operator import itemgetter
 from pathlib import Path
 
@@ -34,7 +34,16 @@ TokenCounter = Callable[[str], int]
 
 _DEFAULT_TOKENIZER = "piece_bpe_32k.model"
 _ROWS_AT_ONCE = 256
+_WINDOWS_HELD = 256
 _ORDER = ("unnumbered", "turn", "role", "text")
+_WINDOW = (
+    "first_turn: long, next_turn: long, context_turns: int, n_tokens: long, text: string, "
+    "loss_mask: array<struct<start: long, end: long>>"
+)
+_DIGEST = (
+    "n_turns: long, turns_sha256: binary, loss_chars: long, loss_sha256: binary, "
+    "formatted_chars: long"
+)
 
 
 class PieceCounter:
@@ -83,9 +92,10 @@ def format_conversations(
     gets a window above the budget. Other columns are ignored, and no rows give no windows.
 
     Returns:
-        One row per window: ``conv_id``, the number ``first_turn`` of its first new turn from 0,
-        the number of ``context_turns`` before that, ``n_tokens``, the formatted ``text``, and the
-        ``loss_mask`` as ranges of code points in it.
+        One row per window: ``conv_id``, the number ``first_turn`` of its first new turn from 0 and
+        that of the next window as ``next_turn`` (null in the last), the number of ``context_turns``
+        before the new ones, ``n_tokens``, the formatted ``text``, and the ``loss_mask`` as ranges
+        of code points in it.
     """
     turns = conversations.select(
         F.struct("conv_id").alias("conversation"),
@@ -97,36 +107,42 @@ def format_conversations(
         _in_sections(turns, settings)
         .repartition("conversation", "section")
         .groupBy("conversation", "section")
-        .agg(F.sort_array(F.collect_list(F.struct("new", *_ORDER))).alias("turns"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("new", *_ORDER))).alias("turns"),
+            F.max("closing").alias("closing"),
+        )
     )
     return _map_rows(
-        sections.select("conversation.conv_id", "section", "turns"),
+        sections.select("conversation.conv_id", "section", "closing", "turns"),
         partial(_windows, count_tokens=count_tokens, settings=settings),
-        "first_turn long, context_turns int, n_tokens long, text string, "
-        "loss_mask array<struct<start: long, end: long>>",
+        _WINDOW,
     )
 
 
 def read_back(windows: DataFrame) -> DataFrame:
     """Digest what the windows of each conversation hold, to prove that formatting lost nothing.
 
-    A digest cannot be split, but a conversation streams through its task window by window.
+    A conversation whose windows lie together and in order is digested where it is. Only the others
+    are shuffled. A digest cannot be split, so each of them streams through one task.
 
     Returns:
         ``conv_id``; ``n_turns`` and ``turns_sha256`` over each new turn's role and text, each
         followed by a line break; ``loss_chars`` and ``loss_sha256`` over the unescaped text under
         the loss masks; and the length of all windows as ``formatted_chars``.
     """
-    return _map_rows(
-        windows.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn"),
-        _digests,
-        "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
-        "formatted_chars long",
+    parts = _map_rows(windows, _digest_in_place, f"digest: struct<{_DIGEST}>, {_WINDOW}")
+    parts = parts.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    digests = _map_rows(parts, _digest_gathered, _DIGEST)
+    return digests.withColumns(
+        {name: F.lower(F.hex(name)) for name in ("turns_sha256", "loss_sha256")}
     )
 
 
 def _in_sections(turns: DataFrame, settings: WindowSettings) -> DataFrame:
-    """Each turn with the ``section`` in which it is ``new``, and again where it is context."""
+    """Each turn with the ``section`` in which it is ``new``, and again where it is context.
+
+    The last section of a conversation is the ``closing`` one.
+    """
     size = settings.section_turns
     long_ones = turns.groupBy("conversation").count().where(F.col("count") > size)
     turns = lookup(turns, long_ones, ["conversation"], spread_by=["turn", "text"])
@@ -143,7 +159,8 @@ def _in_sections(turns: DataFrame, settings: WindowSettings) -> DataFrame:
     sections = F.sequence(own, F.when(is_system, last).otherwise(as_history))
     long = long.withColumn("section", F.explode(sections))
     long = long.withColumn("new", F.col("section") == own)
-    return short.unionByName(long.drop("tie", "rank"))
+    closing = F.coalesce(F.col("section") == last, F.lit(True))
+    return short.unionByName(long.drop("tie", "rank")).withColumn("closing", closing)
 
 
 def _windows(
@@ -155,13 +172,15 @@ def _windows(
         given = sum(not row["new"] for row in section["turns"])
         opening = section["section"] == 0 or given > settings.history_turns
         system = int(opening and turns[0].role == "system")
+        offset = section["section"] * settings.section_turns - given
         for context, new in _spans(costs, given, system, settings):
             shown = [*context, *new]
             text, places = chat_template.render([turns[each] for each in shown])
             targets = zip(new, places[len(context) :])
             yield (
                 section["conv_id"],
-                section["section"] * settings.section_turns + new.start - given,
+                offset + new.start,
+                None if section["closing"] and new.stop == len(turns) else offset + new.stop,
                 len(context),
                 sum(costs[each] for each in shown),
                 text,
@@ -185,28 +204,49 @@ def _spans(
         start = stop
 
 
-def _digests(windows: Iterable[dict]) -> Iterator[tuple]:
+def _digest_in_place(windows: Iterable[dict]) -> Iterator[dict]:
+    """A ``digest`` for each whole conversation that comes in order, and all other windows."""
     for conv_id, own in groupby(windows, itemgetter("conv_id")):
-        turns, loss = hashlib.sha256(), hashlib.sha256()
-        n_turns = loss_chars = formatted_chars = 0
-        for window in own:
-            formatted_chars += len(window["text"])
-            for role, text in chat_template.parse(window["text"])[window["context_turns"] :]:
-                turns.update(f"{role}\n{text}\n".encode())
-                n_turns += 1
-            for place in window["loss_mask"]:
-                text = chat_template.unescape(window["text"][place["start"] : place["end"]])
-                loss.update(text.encode())
-                loss_chars += len(text)
-        yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+        held = list(islice(own, _WINDOWS_HELD))
+        starts, stops = zip(*map(itemgetter("first_turn", "next_turn"), held))
+        if (*starts, None) == (0, *stops):
+            yield {"conv_id": conv_id, "digest": _digest(held)}
+            held = []
+        yield from chain(held, own)
+
+
+def _digest_gathered(parts: Iterable[dict]) -> Iterator[dict]:
+    for (conv_id, digest), own in groupby(parts, itemgetter("conv_id", "digest")):
+        yield {"conv_id": conv_id, **(digest or _digest(own))}
+
+
+def _digest(windows: Iterable[dict]) -> dict:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for window in windows:
+        formatted_chars += len(window["text"])
+        for role, text in chat_template.parse(window["text"])[window["context_turns"] :]:
+            turns.update(f"{role}\n{text}\n".encode())
+            n_turns += 1
+        for place in window["loss_mask"]:
+            text = chat_template.unescape(window["text"][place["start"] : place["end"]])
+            loss.update(text.encode())
+            loss_chars += len(text)
+    return {
+        "n_turns": n_turns,
+        "turns_sha256": turns.digest(),
+        "loss_chars": loss_chars,
+        "loss_sha256": loss.digest(),
+        "formatted_chars": formatted_chars,
+    }
 
 
 def _map_rows(
-    table: DataFrame, compute: Callable[[Iterable[dict]], Iterator[tuple]], columns: str
+    table: DataFrame, compute: Callable[[Iterable[dict]], Iterator[tuple | dict]], columns: str
 ) -> DataFrame:
     """Stream each task's rows through ``compute``, which yields ``conv_id`` and the ``columns``."""
     id_type = table.schema["conv_id"].dataType.simpleString()
-    schema = StructType.fromDDL(f"conv_id {id_type}, {columns}")
+    schema = StructType.fromDDL(f"struct<conv_id: {id_type}, {columns}>")
     row_type = pa.struct(to_arrow_schema(schema))
 
     def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

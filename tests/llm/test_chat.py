@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from ordermill.llm.chat import PieceCounter, WindowSettings, format_conversations, read_back
 from ordermill.llm.chat_template import Turn, escape, parse, render
+from ordermill.storage.scratch import materialize
 from tests.building import rows_of, table
 from tests.llm.corpus import in_order, prose, with_clashes
 
@@ -85,6 +86,26 @@ def test_long_and_odd_conversations_round_trip_within_the_budget(spark, as_if_la
         assert window.n_tokens == sum(5 + len(turn.text.split()) for turn in turns) <= 50
 
 
+def test_windows_are_read_back_alike_however_they_are_laid_out(spark):
+    rng = random.Random(1)
+    lengths = {None: 5, 1: 1, 2: 9, 3: 40, 4: 600}
+    rows = [
+        (conv, turn, ("user", "assistant")[turn % 2], prose(rng, 3))
+        for conv, length in lengths.items()
+        for turn in range(length)
+    ]
+    budget = WindowSettings(max_tokens=18, history_turns=1, section_turns=16)
+    windows = materialize(format_conversations(conversations(spark, rows), lambda text: 1, budget))
+    assert windows.where("next_turn IS NULL").count() == len(lengths)
+    layouts = (
+        windows.coalesce(1).sortWithinPartitions("conv_id", "first_turn"),
+        windows.coalesce(1).sortWithinPartitions("conv_id", "first_turn", ascending=False),
+        windows.repartition(3, "first_turn").sortWithinPartitions("conv_id", "first_turn"),
+    )
+    for layout in layouts:
+        assert rows_of(read_back(layout).drop("formatted_chars")) == list(digests_of_input(rows))
+
+
 def test_no_rows_give_no_windows(spark):
     assert read_back(format_conversations(conversations(spark, []), len)).isEmpty()
 
