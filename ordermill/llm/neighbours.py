@@ -2,9 +2,9 @@
 
 Every vector is filed in the list of its nearest centre. A list is stored as *segments* of bounded
 size, each holding its rotated vectors in column blocks, so a hot vector only makes more segments.
-Queries travel in bundles to the segments of the lists they probe. There ``dimension_scan``
-abandons the candidates that cannot reach a query's k-th best score so far. The nearest lists are
-scanned first, which makes that score a high one for all the others.
+A query travels once to each *shelf* of segments on which it probes a list. There ``dimension_scan``
+abandons the candidates that cannot reach its k-th best score so far. The nearest lists are scanned
+first, which makes that score a high one for all the others.
 """
 
 from __future__ import annotations
@@ -21,12 +21,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm import segments
-from ordermill.llm.arrays import list_array
+from ordermill.llm.arrays import bounds_of, list_array
 from ordermill.llm.frames import store, store_only_result
 from ordermill.llm.vector_space import VectorSpace
+from ordermill.operators.joins import lookup
 
 _VECTORS_AT_ONCE = 256
 _FIRST_PASS_SHARE = 1 / 8
+_SHELVES_PER_CORE = 2
 
 
 class SearchResult(NamedTuple):
@@ -56,7 +58,8 @@ class VectorIndex:
     ) -> VectorIndex:
         """Index every usable row. The centres are fitted on at most ``max_sample`` of them."""
         rows = _usable(embeddings)
-        square = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value)
+        values = F.col("vector").cast("array<double>")
+        square = F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value)
         count, dimensions, longest = rows.agg(
             F.count("*"), F.max(F.size("vector")), F.sqrt(F.max(square))
         ).first()
@@ -104,24 +107,52 @@ class VectorIndex:
         return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
 
     def _scan(self, queries: DataFrame, lists: Column, k: int) -> DataFrame:
-        """The best ``k`` candidates of each segment in the ``lists`` that reach a query's floor."""
-        visits = queries.select(F.explode(lists).alias("list"), "id", "vector", "floor")
-        bundles = (
-            visits.hint("rebalance", "list")
-            .sortWithinPartitions("list", "id")
-            .mapInArrow(partial(segments.bundle_queries, self.space), segments.BUNDLE)
+        """The best ``k`` candidates of each shelf that are in the ``lists`` and reach the floor.
+
+        A shelf is copied for every bundle of its visitors, and a bundle is as large as a full
+        shelf. So neither a hot list nor many queries make a large task.
+        """
+        space, (visits, shelved) = self.space, self._by_shelf(queries.withColumn("lists", lists))
+
+        def scan(bundle: pa.Table, shelf: pa.Table) -> pa.Table:
+            return segments.scan(space, k, bundle, shelf)
+
+        bundle_size = segments.SEGMENTS_PER_SHELF * segments.capacity(space)
+        crowds = visits.groupBy("shelf").agg(F.ceil(F.count("*") / bundle_size).alias("bundles"))
+        visits = lookup(visits, crowds, ["shelf"], spread_by=["id"], how="inner")
+        shelved = lookup(shelved, crowds, ["shelf"], spread_by=["list", "part"], how="inner")
+        visits = visits.withColumn("bundle", F.pmod(F.xxhash64("id"), "bundles"))
+        copies = shelved.withColumn("bundle", F.explode(F.sequence(F.lit(0), F.col("bundles") - 1)))
+        meetings = visits.groupBy("shelf", "bundle").cogroup(copies.groupBy("shelf", "bundle"))
+        return meetings.applyInArrow(scan, segments.FOUND)
+
+    def _by_shelf(self, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Each query with every ``shelf`` that holds some of its ``lists``, and each segment's.
+
+        The shelves of a small index are only partly filled, so that every core gets some.
+        """
+        bounds = bounds_of(-(-self.list_sizes // segments.capacity(self.space)))
+        tasks = _SHELVES_PER_CORE * queries.sparkSession.sparkContext.defaultParallelism
+        per_shelf = int(np.clip(bounds[-1] // tasks, 1, segments.SEGMENTS_PER_SHELF))
+
+        def shelf(number: Column, part: Column | int) -> Column:
+            return F.floor((F.get(F.lit(bounds), number.cast("int")) + part) / per_shelf)
+
+        def ends(number: Column) -> tuple[Column, Column]:
+            return shelf(number, 0), shelf(number + 1, -1)
+
+        visited = F.flatten(F.transform("lists", lambda number: F.sequence(*ends(number))))
+        here = F.filter("lists", lambda number: F.col("shelf").between(*ends(number)))
+        visits = queries.withColumn("shelf", F.explode(F.array_distinct(visited)))
+        return (
+            visits.select("shelf", "id", "vector", "floor", here.alias("lists")),
+            self.segments.withColumn("shelf", shelf(F.col("list"), F.col("part"))),
         )
-        list_size = F.get(F.lit(self.list_sizes), F.col("list").cast("int"))
-        parts = F.ceil(list_size / segments.capacity(self.space))
-        bundles = bundles.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-        stored = self.segments.select("list", "part", F.struct("*").alias("segment"))
-        meetings = bundles.join(stored.hint("merge"), ["list", "part"])
-        return meetings.mapInArrow(partial(segments.scan, self.space, k), segments.FOUND)
 
     def _brute_force(self, sample: pa.Table, k: int) -> DataFrame:
         queries = segments.Vectors.of(self.space, sample)
-        originals = self.segments.select("list", "ids", "vectors")
-        return originals.mapInArrow(partial(segments.compare_all, queries, k), segments.FOUND)
+        compare = partial(segments.compare_all, self.space, queries, k)
+        return self.segments.select("list", "ids", "vectors").mapInArrow(compare, segments.FOUND)
 
     def _probes_needed(self, sample: pa.Table, truth: pa.Table, recall: float) -> int:
         """How many of its nearest lists hold the wanted share of a query's true neighbours."""
@@ -133,7 +164,10 @@ class VectorIndex:
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    """Vectors in single precision stay so, which halves what is stored and shuffled."""
+    single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if single else "array<double>")
+    rows = embeddings.select(F.col("vec_id").cast("long"), vector)
     finite = F.forall("vector", lambda value: value.isNotNull() & (F.abs(value) < math.inf))
     non_zero = F.exists("vector", lambda value: value != 0)
     return rows.toDF("id", "vector").where(F.col("id").isNotNull() & finite & non_zero)

@@ -1,8 +1,8 @@
 """The rows of a vector index, and the work that a task does on them.
 
 A *segment* is a bounded part of one list, with its vectors both as they came and rotated in column
-blocks. A *bundle* is a bounded number of queries that probe one list, each with the *floor* that a
-candidate's score must reach.
+blocks. A *shelf* is a bounded number of consecutive segments. A *bundle* is a bounded number of
+queries that visit one shelf, each with the *floor* that a candidate's score must reach.
 """
 
 from __future__ import annotations
@@ -12,16 +12,27 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from ordermill.llm.arrays import best_per_group, run_starts
+from ordermill.llm.arrays import best_per_group, owners
 from ordermill.llm.dimension_scan import TOLERANCE, adaptive_distances, column_blocks
 from ordermill.llm.vector_space import VectorSpace
 
 SEGMENT = "list long, part long, ids array<long>, vectors binary, blocks array<binary>"
-BUNDLE = "list long, ids array<long>, vectors binary, floors binary"
-FOUND = "query_id long, vec_id long, score double, list long"
+FOUND = (
+    StructType()
+    .add("query_id", "long")
+    .add("vec_id", "long")
+    .add("score", "double")
+    .add("list", "long")
+)
+SEGMENTS_PER_SHELF = 32
 _VALUES_PER_ROW, _MOST_VECTORS = 1 << 16, 1024
 _OPENING_ROWS_PER_NEIGHBOUR = 4
+_QUERIES_AT_ONCE = 512
+_PENDING_ROWS_PER_NEIGHBOUR = 4
+_NOTHING_FOUND = to_arrow_schema(FOUND).empty_table()
 
 
 class Vectors(NamedTuple):
@@ -36,18 +47,22 @@ class Vectors(NamedTuple):
         return cls(rows["id"].to_numpy(), space.matrix(rows["vector"]))
 
     @classmethod
-    def unpack(cls, row: pa.StructScalar) -> Vectors:
-        """From a segment or a bundle."""
-        ids = row["ids"].values.to_numpy()
-        return cls(ids, np.frombuffer(row["vectors"].as_py()).reshape(len(ids), -1))
+    def unpack(cls, space: VectorSpace, segment: pa.StructScalar) -> Vectors:
+        """From a segment, whose length in bytes tells the precision it was packed in."""
+        ids, data = segment["ids"].values.to_numpy(), segment["vectors"].as_py()
+        values = np.frombuffer(data, f"f{len(data) // (len(ids) * space.dimensions)}")
+        return cls(ids, values.astype(np.float64).reshape(len(ids), -1))
 
     def packed(self) -> dict[str, list]:
-        """The columns of one segment or bundle."""
-        return {"ids": [self.ids], "vectors": [self.vectors.tobytes()]}
+        """The columns of one segment, in single precision if that loses nothing."""
+        with np.errstate(over="ignore"):
+            single = self.vectors.astype(np.float32)
+        exact = single if np.array_equal(single, self.vectors) else self.vectors
+        return {"ids": [self.ids], "vectors": [exact.tobytes()]}
 
 
 def capacity(space: VectorSpace) -> int:
-    """The number of vectors that a segment or bundle is made for."""
+    """The number of vectors that a segment is made for."""
     return min(max(_VALUES_PER_ROW // space.dimensions, 1), _MOST_VECTORS)
 
 
@@ -59,46 +74,55 @@ def pack(space: VectorSpace, members: pa.Table) -> pa.Table:
     return pa.table({**place, **own.packed(), "blocks": [blocks]})
 
 
-def bundle_queries(
-    space: VectorSpace, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Bundle rows of ``list``, ``id``, ``vector`` and ``floor`` that come sorted by list."""
-    for batch in batches:
-        new_list = run_starts(batch["list"].to_numpy())
-        cuts = np.union1d(new_list, range(0, len(batch), capacity(space)))
-        for start, length in zip(cuts, np.diff(cuts, append=len(batch))):
-            visits = batch.slice(start, length)
-            queries, floors = Vectors.of(space, visits).packed(), visits["floor"].to_numpy()
-            bundle = {"list": visits["list"][:1], **queries, "floors": [floors.tobytes()]}
-            yield pa.record_batch(bundle)
-
-
-def scan(space: VectorSpace, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each bundle with a ``segment``: its queries' best ``k`` there, by the adaptive scan."""
-    for meeting in (row for batch in batches for row in batch.to_struct_array()):
-        queries, candidates = Vectors.unpack(meeting), Vectors.unpack(meeting["segment"])
-        blocks = [
-            np.frombuffer(block, np.float32).reshape(len(candidates.ids), -1)
-            for block in meeting["segment"]["blocks"].as_py()
-        ]
-        brought = np.frombuffer(meeting["floors"].as_py())
-        floors = np.maximum(brought, _opening_floors(queries, candidates, k))
-        limits = space.squared_distances(queries.vectors, floors)
-        rotated = column_blocks(space.rotate_queries(queries.vectors))
-        distances = adaptive_distances(rotated, blocks, limits)
-        yield _best(queries, candidates, distances, k, meeting["list"].as_py())
+def scan(space: VectorSpace, k: int, bundle: pa.Table, shelf: pa.Table) -> pa.Table:
+    """Each query's best ``k`` on a shelf that are in its ``lists`` and reach its ``floor``."""
+    found = _NOTHING_FOUND
+    for more in _scan_segments(space, k, bundle, shelf) if len(bundle) else ():
+        found = pa.concat_tables([found, pa.table(more)])
+        if len(found) > _PENDING_ROWS_PER_NEIGHBOUR * k * len(bundle):
+            found = _nearest(found, k)
+    return _nearest(found, k)
 
 
 def compare_all(
-    queries: Vectors, k: int, batches: Iterator[pa.RecordBatch]
+    space: VectorSpace, queries: Vectors, k: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """For each segment: the best ``k`` of the ``queries`` there, by brute force."""
     for segment in (row for batch in batches for row in batch.to_struct_array()):
-        candidates = Vectors.unpack(segment)
+        candidates = Vectors.unpack(space, segment)
         remoteness = -queries.vectors @ candidates.vectors.T
         yield _best(queries, candidates, remoteness, k, segment["list"].as_py())
 
 
+def _scan_segments(
+    space: VectorSpace, k: int, bundle: pa.Table, shelf: pa.Table
+) -> Iterator[pa.RecordBatch]:
+    """The adaptive scan of each segment by the queries that probe its list."""
+    visitors, lists = Vectors.of(space, bundle), bundle["lists"].combine_chunks()
+    rotated = column_blocks(space.rotate_queries(visitors.vectors))
+    prober, probed = owners(lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
+    brought = bundle["floor"].to_numpy()
+    for segment in shelf.to_struct_array():
+        home, candidates = segment["list"].as_py(), Vectors.unpack(space, segment)
+        blocks = [
+            np.frombuffer(block, np.float32).reshape(len(candidates.ids), -1)
+            for block in segment["blocks"].as_py()
+        ]
+        probing = prober[probed == home]
+        for start in range(0, len(probing), _QUERIES_AT_ONCE):
+            rows = probing[start : start + _QUERIES_AT_ONCE]
+            queries = Vectors(visitors.ids[rows], visitors.vectors[rows])
+            floors = np.maximum(brought[rows], _opening_floors(queries, candidates, k))
+            limits = space.squared_distances(queries.vectors, floors)
+            distances = adaptive_distances([block[rows] for block in rotated], blocks, limits)
+            yield _best(queries, candidates, distances, k, home)
+
+
+def _nearest(found: pa.Table, k: int) -> pa.Table:
+    keys = (found[name].to_numpy() for name in ("query_id", "score", "vec_id"))
+    return found.take(best_per_group(*keys, k))
+
+
 def _opening_floors(queries: Vectors, candidates: Vectors, k: int) -> np.ndarray:
     """Each query's k-th best score among the first few candidates, for the scan to start from."""
     opening = slice(_OPENING_ROWS_PER_NEIGHBOUR * k)

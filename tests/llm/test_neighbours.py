@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from ordermill.llm import queries
+from ordermill.llm import queries, segments
 from ordermill.llm.dimension_scan import adaptive_distances, column_blocks
 from ordermill.llm.neighbours import VectorIndex
 from tests.building import rows_of, table
@@ -64,6 +64,16 @@ def test_recall_with_uneven_lengths_and_a_third_of_the_rows_equal(spark, as_if_l
     assert result.probes < len(index.list_sizes)
 
 
+def test_crowded_shelves_are_split_and_double_precision_is_kept(spark, as_if_large, monkeypatch):
+    # Lists then span several shelves, and every shelf has several bundles of visitors.
+    monkeypatch.setattr(segments, "capacity", lambda space: 8)
+    monkeypatch.setattr(segments, "SEGMENTS_PER_SHELF", 3)
+    vectors = np.random.default_rng(2).normal(size=(400, 8))
+    rows = table(spark, "vec_id long, embedding array<double>", enumerate(vectors.tolist()))
+    result = VectorIndex.build(rows).search(rows, k=5, target_recall=1.0, max_sample=500)
+    assert recall_of(result.neighbours, vectors, range(400), 5) == 1.0
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     usable = [(1, [1.0, 0.0]), (3, [2.0]), (2, [2.0, 5.0]), (4, [-1.0, 0.0]), (4, [-1.0, 0.0])]
