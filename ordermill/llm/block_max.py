@@ -78,6 +78,7 @@ class BlockMaxIndex:
 def _by_heaviest_term(vectors: SparseRows) -> np.ndarray:
     """The non-empty rows, ordered so that a block holds similar vectors and has tight bounds."""
     filled = np.flatnonzero(vectors.lengths)
-    by_weight = np.lexsort((-vectors.values, owners(vectors.lengths)))
+    held_by_all = np.bincount(vectors.columns)[vectors.columns] == len(filled)
+    by_weight = np.lexsort((-vectors.values, held_by_all, owners(vectors.lengths)))
     heaviest = vectors.columns[by_weight[bounds_of(vectors.lengths)[filled]]]
     return filled[np.argsort(heaviest, kind="stable")]

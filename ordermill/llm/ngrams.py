@@ -13,10 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.arrays import SPARSE_VECTOR, SparseRows, owners
+from ordermill.llm.arrays import SPARSE_VECTOR, SparseRows, bounds_of, owners
 from ordermill.llm.texts import per_text, text_slices
 
 _BUCKET_BITS = 22
@@ -108,9 +109,19 @@ class TfIdf:
         """Weigh the terms by how many of all ``documents`` hold each."""
         return cls(ngrams, 1 + np.log((1 + documents) / (1 + frequencies)))
 
+    def with_pooled_term(self) -> TfIdf:
+        """Add a last term, with an IDF of 1, that counts one n-gram per order and character.
+
+        A vector then shows how much its other terms weigh against the whole text.
+        """
+        return TfIdf(self.ngrams, np.append(self.idf, 1.0))
+
     def vectors(self, texts: pa.Array) -> SparseRows:
-        """One vector per text. It is empty for a text without any term."""
+        """One vector per text. It is empty for a text without any term of ``ngrams``."""
         counts = self.ngrams.counts(texts)
+        if len(self.idf) > self.ngrams.width:
+            pooled = pc.utf8_length(texts).to_numpy().astype(np.int64) * len(self.ngrams.orders)
+            counts = _with_last_term(counts, self.ngrams.width, pooled)
         weights = (1 + np.log(counts.values)) * self.idf[counts.columns]
         row = owners(counts.lengths)
         norms = np.sqrt(np.bincount(row, weights**2, len(counts)))
@@ -121,6 +132,17 @@ class TfIdf:
         return per_text(lambda texts: self.vectors(texts).to_arrow(), SPARSE_VECTOR)
 
 
+def _with_last_term(rows: SparseRows, term: int, values: np.ndarray) -> SparseRows:
+    """Append ``term``, with the row's own one of ``values``, to every row that is not empty."""
+    filled = rows.lengths > 0
+    ends = bounds_of(rows.lengths)[1:][filled]
+    return SparseRows(
+        rows.lengths + filled,
+        np.insert(rows.columns, ends, term),
+        np.insert(rows.values, ends, values[filled]),
+    )
+
+
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The folded characters of all texts, each text between spaces, and the text of each."""
     padded = [f" {text} " for text in texts.to_pylist()]

@@ -3,7 +3,8 @@
 Texts are compared by the exact cosine of their TF-IDF vectors, searched in a block-max inverted
 index. An insult is a tiny part of a text, so a cosine over all terms would find texts on the same
 topic instead. The vectors therefore use only the character n-grams that the labels show to be
-telling, as is usual for nearest-neighbour text classifiers (Yang and Pedersen, 1997).
+telling, as is usual for nearest-neighbour text classifiers (Yang and Pedersen, 1997). One more term
+pools all n-grams, or else a single stray n-gram would fill a vector as a whole insult does.
 """
 
 from __future__ import annotations
@@ -97,11 +98,11 @@ def fit_toxicity_model(
     with scratch_scope(docs.sparkSession):
         examples = store(_sample(docs, labels, max_examples))
         ngrams = _most_nominated(examples, *_telling_terms(examples), max_terms)
-        tfidf = TfIdf.fit(ngrams, docs)
+        tfidf = TfIdf.fit(ngrams, docs).with_pooled_term()
         rows = examples.select("doc_id", "toxic", tfidf.column().alias("vector")).toArrow()
     rows = rows.sort_by("doc_id")
     vectors, toxic = SparseRows.from_arrow(rows["vector"]), rows["toxic"].to_numpy()
-    index = BlockMaxIndex(vectors, ngrams.width)
+    index = BlockMaxIndex(vectors, len(tfidf.idf))
     votes = _votes(_without_self(index.search(vectors, neighbours + 1)), toxic)
     # A text without any neighbour counts as one more clean example.
     scale = PlattScale.fit(np.append(votes, 0), np.append(toxic, False))

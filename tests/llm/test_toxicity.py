@@ -4,12 +4,14 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ordermill.llm import queries
 from ordermill.llm.arrays import SparseRows
 from ordermill.llm.block_max import BlockMaxIndex
 from ordermill.llm.calibration import PlattScale, sigmoid
+from ordermill.llm.ngrams import Ngrams, TfIdf
 from ordermill.llm.toxicity import fit_toxicity_model
 from tests.building import rows_of, table
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
@@ -45,6 +47,16 @@ def test_platt_scaling_recovers_a_logistic_curve_and_never_falls():
     assert PlattScale.fit(scores, ~positive).slope == 0
 
 
+def test_the_pooled_term_weighs_a_word_against_its_whole_text():
+    vocabulary = Ngrams([5]).counts(pa.array(["zorbwit"])).columns
+    plain = TfIdf(Ngrams([5], vocabulary), np.ones(len(vocabulary)))
+    texts = pa.array(["", "zorbwit", "calm", "calm " * 1000 + "zorbwit"])
+    vectors = plain.with_pooled_term().vectors(texts)
+    assert vectors.lengths.tolist() == [0, 6, 0, 6]
+    pooled = 1 + np.log([7, 5007])
+    assert vectors.values[vectors.columns == 5] == pytest.approx(pooled / np.sqrt(pooled**2 + 5))
+
+
 def test_insults_are_found_anywhere_in_a_text_and_come_with_evidence(spark):
     rng = random.Random(0)
     insults = ["zorbwit", "grunkhead", "", "", "", "", "", ""]
