@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,12 +19,16 @@ from ordermill.functions.numbers import divide_half_even, share, total
 from ordermill.operators.report import REVENUE_SUMS, revenue_sums
 from ordermill.storage.scratch import materialize
 
+_CUBE_ROWS_PER_TASK = 500_000
+
 
 def revenue_cube(orders: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """The report's measures for every subset of ``dimensions``; those outside it are null.
 
     The orders are summed per customer and finest cell first. A customer has at most one row per
     cell then, so its coarser levels can be derived within one task and are never shuffled.
+    Spark would size those tasks by what they read, before the levels multiply it, so their number
+    is set from the count of orders instead.
     """
     added_up = [F.sum(name).alias(name) for name in ("order_count", "units_ordered", *REVENUE_SUMS)]
     cells = orders.groupBy("customer_id", *dimensions).agg(
@@ -34,8 +39,10 @@ def revenue_cube(orders: DataFrame, dimensions: Sequence[str]) -> DataFrame:
         name: F.when(F.getbit("level", F.lit(bit)) == 1, F.col(name))
         for bit, name in enumerate(dimensions)
     }
+    tasks = ceil(orders.count() * 2 ** len(dimensions) / _CUBE_ROWS_PER_TASK)
+    cores = orders.sparkSession.sparkContext.defaultParallelism
     return (
-        cells.repartition("customer_id")
+        cells.repartition(max(tasks, cores), "customer_id")
         .withColumn("level", F.explode(levels))
         .withColumns(shown)
         .groupBy("customer_id", "level", *dimensions)
