@@ -47,3 +47,10 @@ def test_runs_per_delivery(spark, tmp_path):
     feed = wide_orders(spark, delivery_id=1).union(wide_orders(spark, 5, delivery_id=2))
     runs = run_each_delivery(feed, deliveries, profiles, tmp_path / "out")
     assert rows_of(runs, "valid_orders", "rejected_records") == [(2, 2), (2, 2)]
+
+
+def test_a_report_run(spark, export, tmp_path):
+    run_report(spark, export, tmp_path / "out")
+    parts = sorted(tmp_path.glob("out/sets/*/cleaned_orders/part-*"))
+    records = [line for part in parts for line in part.read_text().splitlines()[1:]]
+    assert [record[:3] for record in records] == ["1,A", "3,C"]
