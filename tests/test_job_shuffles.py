@@ -54,3 +54,9 @@ def test_a_report_run(spark, export, tmp_path):
     parts = sorted(tmp_path.glob("out/sets/*/cleaned_orders/part-*"))
     records = [line for part in parts for line in part.read_text().splitlines()[1:]]
     assert [record[:3] for record in records] == ["1,A", "3,C"]
+
+
+def test_loads_into_a_ledger(spark, store):
+    for first_pos in (1, 5):
+        Ledger(store, summaries=()).load(f"from {first_pos}", wide_orders(spark, first_pos))
+    assert by_position(store.read("quarantine"), "rejection_reasons") == REASONS + REPEATED
