@@ -60,3 +60,10 @@ def test_loads_into_a_ledger(spark, store):
     for first_pos in (1, 5):
         Ledger(store, summaries=()).load(f"from {first_pos}", wide_orders(spark, first_pos))
     assert by_position(store.read("quarantine"), "rejection_reasons") == REASONS + REPEATED
+
+
+def test_a_feed_added_to_the_order_book(spark, store):
+    book = OrderBook(store)
+    book.open(history(spark, {"order_id": "C"}))
+    book.add_feed("feed", wide_orders(spark))
+    assert rows_of(store.read("orders"), "order_id", "origin") == [("A", "feed"), ("C", "history")]
