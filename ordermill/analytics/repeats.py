@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from ordermill.functions.text import clean_text
 from ordermill.model import DEFAULT_SETTINGS, ORDER_FIELDS, DuplicatePolicy, RowLayout, RunSettings
 from ordermill.operators.duplicates import ROW_DIGEST, first_positions, flag_rows, row_digest
-from ordermill.operators.joins import lookup
+from ordermill.operators.joins import lookup, screened
 from ordermill.operators.rules import is_accepted
-from ordermill.operators.sequences import Previous, RunningSum, Sequences
+from ordermill.operators.sequences import First, RunningSum, Sequences
 from ordermill.operators.validate import check_fields, validate_orders
 from ordermill.storage.scratch import materialize
 
@@ -36,26 +36,20 @@ def duplicate_lineage(raw: DataFrame, settings: RunSettings = DEFAULT_SETTINGS)
     Fields are compared by their normalised values, so a harmless resend changes none.
     """
     rows = _with_clean_id(raw.select("row_pos", "delivery_id", *ORDER_FIELDS))
-    repeated_ids = (
-        rows.groupBy("order_id")
-        .agg(F.min("row_pos").alias("first_row_pos"), F.count("order_id").alias("uses"))
-        .where(F.col("uses") > 1)
-        .drop("uses")
-    )
-    members = lookup(rows, repeated_ids, ["order_id"], spread_by=["row_pos"], how="inner")
+    rows = rows.where(F.isnotnull("order_id"))
+    repeated_ids = rows.groupBy("order_id").count().where(F.col("count") > 1)
+    # The few single rows that pass as well are first occurrences, and so are not returned.
+    members = screened(rows, repeated_ids, ["order_id"])
     compared = [name for name in ORDER_FIELDS if name != "order_id"]
-    as_first = F.when(
-        F.col("row_pos") == F.col("first_row_pos"),
-        F.struct("delivery_id", is_accepted().alias("accepted"), *compared),
-    )
+    as_first = F.struct("row_pos", "delivery_id", is_accepted().alias("accepted"), *compared)
     traced = Sequences.of(check_fields(members, settings), ["order_id"], "row_pos").scan(
-        occurrence=RunningSum(F.lit(1)), first=Previous(as_first)
+        occurrence=RunningSum(F.lit(1)), first=First(as_first)
     )
     changes = (F.when(~F.col(name).eqNullSafe(F.col("first")[name]), name) for name in compared)
     return traced.rows.where(F.col("occurrence") > 1).select(
         "row_pos",
         "order_id",
-        "first_row_pos",
+        F.col("first.row_pos").alias("first_row_pos"),
         "occurrence",
         F.col("first.accepted").alias("first_accepted"),
         (F.col("delivery_id") == F.col("first.delivery_id")).alias("same_delivery"),

@@ -53,6 +53,23 @@ class RunningSum:
         return F.sum(self.value).over(so_far) + F.coalesce(carried, F.lit(0))
 
 
+@dataclass(frozen=True)
+class First:
+    """The non-null ``value`` of the first row in this row's group."""
+
+    value: Column
+
+    def of_slice(self) -> Column:
+        return F.min_by(self.value, _PLACE)
+
+    def carry(self, slice_value: Column, group: WindowSpec) -> Column:
+        return F.first(slice_value).over(_before(group.orderBy(_SLICE)))
+
+    def of_row(self, carried: Column, part: WindowSpec) -> Column:
+        so_far = part.orderBy(_PLACE).rowsBetween(Window.unboundedPreceding, 0)
+        return F.coalesce(carried, F.first(self.value).over(so_far))
+
+
 @dataclass(frozen=True)
 class Previous:
     """The nearest non-null ``value`` before this row in its group."""
