@@ -56,6 +56,13 @@ def test_a_report_run(spark, export, tmp_path):
     assert [record[:3] for record in records] == ["1,A", "3,C"]
 
 
+def test_a_strict_run(spark, export, tmp_path):
+    with pytest.raises(QualityGateError):
+        run_report(spark, export, tmp_path / "out", settings=RunSettings(strict=True))
+    rejected = current_set(spark, tmp_path / "out").read("rejected_orders")
+    assert by_position(rejected, "rejection_reasons") == REASONS
+
+
 def test_loads_into_a_ledger(spark, store):
     for first_pos in (1, 5):
         Ledger(store, summaries=()).load(f"from {first_pos}", wide_orders(spark, first_pos))
