@@ -74,3 +74,10 @@ def test_a_feed_added_to_the_order_book(spark, store):
     book.open(history(spark, {"order_id": "C"}))
     book.add_feed("feed", wide_orders(spark))
     assert rows_of(store.read("orders"), "order_id", "origin") == [("A", "feed"), ("C", "history")]
+
+
+def test_a_run_that_detects_dates(spark, tmp_path):
+    feed = wide_orders(spark, delivery_id=1, order_date="14.03.2025")
+    settings = RunSettings(detect_dates=True)
+    run = run_table_report(feed, tmp_path / "out", settings=settings, export_keys=["delivery_id"])
+    assert by_position(run.published.read("cleaned_orders"), "order_month") == ["2025-03"] * 2
