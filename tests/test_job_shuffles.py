@@ -81,3 +81,12 @@ def test_a_run_that_detects_dates(spark, tmp_path):
     settings = RunSettings(detect_dates=True)
     run = run_table_report(feed, tmp_path / "out", settings=settings, export_keys=["delivery_id"])
     assert by_position(run.published.read("cleaned_orders"), "order_month") == ["2025-03"] * 2
+
+
+def test_a_run_that_is_published_and_then_refused(spark, tmp_path):
+    run = prepare_run(wide_orders(spark))
+    intact = run.publish(tmp_path / "out", RunStamp.start("feed"))
+    damaged = replace(run, summaries=run.summaries | {"month": run.summaries["month"].limit(0)})
+    with pytest.raises(ReconciliationError):
+        damaged.publish(tmp_path / "out", RunStamp.start("feed"))
+    assert current_set(spark, tmp_path / "out") == intact
