@@ -90,3 +90,10 @@ def test_a_run_that_is_published_and_then_refused(spark, tmp_path):
     with pytest.raises(ReconciliationError):
         damaged.publish(tmp_path / "out", RunStamp.start("feed"))
     assert current_set(spark, tmp_path / "out") == intact
+
+
+def test_a_replay_of_the_quarantine(spark, store):
+    ledger = Ledger(store, summaries=())
+    ledger.load("feed", wide_orders(spark))
+    ledger.replay_quarantine("fixes", corrections(spark, (1, 0, {"order_id": "B"})))
+    assert rows_of(ledger.holds(), "order_id", "released") == [("B", True)]
