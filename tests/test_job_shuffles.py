@@ -97,3 +97,10 @@ def test_a_replay_of_the_quarantine(spark, store):
     ledger.load("feed", wide_orders(spark))
     ledger.replay_quarantine("fixes", corrections(spark, (1, 0, {"order_id": "B"})))
     assert rows_of(ledger.holds(), "order_id", "released") == [("B", True)]
+
+
+def test_a_validating_stream(spark, store):
+    ledger = Ledger(store, summaries=())
+    batches = [wide_orders(spark, first_pos) for first_pos in (1, 5)]
+    replay(lambda feed: validation_writer(feed, ledger), batches)
+    assert by_position(store.read("quarantine"), "rejection_reasons") == REASONS + REPEATED
