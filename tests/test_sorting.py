@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from ordermill.operators.sorting import ROWS_PER_RANGE_SETTING, sort_rows
+from ordermill.operators.summaries import MEASURES, for_publication
 from tests.building import table
 from tests.shuffles import rows_shuffled
 
@@ -28,3 +29,16 @@ def test_parcels_give_the_order_and_values_of_a_plain_sort(spark, configure, key
 
 def test_an_empty_table_stays_empty(spark):
     assert sort_rows(spark.range(0), ["id"]).collect() == []
+
+
+def test_a_stored_summary_is_sorted_in_parcels_best_first(spark, configure):
+    configure({ROWS_PER_RANGE_SETTING: 110})
+    chance, labels = random.Random(8), [None, "", "Z", "a", "\uffff", "\N{GRINNING FACE}"]
+    keys = [(run, a, b, c) for run in (None, 1) for a in labels for b in labels for c in labels]
+    records = [(*key, 1, 1, 500, chance.choice([0, 500])) for key in chance.sample(keys, len(keys))]
+    measures = ", ".join(f"{name} long" for name in MEASURES)
+    schema = f"run long, product_id string, product_name string, category string, {measures}"
+    summary = table(spark, schema, records).coalesce(4)
+    published = for_publication("product", summary, ["run"], stored=True)
+    assert published.collect() == for_publication("product", summary, ["run"]).collect()
+    assert rows_shuffled(published) <= 16
