@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill import QualityGateError, RunSettings, current_set, run_table_report
+from ordermill import QualityGateError, RunSettings, current_set, run_report, run_table_report
 from ordermill.operators import joins
 from ordermill.plans import judging
+from ordermill.sinks.csv_files import write_csv
 from ordermill.storage.scratch import materialize
 from tests.building import by_position, raw_orders
 from tests.shuffles import CARRIED, REASONS, rows_shuffled, wide_orders
@@ -41,3 +42,10 @@ def test_a_strict_run(spark, feed, tmp_path):
     published = current_set(spark, tmp_path / "out")
     assert by_position(published.read("rejected_orders"), "rejection_reasons") == REASONS
     assert published.read("cleaned_orders").count() == SINGLES + 2
+
+
+def test_a_run_on_an_export(spark, feed, tmp_path):
+    write_csv(feed.orderBy("row_pos").drop("row_pos"), tmp_path / "export")
+    run = run_report(spark, tmp_path / "export", tmp_path / "out")
+    assert run.report["valid_orders"] == SINGLES + 2
+    assert by_position(run.published.read("rejected_orders"), "rejection_reasons") == REASONS
