@@ -23,7 +23,7 @@ from ordermill.concurrency import run_together
 from ordermill.operators.joins import matching
 from ordermill.storage.commits import CommitLog
 from ordermill.storage.paths import OwnFolders, SharedPath
-from ordermill.storage.scratch import materialize, scratch_scope
+from ordermill.storage.scratch import DENSE_PARQUET, materialize, scratch_scope
 
 _PERIOD = "stored_period"
 _SMALL_BYTES = 128 * 1024 * 1024
@@ -32,10 +32,15 @@ MAX_SMALL_LOADS = 8
 
 @dataclass(frozen=True)
 class Append:
-    """Add rows to a table. If it is stored by ``period``, that gives each row's month or day."""
+    """Add rows to a table. If it is stored by ``period``, that gives each row's month or day.
+
+    Attributes:
+        dense: Compress harder. Not for a table that is broadcast on its file size alone.
+    """
 
     rows: DataFrame
     period: Column | None = None
+    dense: bool = False
 
 
 @dataclass(frozen=True)
@@ -44,6 +49,7 @@ class Replace:
 
     rows: DataFrame
     period: Column | None = None
+    dense: bool = False
 
 
 @dataclass(frozen=True)
@@ -58,6 +64,7 @@ class Upsert:
     period: Column
     keys: Sequence[str]
     found_in: Collection[str] | None = None
+    dense: bool = False
 
 
 Change = Append | Replace | Upsert
@@ -176,11 +183,12 @@ class TableStore:
 
         folder = self._written.create(f"tables/{name}/")
         if change.period is None:
-            (rows.hint("rebalance") if replaced else rows).write.parquet(str(self.root / folder))
+            writer = (rows.hint("rebalance") if replaced else rows).write
         else:
             # Rebalancing gathers small periods into few files and splits a large one.
             by_period = rows.withColumn(_PERIOD, change.period).hint("rebalance", _PERIOD)
-            by_period.write.partitionBy(_PERIOD).parquet(str(self.root / folder))
+            writer = by_period.write.partitionBy(_PERIOD)
+        writer.options(**(DENSE_PARQUET if change.dense else {})).parquet(str(self.root / folder))
         written = {f"{folder}/{file}": size for file, size in (self.root / folder).data_files()}
         return {file: size for file, size in files.items() if file not in replaced} | written
 
