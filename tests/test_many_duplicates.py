@@ -49,3 +49,11 @@ def test_a_run_on_an_export(spark, feed, tmp_path):
     run = run_report(spark, tmp_path / "export", tmp_path / "out")
     assert run.report["valid_orders"] == SINGLES + 2
     assert by_position(run.published.read("rejected_orders"), "rejection_reasons") == REASONS
+
+
+def test_a_run_that_detects_dates(feed, tmp_path):
+    feed = feed.withColumns({"delivery_id": F.lit(1), "order_date": F.lit("14.03.2025")})
+    settings = RunSettings(detect_dates=True)
+    run = run_table_report(feed, tmp_path / "out", settings=settings, export_keys=["delivery_id"])
+    months = by_position(run.published.read("cleaned_orders"), "order_month")
+    assert months == ["2025-03"] * (SINGLES + 2)
