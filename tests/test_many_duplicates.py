@@ -1,11 +1,15 @@
 """With too many duplicates to broadcast their flags, jobs still shuffle only the flagged rows."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from ordermill import QualityGateError, RunSettings, current_set, run_report, run_table_report
+from ordermill.errors import ReconciliationError
 from ordermill.operators import joins
 from ordermill.plans import judging
+from ordermill.plans.report_run import RunStamp, prepare_run
 from ordermill.sinks.csv_files import write_csv
 from ordermill.storage.scratch import materialize
 from tests.building import by_position, raw_orders
@@ -57,3 +61,11 @@ def test_a_run_that_detects_dates(feed, tmp_path):
     run = run_table_report(feed, tmp_path / "out", settings=settings, export_keys=["delivery_id"])
     months = by_position(run.published.read("cleaned_orders"), "order_month")
     assert months == ["2025-03"] * (SINGLES + 2)
+
+
+def test_a_run_with_a_damaged_summary(spark, feed, tmp_path):
+    run = prepare_run(feed)
+    damaged = replace(run, summaries=run.summaries | {"month": run.summaries["month"].limit(0)})
+    with pytest.raises(ReconciliationError, match=f"month.order_count: expected {SINGLES + 2},"):
+        damaged.publish(tmp_path / "out", RunStamp.start("feed"))
+    assert current_set(spark, tmp_path / "out") is None
