@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ordermill.model import DEFAULT_LAYOUT, DEFAULT_SETTINGS, ORDER_FIELDS, RowLayout, RunSettings
 from ordermill.operators.corrections import judge_corrections, latest_versions
-from ordermill.operators.joins import lookup, not_in
+from ordermill.operators.joins import lookup, not_in, screened
 from ordermill.operators.pricing import price_orders
 from ordermill.operators.reconcile import control_totals, require_reconciled
 from ordermill.operators.summaries import SUMMARIES, refresh_summary
@@ -70,8 +70,10 @@ class Ledger:
         """
 
         def plan(stored: Snapshot) -> dict[str, Change]:
-            winners = latest_versions(accepted_rows(judge_corrections(corrections, self.settings)))
-            released = materialize(self._held(stored).join(winners, "order_id"))
+            usable = accepted_rows(judge_corrections(corrections, self.settings))
+            winners = latest_versions(screened(usable, stored.read("quarantine"), ["order_id"]))
+            # The size of the quarantine's dense files says too little to broadcast on.
+            released = materialize(self._held(stored).join(winners.hint("merge"), "order_id"))
             ids = released.select("order_id")
             orders = price_orders(released.select(*ORDER_FIELDS), self.settings.revenue_statuses)
             marked = lookup(
@@ -80,9 +82,10 @@ class Ledger:
                 ["order_id"],
                 spread_by=self.layout.position,
             )
+            remaining = marked.where(F.isnull("_released")).drop("_released")
             seen = stored.read("seen")
             return self._adding(stored, _padded_like(stored.read("orders"), orders)) | {
-                "quarantine": Replace(marked.where(F.isnull("_released")).drop("_released")),
+                "quarantine": Replace(remaining, dense=True),
                 "releases": Append(released.select(*_RELEASE_COLUMNS)),
                 "seen": Append(_padded_like(seen, not_in(ids, seen, ["order_id"]))),
             }

@@ -6,11 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from ordermill import DuplicatePolicy, RunSettings
+from ordermill.operators.corrections import latest_versions
 from ordermill.operators.duplicates import ROW_DIGEST
 from ordermill.operators.validate import claimed_keys, rejected_rows, validate_orders
 from ordermill.plans import judging, ledger
 from ordermill.storage.scratch import materialize
-from tests.building import by_position, raw_orders
+from tests.building import by_position, corrections, raw_orders, rows_of
 
 
 def codecs(files) -> set[str]:
@@ -39,3 +40,19 @@ def test_loads_write_digests_once_and_judge_like_one_run(
     expected = by_position(rejected_rows(whole), "rejection_reasons")
     assert by_position(store.read("quarantine"), "rejection_reasons") == expected
     assert codecs(tmp_path.glob("store/tables/**/*.parquet")) == {"ZSTD"}
+
+
+def test_a_replay_ranks_only_the_corrections_of_quarantined_orders(spark, store, monkeypatch):
+    ranked = []
+
+    def counting(usable):
+        ranked.append(usable.count())
+        return latest_versions(usable)
+
+    monkeypatch.setattr(ledger, "latest_versions", counting)
+    book = ledger.Ledger(store, summaries=())
+    book.load("feed", raw_orders(spark, {"order_id": "A"}, {"order_id": "B", "quantity": "0"}))
+    fixes = ((number, number, {"order_id": each}) for number, each in enumerate("ABBCDEFG"))
+    book.replay_quarantine("fixes", corrections(spark, *fixes))
+    assert rows_of(book.holds(), "order_id", "change_id") == [("B", 2)]
+    assert ranked == [2]
