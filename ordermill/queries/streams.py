@@ -33,7 +33,7 @@ BATCHES = 3
 def stream_order_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed row as it was routed to the accepted orders or the quarantine on arrival."""
     ledger = Ledger(new_store(spark), layout=FEED_LAYOUT, summaries=())
-    replay(lambda feed: validation_writer(feed, ledger), _feed_batches(spark, data_dir))
+    replay(lambda feed: validation_writer(feed, ledger), _feed_batches(spark, data_dir), dense=True)
     accepted = ledger.store.read("orders").select(
         "row_pos",
         "order_id",

@@ -11,7 +11,10 @@ from ordermill.operators.duplicates import ROW_DIGEST
 from ordermill.operators.validate import claimed_keys, rejected_rows, validate_orders
 from ordermill.plans import judging, ledger
 from ordermill.storage.scratch import materialize
+from ordermill.streaming import loading
+from ordermill.streaming.orders import validation_writer
 from tests.building import by_position, corrections, raw_orders, rows_of
+from tests.shuffles import REASONS, wide_orders
 
 
 def codecs(files) -> set[str]:
@@ -56,3 +59,12 @@ def test_a_replay_ranks_only_the_corrections_of_quarantined_orders(spark, store,
     book.replay_quarantine("fixes", corrections(spark, *fixes))
     assert rows_of(book.holds(), "order_id", "change_id") == [("B", 2)]
     assert ranked == [2]
+
+
+def test_a_backfill_lands_and_stores_dense_files(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(loading, "scratch_folder", lambda _spark, label: tmp_path / label)
+    book = ledger.Ledger(store, summaries=())
+    loading.replay(lambda feed: validation_writer(feed, book), [wide_orders(spark)], dense=True)
+    assert by_position(store.read("quarantine"), "rejection_reasons") == REASONS
+    for folder in ("landing", "store/tables"):
+        assert codecs(tmp_path.glob(f"{folder}/**/*.parquet")) == {"ZSTD"}
