@@ -1,9 +1,12 @@
 """With very many different keys, a run still shuffles far fewer rows than it has orders."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill import run_report
+from ordermill import ReconciliationError, current_set, run_report
+from ordermill.operators import validate
 from ordermill.plans import report_run
 from ordermill.sinks.csv_files import write_csv
 from ordermill.storage.scratch import materialize, materialize_all
@@ -36,3 +39,21 @@ def test_totals_of_customers_and_products_cross_in_parcels(spark, feed, monkeypa
         expected = [(f"{name[0]}{n:03}", 1, 2, 15, 15 if n else 0) for n in range(ORDERS)]
         assert rows_of(published.read(f"{name}_summary"), f"{name}_id", *measures) == expected
     assert max(shuffled) <= 4
+
+
+def test_order_ids_are_counted_in_parcels(spark, feed, monkeypatch, tmp_path):
+    shuffled = []
+
+    def measured(suspects, **options):
+        shuffled.append(rows_shuffled(suspects))
+        return materialize(suspects, **options)
+
+    monkeypatch.setattr(validate, "materialize", measured)
+    run = report_run.prepare_run(feed.replace(f"O{ORDERS}", " O1", "order_id"))
+    rejected = rows_of(run.verdicts.quarantine, "row_pos", "rejection_reasons")
+    assert rejected == [(ORDERS, "duplicate_order_id")]
+    damaged = replace(run, summaries=run.summaries | {"product": run.summaries["product"].limit(1)})
+    with pytest.raises(ReconciliationError, match=f"order_count: expected {ORDERS - 1}, got 1;"):
+        damaged.publish(tmp_path / "out", report_run.RunStamp.start("feed"))
+    assert current_set(spark, tmp_path / "out") is None
+    assert max(shuffled) <= 4

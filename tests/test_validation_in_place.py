@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ordermill import DuplicatePolicy, RunSettings
 from ordermill.model import DEFAULT_LAYOUT, DEFAULT_SETTINGS
 from ordermill.operators.joins import BROADCAST_LIMIT_SETTING, copy_flags
+from ordermill.operators.summing import ROWS_PER_PART_SETTING
 from ordermill.operators.validate import claimed_keys, validate_orders
 from ordermill.plans.judging import judge
 from ordermill.storage.scratch import materialize
@@ -37,6 +38,11 @@ def test_verdicts_are_the_same_in_place(spark, policy):
     assert rows_of(found) == rows_of(expected)
 
 
+def test_verdicts_are_the_same_with_ids_counted_in_parcels(spark, configure):
+    configure({ROWS_PER_PART_SETTING: 100})
+    test_verdicts_are_the_same_in_place(spark, DEFAULT_SETTINGS.duplicate_policy)
+
+
 @pytest.mark.parametrize(("kind", "limit"), [("long", 1 << 20), ("long", -1), ("string", 1 << 20)])
 def test_flags_reach_exactly_their_rows(spark, configure, kind, limit):
     configure({BROADCAST_LIMIT_SETTING: limit})
